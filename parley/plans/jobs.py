@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import activity, enrich, filters, parse, rankings
+from parley.operators import activity, enrich, filters, inference, parse, rankings, sketches
 from parley.operators import sentiment as S
 from parley.sources import exports as EX
-from parley.sources import tables
+from parley.plans import ingest, reports, scoring, storage
+from parley.sources import sinks, tables
 
 MESSAGE_COLUMNS = ("chat_id", "msg_seq", "ts", "author", "message", "loaded_at")
 
@@ -345,3 +346,145 @@ def parse_exports(spark: SparkSession, d: str) -> DataFrame:
     return parse.parse_exports(_decoded(spark, d)).select(
         "export_id", "chat_id", "layout", "msg_seq", "ts", "author", "message", "only_date",
         "year", "month_num", "month", "day", "day_name", "hours", "minute", "period")
+
+
+# ------------------------------------------------------- ingest and store --
+
+def export_top_participants(spark: SparkSession, d: str) -> DataFrame:
+    """Who talks most in each chat, parsed straight from the export files."""
+    return ingest.export_top_participants(tables.exports(spark, d))
+
+
+def ingest_exports(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Parse every chat's newest export and commit the message table."""
+    out = out or storage.run_folder(spark, "ingest_exports")
+    return ingest.ingest_exports(tables.exports(spark, d), f"{out}/messages", f"{out}/manifest",
+                                 f"{out}/quarantine")
+
+
+def incremental_ingest(spark: SparkSession, d: str, out: str | None = None,
+                       run_id: str = "run-1") -> DataFrame:
+    """Parse only chats whose newest export the manifest has not seen."""
+    out = out or storage.run_folder(spark, "incremental_ingest")
+    return ingest.incremental_ingest(tables.exports(spark, d), tables.manifest(spark, d),
+                                     f"{out}/messages", f"{out}/manifest", run_id)
+
+
+def merge_chat_messages(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Replace re-exported chats in the message store; commit the result."""
+    out = out or storage.run_folder(spark, "merge_chat_messages")
+    ex = tables.exports(spark, d)
+    merged = ingest.merge_chat_messages(_messages(spark, d), ingest.parse_latest_exports(ex), ex)
+    sinks.commit_attempt(merged, f"{out}/store")
+    return sinks.read_committed(spark, f"{out}/store").select(
+        "chat_id", "msg_seq", "ts", "author", "message", "loaded_at", "from_export")
+
+
+def quarantine_exports(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Commit and return the exports that parse to no rows."""
+    out = out or storage.run_folder(spark, "quarantine_exports")
+    sinks.commit_attempt(ingest.quarantine_exports(tables.exports(spark, d)), f"{out}/quarantine")
+    return sinks.read_committed(spark, f"{out}/quarantine").select(
+        "export_id", "chat_id", "file_name", "encoding", "layout", "reason")
+
+
+def validate_messages(spark: SparkSession, d: str, out: str | None = None,
+                      as_of_year: int = 2025) -> DataFrame:
+    """Commit the validated message table and its quarantine."""
+    out = out or storage.run_folder(spark, "validate_messages")
+    valid, rejected = filters.validate_messages(_messages(spark, d), as_of_year)
+    sinks.commit_attempt(rejected, f"{out}/quarantine")
+    sinks.commit_attempt(valid, f"{out}/messages")
+    return sinks.read_committed(spark, f"{out}/messages").select(*MESSAGE_COLUMNS).orderBy(
+        "chat_id", "ts", "msg_seq")
+
+
+# ---------------------------------------------------------------- scoring --
+
+def score_messages(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Score every stored message with the word lists; commit the table."""
+    out = out or storage.run_folder(spark, "score_messages")
+    sinks.commit_attempt(_scored(spark, d), f"{out}/scored")
+    return sinks.read_committed(spark, f"{out}/scored").select(
+        *MESSAGE_COLUMNS, "sentiment_label", "sentiment_score", "polarity_score", "scorer")
+
+
+def reuse_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct texts still missing from the score store."""
+    return scoring.reuse_scores(_messages(spark, d), tables.score_store(spark, d))
+
+
+def incremental_scoring(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Score with stored results reused; commit the new store rows."""
+    out = out or storage.run_folder(spark, "incremental_scoring")
+    rows, additions = scoring.incremental_scoring(
+        _messages(spark, d), tables.score_store(spark, d), _lexicon(spark, d))
+    sinks.commit_attempt(additions, f"{out}/score_store", key="run-1")
+    return rows
+
+
+def model_sentiment(spark: SparkSession, d: str) -> DataFrame:
+    """Class scores from a classifier built on the weighted lexicon."""
+    lex = _lexicon(spark, d)
+    return inference.model_sentiment(
+        _messages(spark, d), inference.lexicon_classifier_loader(lex.weights), "lexicon-softmax"
+    ).select("chat_id", "msg_seq", "model", "class_scores")
+
+
+def score_sentiment(spark: SparkSession, d: str) -> DataFrame:
+    """Live scoring: first working classifier per batch, lexicon fallback."""
+    lex = _lexicon(spark, d)
+    return inference.score_sentiment(
+        _messages(spark, d), [("lexicon-softmax", inference.lexicon_classifier_loader(lex.weights))],
+        lex,
+    ).select(*MESSAGE_COLUMNS, "sentiment_label", "sentiment_score", "polarity_score", "scorer")
+
+
+# ---------------------------------------------------------------- outputs --
+
+def export_messages_csv(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Write the enriched, scored table as CSV and read it back."""
+    out = out or storage.run_folder(spark, "export_messages_csv")
+    scored = parse.with_calendar(filters.with_ts(_scored(spark, d)))
+    cols = ["chat_id", "msg_seq", "ts", "author", "message", "only_date", "year", "month_num",
+            "month", "day", "day_name", "hours", "minute", "period", "sentiment_label",
+            "sentiment_score"]
+    table = scored.select(*cols)
+    sinks.write_csv(table, f"{out}/csv")
+    return sinks.read_csv(spark, f"{out}/csv", table.schema)
+
+
+def summary_report(spark: SparkSession, d: str) -> DataFrame:
+    """One text report per chat."""
+    return reports.summary_report(_messages(spark, d), _stopwords(spark, d), _scored(spark, d))
+
+
+def write_reports(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Write the per-chat reports into folders by chat and read them back."""
+    out = out or storage.run_folder(spark, "write_reports")
+    sinks.write_scope_texts(summary_report(spark, d), f"{out}/reports", ["chat_id"])
+    return sinks.read_scope_texts(spark, f"{out}/reports", ["chat_id"]).select("chat_id", "report")
+
+
+def chat_analysis(spark: SparkSession, d: str) -> DataFrame:
+    """Every dashboard analysis per chat, one wide row each."""
+    return reports.chat_analysis(_messages(spark, d), _stopwords(spark, d), _scored(spark, d))
+
+
+# ------------------------------------------------------------ approximate --
+
+def approx_distinct_participants(spark: SparkSession, d: str) -> DataFrame:
+    """Sketch-estimated participants per chat and for the corpus."""
+    return sketches.approx_distinct_participants(_messages(spark, d))
+
+
+def approx_vocabulary_size(spark: SparkSession, d: str) -> DataFrame:
+    """Sketch-estimated vocabulary per chat."""
+    return sketches.approx_vocabulary_size(
+        rankings.word_tokens_for_stats(_messages(spark, d), _stopwords(spark, d)))
+
+
+def approx_top_words(spark: SparkSession, d: str) -> DataFrame:
+    """Heavy-hitter estimate of the top 25 words per chat."""
+    return sketches.approx_top_words(
+        rankings.word_tokens_for_stats(_messages(spark, d), _stopwords(spark, d)))
