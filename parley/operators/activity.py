@@ -209,3 +209,77 @@ __all__ = [
     "month_activity", "hourly_activity", "activity_heatmap", "peak_activity", "participants",
     "corpus_overview", "participant_profiles", "MONTHS",
 ]
+
+
+# Reference SQL (DuckDB) for the per-chat activity views, as stated above.
+_DATED = "(SELECT * FROM chat_messages WHERE ts IS NOT NULL)"
+_SYSTEM_LIST = "('group_notification', 'Group notification', 'System')"
+
+DAILY_TIMELINE_SQL = f"""
+SELECT chat_id, CAST(ts AS DATE) AS only_date, count(*) AS n_messages
+FROM {_DATED} GROUP BY ALL
+"""
+
+MONTHLY_TIMELINE_SQL = f"""
+SELECT chat_id, CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month_num,
+       monthname(ts) AS month, count(*) AS n_messages,
+       monthname(ts) || '-' || lpad(CAST(year(ts) AS VARCHAR), 4, '0') AS label
+FROM {_DATED} GROUP BY ALL
+"""
+
+WEEKDAY_ACTIVITY_SQL = f"""
+WITH chats AS (SELECT DISTINCT chat_id FROM {_DATED}),
+     days AS (SELECT CAST(i AS INT) AS day_index, dayname(DATE '2024-01-01' + CAST(i - 1 AS INT)) AS day_name
+              FROM range(1, 8) t(i)),
+     c AS (SELECT chat_id, isodow(ts) AS d, count(*) AS n FROM {_DATED} GROUP BY ALL)
+SELECT chats.chat_id, days.day_index, days.day_name, coalesce(c.n, 0) AS n_messages
+FROM chats CROSS JOIN days LEFT JOIN c ON c.chat_id = chats.chat_id AND c.d = days.day_index
+"""
+
+MONTH_ACTIVITY_SQL = f"""
+WITH chats AS (SELECT DISTINCT chat_id FROM {_DATED}),
+     months AS (SELECT CAST(i AS INT) AS month_num, monthname(make_date(2024, CAST(i AS INT), 1)) AS month
+                FROM range(1, 13) t(i)),
+     c AS (SELECT chat_id, month(ts) AS m, count(*) AS n FROM {_DATED} GROUP BY ALL)
+SELECT chats.chat_id, months.month_num, months.month, coalesce(c.n, 0) AS n_messages
+FROM chats CROSS JOIN months LEFT JOIN c ON c.chat_id = chats.chat_id AND c.m = months.month_num
+"""
+
+HOURLY_ACTIVITY_SQL = f"""
+WITH chats AS (SELECT DISTINCT chat_id FROM {_DATED}),
+     hours AS (SELECT CAST(i AS INT) AS hours FROM range(0, 24) t(i)),
+     c AS (SELECT chat_id, hour(ts) AS h, count(*) AS n FROM {_DATED} GROUP BY ALL)
+SELECT chats.chat_id, hours.hours, coalesce(c.n, 0) AS n_messages
+FROM chats CROSS JOIN hours LEFT JOIN c ON c.chat_id = chats.chat_id AND c.h = hours.hours
+"""
+
+ACTIVITY_HEATMAP_SQL = f"""
+WITH chats AS (SELECT DISTINCT chat_id FROM {_DATED}),
+     days AS (SELECT dayname(DATE '2024-01-01' + CAST(i AS INT)) AS day_name FROM range(0, 7) t(i)),
+     hours AS (SELECT CAST(i AS INT) AS h FROM range(0, 24) t(i)),
+     c AS (SELECT chat_id, dayname(ts) AS day_name, hour(ts) AS h, count(message) AS n
+           FROM {_DATED} GROUP BY ALL)
+SELECT chats.chat_id, days.day_name,
+       lpad(CAST(hours.h AS VARCHAR), 2, '0') || '-' || lpad(CAST((hours.h + 1) % 24 AS VARCHAR), 2, '0')
+         AS period,
+       coalesce(c.n, 0) AS n_messages
+FROM chats CROSS JOIN days CROSS JOIN hours
+LEFT JOIN c ON c.chat_id = chats.chat_id AND c.day_name = days.day_name AND c.h = hours.h
+"""
+
+PEAK_ACTIVITY_SQL = f"""
+WITH d AS (SELECT chat_id, dayname(ts) AS day_name, count(*) AS n FROM {_DATED} GROUP BY ALL),
+     h AS (SELECT chat_id, hour(ts) AS hr, count(*) AS n FROM {_DATED} GROUP BY ALL),
+     pd AS (SELECT chat_id, day_name FROM d
+            QUALIFY row_number() OVER (PARTITION BY chat_id ORDER BY n DESC, day_name) = 1),
+     ph AS (SELECT chat_id, hr FROM h
+            QUALIFY row_number() OVER (PARTITION BY chat_id ORDER BY n DESC, hr) = 1)
+SELECT pd.chat_id, pd.day_name AS peak_day, CAST(ph.hr AS INT) AS peak_hour
+FROM pd JOIN ph USING (chat_id)
+"""
+
+PARTICIPANTS_SQL = f"""
+SELECT DISTINCT chat_id, author FROM chat_messages
+WHERE author IS NOT NULL AND author NOT IN {_SYSTEM_LIST}
+ORDER BY chat_id, author
+"""

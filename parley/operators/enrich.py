@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import text as X
 from parley.functions.calendar import calendar_columns, hour_period
+from parley.functions import patterns as P
 from parley.functions.patterns import WS
 from parley.operators.common import bounded_broadcast
 
@@ -103,3 +104,66 @@ def message_features(messages: DataFrame, scored_columns: dict | None = None) ->
     if scored_columns:
         cols.update(scored_columns)
     return messages.withColumns(cols)
+
+
+# Reference SQL (DuckDB) for the enrichment operators, as stated above.
+# DuckDB's regex engine takes the same classes as the Spark patterns.
+_WS = f"[{P.WS_CHARS}]"
+_CLEAN = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(message, '')), "
+    "'<media omitted>', '', 'g'), 'image omitted', '', 'g'), 'video omitted', '', 'g'), "
+    "'audio omitted', '', 'g'), 'document omitted', '', 'g'), 'this message was deleted', '', 'g'), "
+    f"'{P.URL_RE}', '', 'g'), '{P.NON_WORD_RE}', ' ', 'g'), '{_WS}+', ' ', 'g'))"
+)
+
+ADD_CALENDAR_SQL = """
+SELECT chat_id, msg_seq, ts, CAST(ts AS DATE) AS only_date, CAST(year(ts) AS INT) AS year,
+       CAST(month(ts) AS INT) AS month_num, monthname(ts) AS month, CAST(day(ts) AS INT) AS day,
+       dayname(ts) AS day_name, CAST(hour(ts) AS INT) AS hours, CAST(minute(ts) AS INT) AS minute
+FROM chat_messages WHERE ts IS NOT NULL
+"""
+
+ADD_HOUR_PERIOD_SQL = """
+SELECT chat_id, msg_seq, ts,
+       lpad(CAST(hour(ts) AS VARCHAR), 2, '0') || '-' || lpad(CAST((hour(ts) + 1) % 24 AS VARCHAR), 2, '0')
+         AS period
+FROM chat_messages WHERE ts IS NOT NULL
+"""
+
+FLAG_MEDIA_SQL = """
+SELECT chat_id, msg_seq, CAST(
+  CAST(contains(lower(coalesce(message, '')), '<media omitted>') AS INT)
+  + CAST(contains(lower(coalesce(message, '')), 'image omitted') AS INT)
+  + CAST(contains(lower(coalesce(message, '')), 'video omitted') AS INT)
+  + CAST(contains(lower(coalesce(message, '')), 'audio omitted') AS INT)
+  + CAST(contains(lower(coalesce(message, '')), 'document omitted') AS INT) AS INT) AS media_kinds
+FROM chat_messages
+"""
+
+BUILD_STOPWORDS_SQL = f"""
+SELECT DISTINCT w AS word FROM (
+  SELECT unnest(regexp_split_to_array(lower(word), '{_WS}+')) AS w FROM stop_words)
+WHERE w <> ''
+"""
+
+NORMALIZE_TEXT_SQL = f"SELECT chat_id, msg_seq, {_CLEAN} AS clean_text FROM chat_messages"
+
+TOKENIZE_SQL = f"""
+WITH c AS (SELECT chat_id, msg_seq, {_CLEAN} AS t FROM chat_messages),
+     s AS (SELECT chat_id, msg_seq, string_split(t, ' ') AS w FROM c WHERE t <> '')
+SELECT chat_id, msg_seq, CAST(generate_subscripts(w, 1) - 1 AS INT) AS pos, unnest(w) AS word FROM s
+"""
+
+REMOVE_STOPWORDS_SQL = f"""
+WITH t AS ({TOKENIZE_SQL}), sw AS ({BUILD_STOPWORDS_SQL})
+SELECT chat_id, msg_seq, pos, word FROM t
+WHERE length(word) > 2 AND word NOT IN (SELECT word FROM sw)
+"""
+
+EXTRACT_EMOJIS_SQL = f"""
+WITH e AS (SELECT chat_id, msg_seq, regexp_extract_all(coalesce(message, ''), '{P.emoji_re()}') AS x
+           FROM chat_messages)
+SELECT chat_id, msg_seq, CAST(generate_subscripts(x, 1) - 1 AS INT) AS pos, unnest(x) AS emoji
+FROM e WHERE len(x) > 0
+"""

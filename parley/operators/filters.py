@@ -104,3 +104,41 @@ def validate_messages(messages: DataFrame, as_of_year: int) -> tuple[DataFrame,
     )
     rejected = checked.where(F.col("failed_rule").isNotNull())
     return valid, rejected
+
+
+# Reference SQL (DuckDB) for the filters, as stated above.
+_MESSAGE_COLS = "chat_id, msg_seq, ts, author, message, loaded_at"
+
+SELECT_ALL_PARTICIPANTS_SQL = f"SELECT {_MESSAGE_COLS} FROM chat_messages"
+
+EXCLUDE_SYSTEM_SQL = f"""
+SELECT {_MESSAGE_COLS} FROM chat_messages
+WHERE author IS NULL OR author NOT IN ('group_notification', 'Group notification', 'System')
+"""
+
+EXCLUDE_PLACEHOLDERS_SQL = f"""
+SELECT {_MESSAGE_COLS} FROM chat_messages
+WHERE message IS NULL OR NOT (
+  contains(lower(message), '<media omitted>') OR contains(lower(message), 'image omitted')
+  OR contains(lower(message), 'video omitted') OR contains(lower(message), 'audio omitted')
+  OR contains(lower(message), 'document omitted')
+  OR contains(lower(message), 'this message was deleted'))
+"""
+
+DROP_OVERSIZE_SQL = f"""
+SELECT {_MESSAGE_COLS} FROM chat_messages
+WHERE length(message) < 10000 AND length(author) < 100
+"""
+
+DEDUPE_MESSAGES_SQL = f"""
+SELECT {_MESSAGE_COLS} FROM chat_messages
+QUALIFY row_number() OVER (PARTITION BY chat_id, ts, author, message ORDER BY msg_seq, loaded_at) = 1
+"""
+
+TRAILING_WINDOW_30_DAYS_SQL = """
+WITH b AS (SELECT chat_id, max(ts) - INTERVAL 30 DAY AS window_start
+           FROM chat_messages WHERE ts IS NOT NULL GROUP BY chat_id)
+SELECT m.chat_id, m.msg_seq, m.ts, m.author, m.message, b.window_start
+FROM chat_messages m JOIN b USING (chat_id)
+WHERE m.ts IS NOT NULL AND m.ts >= b.window_start
+"""

@@ -232,3 +232,64 @@ def emoji_share(messages: DataFrame, k: int = 10, by: Sequence[str] = ("chat_id"
     """The top ``k`` emoji per scope, each as a percentage of those ``k``."""
     top = emoji_counts(messages, by, author, k)
     return top.withColumn("percent", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy(*by)))
+
+
+# Reference SQL (DuckDB) for the rankings, as stated above.
+TOP_PARTICIPANTS_SQL = """
+WITH r AS (SELECT * FROM chat_messages WHERE ts IS NOT NULL
+           AND (author IS NULL OR author NOT IN ('group_notification', 'Group notification', 'System'))),
+     c AS (SELECT chat_id, author, count(*) AS n FROM r GROUP BY ALL),
+     t AS (SELECT chat_id, count(*) AS total FROM r GROUP BY ALL),
+     k AS (SELECT c.chat_id, c.author, c.n, t.total,
+                  row_number() OVER (PARTITION BY c.chat_id ORDER BY c.n DESC, c.author) AS rk
+           FROM c JOIN t USING (chat_id) WHERE c.author IS NOT NULL)
+SELECT chat_id, CAST(rk AS INT) AS rank, author, n AS n_messages,
+       CAST(round_even(CAST(n AS DECIMAL(38, 0)) * 100 / CAST(total AS DECIMAL(38, 0)), 2) AS DOUBLE)
+         AS percent
+FROM k WHERE rk <= 10
+"""
+
+
+def _top_words_sql() -> str:
+    from parley.operators.enrich import BUILD_STOPWORDS_SQL, TOKENIZE_SQL
+
+    dated = TOKENIZE_SQL.replace(
+        "FROM chat_messages",
+        "FROM chat_messages WHERE ts IS NOT NULL AND (author IS NULL OR author NOT IN "
+        "('group_notification', 'Group notification', 'System'))")
+    return f"""
+WITH t AS ({dated}), sw AS ({BUILD_STOPWORDS_SQL}),
+     f AS (SELECT chat_id, word, count(*) AS frequency, min(msg_seq) AS _s
+           FROM t WHERE length(word) > 2 AND word NOT IN (SELECT word FROM sw) GROUP BY ALL),
+     first AS (SELECT chat_id, word, min(struct_pack(s := msg_seq, p := pos)) AS fp
+               FROM t GROUP BY ALL),
+     k AS (SELECT f.chat_id, f.word, f.frequency,
+                  row_number() OVER (PARTITION BY f.chat_id ORDER BY f.frequency DESC, first.fp) AS rk
+           FROM f JOIN first USING (chat_id, word))
+SELECT chat_id, CAST(rk AS INT) AS rank, word, frequency FROM k WHERE rk <= 25
+"""
+
+
+TOP_WORDS_SQL = _top_words_sql()
+
+
+def _emoji_counts_sql() -> str:
+    from parley.operators.enrich import EXTRACT_EMOJIS_SQL
+
+    dated = EXTRACT_EMOJIS_SQL.replace("FROM chat_messages", "FROM chat_messages WHERE ts IS NOT NULL")
+    return f"""
+WITH e AS ({dated}),
+     c AS (SELECT chat_id, emoji, count(*) AS n, min(struct_pack(s := msg_seq, p := pos)) AS fp
+           FROM e GROUP BY ALL)
+SELECT chat_id, CAST(row_number() OVER (PARTITION BY chat_id ORDER BY n DESC, fp) AS INT) AS rank,
+       emoji, n
+FROM c
+"""
+
+
+EMOJI_COUNTS_SQL = _emoji_counts_sql()
+
+EMOJI_SHARE_SQL = f"""
+WITH c AS ({EMOJI_COUNTS_SQL}), t AS (SELECT * FROM c WHERE rank <= 10)
+SELECT chat_id, rank, emoji, n, 100.0 * n / sum(n) OVER (PARTITION BY chat_id) AS percent FROM t
+"""

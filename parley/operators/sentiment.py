@@ -386,3 +386,39 @@ def sentiment_detail(scored: DataFrame) -> DataFrame:
     """Author, message, label and score of every scored row."""
     return scored.select("chat_id", "msg_seq", "author", "message", "sentiment_label",
                          "sentiment_score")
+
+
+# Reference SQL (DuckDB) for the class-score reductions, as stated above.
+PICK_LABEL_SQL = """
+WITH o AS (SELECT row_number() OVER () AS _rid, * FROM model_outputs),
+     e AS (SELECT _rid, chat_id, msg_seq, model, unnest(scores) AS s, generate_subscripts(scores, 1) AS i
+           FROM o WHERE scores IS NOT NULL AND len(scores) > 0),
+     t AS (SELECT * FROM e WHERE s.score IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY _rid ORDER BY s.score DESC, i) = 1)
+SELECT chat_id, msg_seq, model, s.label AS raw_label,
+       CASE WHEN lower(trim(s.label)) IN ('positive', 'pos', 'label_2', '2') THEN 'positive'
+            WHEN lower(trim(s.label)) IN ('negative', 'neg', 'label_0', '0') THEN 'negative'
+            ELSE 'neutral' END AS sentiment_label,
+       s.score AS sentiment_score
+FROM t
+"""
+
+APPLY_POSITIVE_THRESHOLD_SQL = f"""
+WITH p AS ({PICK_LABEL_SQL})
+SELECT chat_id, msg_seq, model,
+       CASE WHEN sentiment_label = 'positive' AND sentiment_score < 0.6 THEN 'neutral'
+            ELSE sentiment_label END AS sentiment_label,
+       sentiment_score
+FROM p
+"""
+
+BINARY_SENTIMENT_SQL = """
+WITH p AS (SELECT chat_id, msg_seq, exp(logits[2]) / (exp(logits[1]) + exp(logits[2])) AS p_positive
+           FROM model_outputs
+           WHERE len(logits) = 2 AND logits[1] IS NOT NULL AND logits[2] IS NOT NULL)
+SELECT chat_id, msg_seq, p_positive,
+       CASE WHEN p_positive >= 0.9 THEN 'positive' ELSE 'negative' END AS sentiment_label,
+       CASE WHEN p_positive >= 0.9 THEN p_positive ELSE greatest(p_positive, 1 - p_positive) END
+         AS sentiment_score
+FROM p
+"""

@@ -60,3 +60,12 @@ def incremental_scoring(messages: DataFrame, store: DataFrame, lexicon: S.Lexico
              F.col("_s.sentiment_score").alias("sentiment_score"),
              stamp.alias("scored_at"))
     return rows, additions.select(*SCORE_STORE_SCHEMA.fieldNames())
+
+
+# Reference SQL (DuckDB): distinct texts without a stored lexicon result.
+TEXTS_MISSING_FROM_STORE_SQL = """
+SELECT md5(message) AS text_hash, message, count(*) AS n_rows
+FROM chat_messages WHERE message IS NOT NULL
+GROUP BY message
+HAVING md5(message) NOT IN (SELECT text_hash FROM score_store WHERE scorer = 'lexicon')
+"""
