@@ -113,11 +113,8 @@ def word_cloud_weights(messages: DataFrame, stopwords: DataFrame, k: int = 100,
         (F.col("frequency") / top).alias("weight"))
 
 
-# Stop lists up to this many words are inlined when filtering token arrays.
-STOP_INLINE_MAX = 100_000
-
-# Messages per block when pairing the last word of a message with the first
-# word of the next one; each block is ordered on its own.
+# Message numbers per block when pairing each token with the next one; each
+# block is ordered on its own.
 PAIR_BLOCK = 4096
 
 
@@ -128,72 +125,35 @@ def _log_likelihood(k: Column, m: Column, x: Column) -> Column:
 
 
 def word_cloud_collocations(messages: DataFrame, stopwords: DataFrame, min_score: float = 30.0,
-                            author: str | None = None) -> DataFrame:
+                            author: str | None = None, block: int = PAIR_BLOCK) -> DataFrame:
     """Adjacent word pairs per chat scored by Dunning's log-likelihood ratio.
 
     The chat's cloud tokens (digits dropped, no plural folding) form one
-    sequence in (msg_seq, pos) order across messages.  Pairs inside a
-    message come from the message's own token array; pairs across messages
-    join each message's last word to the next message's first word, found
-    with a window per block of ``PAIR_BLOCK`` messages plus a window over
-    the blocks, so no chat is ordered in one task.  Identical copies of a
-    message keep their natural order, so they pair like any neighbours.
+    sequence in (msg_seq, pos) order, ties broken by the word; each token is
+    paired with the next.  The next token is found with a window per block
+    of ``block`` message numbers, and the first token of the following
+    block with a window over the blocks' first tokens, so no chat is ever
+    ordered in a single task.  Pairs and words are then counted with hash
+    aggregations and scored with joins on the aggregated tables.
     """
-    rows = exclude_placeholders(exclude_system(with_ts(select_participant(messages, author))))
-    n_stop = stopwords.limit(STOP_INLINE_MAX + 1).count()
-    if n_stop <= STOP_INLINE_MAX:
-        # A proven-small stop list filters each message's tokens in place.
-        stop = sorted(r["word"] for r in stopwords.select("word").distinct().collect())
-        keep = lambda w: (F.length(w) >= 3) & _not_digits(w) & (~w.isin(*stop) if stop else F.lit(True))
-        seq = rows.select(
-            "chat_id", "msg_seq", "message", F.lit(1).cast("long").alias("_k"),
-            F.filter(X.word_tokens(X.clean_text("message")), keep).alias("toks"),
-        )
-    else:
-        # Larger lists: anti-join the exploded tokens, then regroup each
-        # distinct message (identical copies counted once, with multiplicity).
-        copies = rows.groupBy("chat_id", "msg_seq", "message").agg(F.count(F.lit(1)).alias("_k"))
-        tokens = remove_stopwords(tokenize(copies, keep=("message", "_k")), stopwords).where(
-            _not_digits(F.col("word")))
-        seq = tokens.groupBy("chat_id", "msg_seq", "message", "_k").agg(
-            F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("_t")
-        ).select("chat_id", "msg_seq", "message", "_k",
-                 F.transform("_t", lambda t: t["word"]).alias("toks"))
-    return _collocations_from_units(seq.where(F.size("toks") > 0), min_score)
-
-
-def _collocations_from_units(seq: DataFrame, min_score: float) -> DataFrame:
-    """Score pairs from per-message token arrays with multiplicities ``_k``."""
-    first = F.element_at("toks", 1)
-    last = F.element_at("toks", -1)
-    units = seq.withColumns({"_first": first, "_last": last,
-                             "_block": F.floor(F.col("msg_seq") / PAIR_BLOCK)})
-    order = [F.col("msg_seq"), F.col("message")]
-    in_block = Window.partitionBy("chat_id", "_block").orderBy(*order)
-    units = units.withColumn("_next", F.lead("_first").over(in_block))
-    heads = units.groupBy("chat_id", "_block").agg(
-        F.min(F.struct("msg_seq", "message", "_first")).alias("_h"))
-    heads = heads.withColumn(
-        "_next_block_first",
-        F.lead(F.col("_h._first")).over(Window.partitionBy("chat_id").orderBy("_block")))
-    units = units.join(heads.select("chat_id", "_block", "_next_block_first"),
-                       ["chat_id", "_block"], "left")
-    units = units.withColumn("_next", F.coalesce("_next", "_next_block_first"))
-
-    inner = units.select(
-        "chat_id", "_k",
-        F.explode(F.arrays_zip(F.slice("toks", 1, F.size("toks") - 1).alias("a"),
-                               F.slice("toks", 2, F.size("toks")).alias("b"))).alias("z"),
-    ).select("chat_id", F.col("z.a").alias("a"), F.col("z.b").alias("b"), F.col("_k").alias("w"))
-    joints = units.where(F.col("_k") > 1).select(
-        "chat_id", F.col("_last").alias("a"), F.col("_first").alias("b"), (F.col("_k") - 1).alias("w"))
-    bounds = units.where(F.col("_next").isNotNull()).select(
-        "chat_id", F.col("_last").alias("a"), F.col("_next").alias("b"), F.lit(1).cast("long").alias("w"))
-    pairs = inner.unionByName(joints).unionByName(bounds).groupBy("chat_id", "a", "b").agg(
-        F.sum("w").alias("c12"))
-
-    unigrams = units.select("chat_id", "_k", F.explode("toks").alias("word")).groupBy(
-        "chat_id", "word").agg(F.sum("_k").alias("c"))
+    toks = cloud_tokens(messages, stopwords, author).where(_not_digits(F.col("word"))).select(
+        "chat_id", "msg_seq", "pos", "word", F.floor(F.col("msg_seq") / block).alias("_block"))
+    order = [F.col("msg_seq"), F.col("pos"), F.col("word")]
+    nxt = toks.withColumn("_next", F.lead("word").over(
+        Window.partitionBy("chat_id", "_block").orderBy(*order)))
+    heads = toks.groupBy("chat_id", "_block").agg(F.min(F.struct(*order)).alias("_h"))
+    heads = heads.select("chat_id", "_block", F.lead(F.col("_h.word")).over(
+        Window.partitionBy("chat_id").orderBy("_block")).alias("_next_block_first"))
+    linked = nxt.join(heads, ["chat_id", "_block"]).withColumn(
+        "_next", F.coalesce("_next", "_next_block_first"))
+    pairs = linked.where(F.col("_next").isNotNull()).groupBy(
+        "chat_id", F.col("word").alias("a"), F.col("_next").alias("b")).agg(F.count(F.lit(1)).alias("c12"))
+    unigrams = toks.groupBy("chat_id", "word").agg(F.count(F.lit(1)).alias("c"))
+    return _score_pairs(pairs, unigrams, min_score)
+
+
+def _score_pairs(pairs: DataFrame, unigrams: DataFrame, min_score: float) -> DataFrame:
+    """Log-likelihood score of (chat_id, a, b, c12) pairs; keep those above ``min_score``."""
     totals = unigrams.groupBy("chat_id").agg(F.sum("c").alias("n"))
     scored = (
         pairs.join(unigrams.select("chat_id", F.col("word").alias("a"), F.col("c").alias("c1")),
