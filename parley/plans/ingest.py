@@ -104,9 +104,15 @@ def read_message_table(spark: SparkSession, table_root: str) -> DataFrame:
     return table.select(*PARSED_COLUMNS)
 
 
-def read_manifest(spark: SparkSession, base: DataFrame, manifest_root: str) -> DataFrame:
-    """The given manifest plus every committed addition under ``manifest_root``."""
-    extra = sinks.read_committed(spark, manifest_root, MANIFEST_SCHEMA)
+def read_manifest(spark: SparkSession, base: DataFrame, manifest_root: str,
+                  exclude_run: str | None = None) -> DataFrame:
+    """The given manifest plus every committed addition under ``manifest_root``.
+
+    ``exclude_run`` leaves out one run's own additions, so that run can be
+    restarted and decide again exactly what it decided the first time.
+    """
+    extra = sinks.read_committed(spark, manifest_root, MANIFEST_SCHEMA,
+                                 exclude_keys=(exclude_run,) if exclude_run else ())
     rows = base.select(*MANIFEST_SCHEMA.fieldNames())
     return rows if extra is None else rows.unionByName(extra)
 
@@ -128,7 +134,7 @@ def incremental_ingest(exports: DataFrame, manifest: DataFrame, out_root: str, m
     adding to it, and a later run sees this run's manifest rows.
     """
     spark = exports.sparkSession
-    known = read_manifest(spark, manifest, manifest_root)
+    known = read_manifest(spark, manifest, manifest_root, exclude_run=run_id)
     fresh = new_latest_exports(exports, known)
     chosen = exports.join(fresh.select("export_id"), "export_id", "left_semi")
     parsed = parse.parse_exports(EX.decode_exports(chosen), date_order).select(*PARSED_COLUMNS)

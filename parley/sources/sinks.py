@@ -57,9 +57,14 @@ def committed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def read_committed(spark: SparkSession, root: str, schema: T.StructType | str | None = None,
-                   fmt: str = "parquet", options: dict | None = None) -> DataFrame | None:
-    """Union of the latest committed attempt of every key, or None if none."""
-    paths = sorted(committed_attempts(spark, root).values())
+                   fmt: str = "parquet", options: dict | None = None,
+                   exclude_keys: Sequence[str] = ()) -> DataFrame | None:
+    """Union of the latest committed attempt of every key, or None if none.
+
+    Keys in ``exclude_keys`` are left out, so a job restarting under its own
+    key can read everything but its own earlier output.
+    """
+    paths = sorted(p for k, p in committed_attempts(spark, root).items() if k not in exclude_keys)
     if not paths:
         return None
     reader = spark.read.format(fmt).options(**(options or {}))
@@ -92,11 +97,24 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame | None:
-    """Read a committed CSV table back under its declared schema."""
-    opts = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST")
-    opts.pop("emptyValue")
-    return read_committed(spark, root, schema, fmt="csv", options=opts)
+# Read-side marker for a quoted empty field, told apart from an unquoted
+# (null) one and turned back into the empty string after parsing.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
+def read_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """Read a committed CSV table back under its declared schema.
+
+    Null and empty strings stay distinct: nulls were written as nothing and
+    empty strings as a quoted empty field.
+    """
+    opts = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK)
+    df = read_committed(spark, root, schema, fmt="csv", options=opts)
+    if df is None:
+        return None
+    fixes = {f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+             for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(fixes)
 
 
 def write_scope_texts(reports: DataFrame, root: str, by: Sequence[str], text_col: str = "report") -> str:
