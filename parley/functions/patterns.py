@@ -82,7 +82,7 @@ def emoji_codepoints() -> tuple[tuple[int, int], ...]:
 
 
 @lru_cache(maxsize=1)
-def emoji_re() -> str:
+def emoji_class() -> str:
     """A character class matching one emoji code point."""
     parts = []
     for lo, hi in emoji_codepoints():
@@ -90,6 +90,18 @@ def emoji_re() -> str:
     return "[" + "".join(parts) + "]"
 
 
+@lru_cache(maxsize=1)
+def emoji_re() -> str:
+    """One emoji code point.
+
+    Java tests a character against a class of many ranges one range at a
+    time, so a single-range look-ahead first rejects everything below the
+    lowest emoji (all of ASCII), which is nearly every character of a chat.
+    """
+    lowest = emoji_codepoints()[0][0]
+    return f"(?=[^\\x00-\\x{{{lowest - 1:X}}}])" + emoji_class()
+
+
 # Header layouts of exported chats, tried in this order.  d, m and H have one
 # or two digits, yy two and yyyy four; each header ends in space, '-', space.
 _D = "[0-9]{1,2}"

@@ -23,8 +23,23 @@ def strip_ws(c) -> Column:
 
 
 def collapse_ws(c) -> Column:
-    """Collapse every white-space run to one space and strip the ends."""
-    return F.regexp_replace(F.regexp_replace(_col(c), f"{P.WS}+", " "), "^ | $", "")
+    """Collapse every white-space run to one space and strip the ends.
+
+    After the collapse the only white space left is single spaces, so the
+    ends are stripped with the plain (code-generated) ``trim``.
+    """
+    return F.trim(F.regexp_replace(_col(c), f"{P.WS}+", " "))
+
+
+def _without_placeholders(t: Column, lowered: Column) -> Column:
+    """Delete placeholders; the regex runs only where a placeholder can occur."""
+    maybe = (F.instr(lowered, "omitted") > 0) | (F.instr(lowered, "deleted") > 0)
+    return F.when(maybe, F.regexp_replace(t, P.PLACEHOLDER_RE, "")).otherwise(t)
+
+
+def _without_urls(t: Column) -> Column:
+    """Delete ``http(s)://`` links; the regex runs only where '://' occurs."""
+    return F.when(F.instr(t, "://") > 0, F.regexp_replace(t, P.URL_RE, "")).otherwise(t)
 
 
 def clean_text(message="message") -> Column:
@@ -35,8 +50,8 @@ def clean_text(message="message") -> Column:
     then collapses white space.  A null message becomes the empty string.
     """
     t = F.lower(F.coalesce(_col(message), F.lit("")))
-    t = F.regexp_replace(t, P.PLACEHOLDER_RE, "")
-    t = F.regexp_replace(t, P.URL_RE, "")
+    t = _without_placeholders(t, t)
+    t = _without_urls(t)
     t = F.regexp_replace(t, P.NON_WORD_RE, " ")
     return collapse_ws(t)
 
@@ -59,7 +74,10 @@ def media_kinds(message="message") -> Column:
 
 def has_placeholder(message="message") -> Column:
     """True when the message contains any media or deletion placeholder."""
-    return F.coalesce(_col(message).rlike(P.PLACEHOLDER_RE), F.lit(False))
+    m = F.coalesce(_col(message), F.lit(""))
+    low = F.lower(m)
+    maybe = (F.instr(low, "omitted") > 0) | (F.instr(low, "deleted") > 0)
+    return maybe & m.rlike(P.PLACEHOLDER_RE)
 
 
 def links(message="message") -> Column:
@@ -83,9 +101,10 @@ def sentiment_text(message="message") -> Column:
     #hashtags, then collapses white space.  Case, punctuation and emoji stay.
     """
     t = F.coalesce(_col(message), F.lit(""))
-    t = F.regexp_replace(t, P.PLACEHOLDER_RE, "")
-    t = F.regexp_replace(t, P.URL_RE, "")
-    t = F.regexp_replace(t, P.TAG_RE, "")
+    t = _without_placeholders(t, F.lower(t))
+    t = _without_urls(t)
+    t = F.when((F.instr(t, "@") > 0) | (F.instr(t, "#") > 0), F.regexp_replace(t, P.TAG_RE, "")) \
+        .otherwise(t)
     return collapse_ws(t)
 
 

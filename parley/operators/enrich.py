@@ -162,7 +162,7 @@ WHERE length(word) > 2 AND word NOT IN (SELECT word FROM sw)
 """
 
 EXTRACT_EMOJIS_SQL = f"""
-WITH e AS (SELECT chat_id, msg_seq, regexp_extract_all(coalesce(message, ''), '{P.emoji_re()}') AS x
+WITH e AS (SELECT chat_id, msg_seq, regexp_extract_all(coalesce(message, ''), '{P.emoji_class()}') AS x
            FROM chat_messages)
 SELECT chat_id, msg_seq, CAST(generate_subscripts(x, 1) - 1 AS INT) AS pos, unnest(x) AS emoji
 FROM e WHERE len(x) > 0
