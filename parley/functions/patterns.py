@@ -56,6 +56,9 @@ NEGATORS = ("not", "no", "never")
 # ASCII punctuation stripped from the ends of polarity tokens.
 ASCII_PUNCT = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 PUNCT_EDGE_RE = "^[" + re.escape(ASCII_PUNCT) + "]+|[" + re.escape(ASCII_PUNCT) + "]+$"
+# The same at the edges of every space-separated token of a collapsed text.
+TOKEN_PUNCT_EDGE_RE = ("(?<=^| )[" + re.escape(ASCII_PUNCT) + "]+|[" + re.escape(ASCII_PUNCT)
+                       + "]+(?= |$)")
 
 
 @lru_cache(maxsize=1)

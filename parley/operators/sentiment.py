@@ -147,8 +147,9 @@ def polarity_sentiment(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     below -0.1 negative, scored 0.5 + polarity / 2 within [0, 1].
     """
     prepared = prepare_sentiment_text(messages)
-    toks = F.transform(F.split(F.lower(F.col("sentiment_text")), " ", -1),
-                       lambda t: F.regexp_replace(t, P.PUNCT_EDGE_RE, ""))
+    # Prepared text is collapsed to single spaces, so stripping punctuation at
+    # every token edge in one pass equals stripping each token.
+    toks = F.split(F.regexp_replace(F.lower(F.col("sentiment_text")), P.TOKEN_PUNCT_EDGE_RE, ""), " ", -1)
     prev = F.concat(F.array(F.lit("")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
     pairs = F.arrays_zip(toks.alias("t"), prev.alias("p"))
     negator = lambda p: p.isin(*P.NEGATORS)
