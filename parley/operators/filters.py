@@ -46,11 +46,22 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     map-side before the shuffle and no window sorts the raw rows.
     """
     key = ["chat_id", "ts", "author", "message"]
-    best = messages.groupBy(*key).agg(F.min(F.struct("msg_seq", "loaded_at")).alias("_k"))
-    return best.select(
-        "chat_id", F.col("_k.msg_seq").alias("msg_seq"), "ts", "author", "message",
-        F.col("_k.loaded_at").alias("loaded_at"),
+    best = messages.groupBy(*key).agg(
+        F.min("msg_seq").alias("msg_seq"),
+        F.min_by("loaded_at", copy_order()).alias("loaded_at"),
     )
+    return best.select("chat_id", "msg_seq", "ts", "author", "message", "loaded_at")
+
+
+def copy_order(seq="msg_seq", loaded="loaded_at"):
+    """(msg_seq, loaded_at) packed into one decimal that sorts like the pair.
+
+    A null ``loaded_at`` sorts first, as in a struct comparison.  One
+    decimal keeps the aggregation hash-based (a struct minimum is not).
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {loaded})")
+    low = F.coalesce(micros, F.lit(-(1 << 62))).cast("decimal(38,0)") + F.lit(1 << 62).cast("decimal(38,0)")
+    return F.col(seq).cast("decimal(38,0)") * F.lit(str(1 << 63)).cast("decimal(38,0)") + low
 
 
 def trailing_window(messages: DataFrame, days: int = 30, by: Sequence[str] = ("chat_id",)) -> DataFrame:

@@ -20,6 +20,17 @@ from parley.operators.enrich import remove_stopwords, tokenize
 from parley.operators.filters import exclude_placeholders, exclude_system, select_participant, with_ts
 
 
+# Positions within a message stay below this; (msg_seq, pos) packs into one
+# long as msg_seq * POS_SPAN + pos, ordered like the pair, for msg_seq up to
+# about 4e12.  A long keeps first-appearance tracking in hash aggregation.
+POS_SPAN = 1 << 21
+
+
+def first_seen(seq="msg_seq", pos="pos") -> Column:
+    """Sortable first-appearance key of a token: (msg_seq, pos) as one long."""
+    return F.col(seq) * F.lit(POS_SPAN) + F.col(pos)
+
+
 def _percent_2dp(n: Column, total: Column) -> Column:
     """100 * n / total rounded to 2 decimals, exact halves to even."""
     q = F.try_divide(n.cast("decimal(20,0)") * F.lit(100), total.cast("decimal(20,0)"))
@@ -51,7 +62,7 @@ def top_participants(messages: DataFrame, by: Sequence[str] = ("chat_id",), k: i
 
 def _ranked_words(tokens: DataFrame, by: Sequence[str], k: int | None) -> DataFrame:
     counts = tokens.groupBy(*by, "word").agg(
-        F.count(F.lit(1)).alias("frequency"), F.min(F.struct("msg_seq", "pos")).alias("_first"))
+        F.count(F.lit(1)).alias("frequency"), F.min(first_seen()).alias("_first"))
     ranked = top_k(counts, by, [F.desc("frequency"), F.asc("_first")], k)
     return ranked.select(*by, F.col("rank").cast("int").alias("rank"), "word", "frequency")
 
@@ -92,11 +103,15 @@ def word_cloud_weights(messages: DataFrame, stopwords: DataFrame, k: int = 100,
     """
     by = list(by)
     toks = cloud_tokens(messages, stopwords, author, by)
-    sizes = toks.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_tokens)
-    toks = toks.join(sizes.select(*by), by, "left_semi") if by else (
-        toks if sizes.limit(1).count() else toks.limit(0))
-    counts = toks.where(_not_digits(F.col("word"))).groupBy(*by, "word").agg(
-        F.count(F.lit(1)).alias("frequency"), F.min(F.struct("msg_seq", "pos")).alias("_first"))
+    # One aggregation feeds both the size check and the counts.
+    all_counts = toks.groupBy(*by, "word").agg(
+        F.count(F.lit(1)).alias("frequency"), F.min(first_seen()).alias("_first"))
+    sizes = all_counts.groupBy(*by).agg(F.sum("frequency").alias("_n")).where(F.col("_n") >= min_tokens)
+    counts = all_counts.where(_not_digits(F.col("word")))
+    if by:
+        counts = counts.join(sizes.select(*by), by, "left_semi")
+    elif not sizes.limit(1).count():
+        counts = counts.limit(0)
     w = F.col("word")
     plural = counts.where(w.endswith("s") & ~w.endswith("ss")).select(
         *by, "word", F.expr("substring(word, 1, length(word) - 1)").alias("_singular"))
@@ -182,7 +197,7 @@ def emoji_counts(messages: DataFrame, by: Sequence[str] = ("chat_id",), author:
     found = rows.select("chat_id", "msg_seq", *extra,
                         F.posexplode(X.emojis("message")).alias("pos", "emoji"))
     counts = found.groupBy(*by, "emoji").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("msg_seq", "pos")).alias("_first"))
+        F.count(F.lit(1)).alias("n"), F.min(first_seen()).alias("_first"))
     ranked = top_k(counts, by, [F.desc("n"), F.asc("_first")], k)
     return ranked.select(*by, F.col("rank").cast("int").alias("rank"), "emoji", "n")
 
