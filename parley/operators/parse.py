@@ -40,12 +40,16 @@ def detect_layout(decoded: DataFrame) -> DataFrame:
     return decoded.select("export_id", "chat_id", layout_of("text").alias("layout"))
 
 
-def _by_layout(layout: Column, build) -> Column:
-    expr = None
-    for name in HEADER_LAYOUT_NAMES:
-        branch = build(P.HEADER_LAYOUTS[name])
-        expr = F.when(layout == name, branch) if expr is None else expr.when(layout == name, branch)
-    return expr
+def header_regex(layout: Column) -> Column:
+    """The header pattern of a layout name (null for fallback and blank).
+
+    Each export is one row, so looking the pattern up per row costs one
+    regex compilation per file, and keeps the generated code small.
+    """
+    names = list(HEADER_LAYOUT_NAMES)
+    table = F.map_from_arrays(F.array(*[F.lit(n) for n in names]),
+                              F.array(*[F.lit(P.HEADER_LAYOUTS[n]) for n in names]))
+    return F.try_element_at(table, layout)
 
 
 def header_pieces(text: Column, layout: Column) -> Column:
@@ -57,8 +61,9 @@ def header_pieces(text: Column, layout: Column) -> Column:
     touched once and the whole text is never re-evaluated per message.
     """
     body = strip_ws(text)
-    headers = _by_layout(layout, lambda rx: F.regexp_extract_all(body, F.lit(rx), 0))
-    bodies = _by_layout(layout, lambda rx: F.slice(F.split(body, rx, -1), 2, _ALL))
+    rx = header_regex(layout)
+    headers = F.regexp_extract_all(body, rx, F.lit(0))
+    bodies = F.slice(F.split(body, rx, -1), 2, _ALL)
     return F.transform(
         F.arrays_zip(headers.alias("h"), bodies.alias("b")),
         lambda z, i: F.struct(
@@ -69,29 +74,45 @@ def header_pieces(text: Column, layout: Column) -> Column:
     )
 
 
-def author_split(body: Column) -> tuple[Column, Column]:
-    """(author, message) of a header message body.
+# Author splits tried in order: ':' + space, '-' + space, then a bare ':'.
+AUTHOR_RULES = (
+    f"(?s)^(.*?):{P.WS}(.*)$",
+    f"(?s)^(.*?)-{P.WS}(.*)$",
+    "(?s)^([^:]+):(.*)$",
+)
+
+
+def with_authors(pieces: DataFrame, body: str = "body", where: Column | None = None) -> DataFrame:
+    """Add ``author`` and ``message`` split from a header message body.
 
     The stripped body is split at the first ':' followed by white space, else
     the first '-' followed by white space, else the first ':'.  The first
     split whose name has at most 50 characters and no line break wins;
-    without one the body is a system message.
+    without one the body is a system message.  Rows outside ``where`` keep
+    their own ``author`` and ``message``.  Each intermediate value is its own
+    projected column, so it is computed once per row.
     """
-    b = strip_ws(body)
-    rules = (
-        f"(?s)^(.*?):{P.WS}(.*)$",
-        f"(?s)^(.*?)-{P.WS}(.*)$",
-        "(?s)^([^:]+):(.*)$",
-    )
-    author = None
-    message = None
-    for rx in rules:
-        name = strip_ws(F.regexp_extract(b, rx, 1))
-        text = strip_ws(F.regexp_extract(b, rx, 2))
-        ok = b.rlike(rx) & (F.length(name) <= 50) & ~name.rlike("[\r\n]")
-        author = F.when(ok, name) if author is None else author.when(ok, name)
-        message = F.when(ok, text) if message is None else message.when(ok, text)
-    return author.otherwise(F.lit(SYSTEM_AUTHOR)), message.otherwise(b)
+    cond = F.lit(True) if where is None else where
+    staged = pieces.withColumn("_b", F.when(cond, strip_ws(F.col(body))))
+    cands = {}
+    for i, rx in enumerate(AUTHOR_RULES):
+        cands[f"_m{i}"] = F.col("_b").rlike(rx)
+        cands[f"_n{i}"] = strip_ws(F.regexp_extract("_b", rx, 1))
+        cands[f"_t{i}"] = strip_ws(F.regexp_extract("_b", rx, 2))
+    staged = staged.withColumns(cands)
+    author = F.lit(None).cast("string")
+    message = F.lit(None).cast("string")
+    for i in reversed(range(len(AUTHOR_RULES))):
+        n = F.col(f"_n{i}")
+        ok = F.col(f"_m{i}") & (F.length(n) <= 50) & ~n.rlike("[\r\n]")
+        author = F.when(ok, n).otherwise(author if i < len(AUTHOR_RULES) - 1 else F.lit(SYSTEM_AUTHOR))
+        message = F.when(ok, F.col(f"_t{i}")).otherwise(
+            message if i < len(AUTHOR_RULES) - 1 else F.col("_b"))
+    if where is not None and "author" in pieces.columns:
+        author = F.when(cond, author).otherwise(F.col("author"))
+        message = F.when(cond, message).otherwise(F.col("message"))
+    drop = ["_b"] + list(cands)
+    return staged.withColumns({"author": author, "message": message}).drop(*drop)
 
 
 # A line break that is followed by a line opening a message.
@@ -160,8 +181,7 @@ def parse_timestamps(pieces: DataFrame, date_order: str = "dmy") -> DataFrame:
 
 def split_authors(pieces: DataFrame) -> DataFrame:
     """Replace ``body`` with ``author`` and ``message``."""
-    author, message = author_split(F.col("body"))
-    return pieces.withColumns({"author": author, "message": message}).drop("body")
+    return with_authors(pieces).drop("body")
 
 
 def drop_oversize(messages: DataFrame, max_message: int = 10_000, max_author: int = 100) -> DataFrame:
@@ -220,17 +240,12 @@ def parse_exports(decoded: DataFrame, date_order: str = "dmy") -> DataFrame:
     pieces = F.when(lay.isin(*HEADER_LAYOUT_NAMES), header).when(lay == "fallback", lines)
     exploded = staged.select("export_id", "chat_id", "layout", F.explode(pieces).alias("p")).select(
         "export_id", "chat_id", "layout", "p.*")
+    dated = exploded.withColumn("ts", stamp_to_ts("stamp", date_order)).where(F.col("ts").isNotNull())
     is_header = F.col("layout") != "fallback"
-    h_author, h_message = author_split(F.col("body"))
-    typed = exploded.select(
-        "export_id", "chat_id", "layout", "msg_seq",
-        stamp_to_ts("stamp", date_order).alias("ts"),
-        F.when(is_header, h_author).otherwise(F.col("author")).alias("author"),
-        F.when(is_header, h_message).otherwise(F.col("message")).alias("message"),
-    )
+    typed = with_authors(dated, "body", where=is_header).select(
+        "export_id", "chat_id", "layout", "msg_seq", "ts", "author", "message")
     kept = typed.where(
-        F.col("ts").isNotNull()
-        & F.when(
+        F.when(
             F.col("layout") != "fallback",
             (F.length("message") < 10_000) & (F.length("author") < 100),
         ).otherwise(F.col("message") != "")

@@ -103,26 +103,27 @@ def word_cloud_weights(messages: DataFrame, stopwords: DataFrame, k: int = 100,
     """
     by = list(by)
     toks = cloud_tokens(messages, stopwords, author, by)
-    # One aggregation feeds both the size check and the counts.
-    all_counts = toks.groupBy(*by, "word").agg(
+    counts = toks.groupBy(*by, "word").agg(
         F.count(F.lit(1)).alias("frequency"), F.min(first_seen()).alias("_first"))
-    sizes = all_counts.groupBy(*by).agg(F.sum("frequency").alias("_n")).where(F.col("_n") >= min_tokens)
-    counts = all_counts.where(_not_digits(F.col("word")))
-    if by:
-        counts = counts.join(sizes.select(*by), by, "left_semi")
-    elif not sizes.limit(1).count():
-        counts = counts.limit(0)
+    # A word and its plural share a stem (the word without a final 's', not
+    # 'ss'), so one aggregation per stem folds plurals into singulars that
+    # occur.  All-digit tokens keep their own groups: they count towards the
+    # scope's size but are not ranked.
     w = F.col("word")
-    plural = counts.where(w.endswith("s") & ~w.endswith("ss")).select(
-        *by, "word", F.expr("substring(word, 1, length(word) - 1)").alias("_singular"))
-    folding = plural.join(
-        counts.select(*by, F.col("word").alias("_singular")), by + ["_singular"], "left_semi")
-    folded = counts.join(folding, by + ["word"], "left").withColumn(
-        "word", F.coalesce("_singular", "word"))
-    merged = folded.groupBy(*by, "word").agg(
-        F.sum("frequency").alias("frequency"), F.min("_first").alias("_first"))
-    ranked = top_k(merged, by, [F.desc("frequency"), F.asc("_first")], k)
-    top = F.max("frequency").over(Window.partitionBy(*by))
+    digits = ~_not_digits(w)
+    foldable = ~digits & w.endswith("s") & ~w.endswith("ss")
+    stem = F.when(foldable, F.expr("substring(word, 1, length(word) - 1)")).otherwise(w)
+    folded = counts.withColumns({"_stem": stem, "_digits": digits}).groupBy(*by, "_stem", "_digits").agg(
+        F.sum("frequency").alias("frequency"), F.min("_first").alias("_first"),
+        F.max((F.col("word") == F.col("_stem")).cast("int")).alias("_has_singular"),
+        F.max("word").alias("_only_word"),
+    ).select(*by, "_digits", "frequency", "_first",
+             F.when(F.col("_has_singular") == 1, F.col("_stem")).otherwise(F.col("_only_word")).alias("word"))
+    scope = Window.partitionBy(*by)
+    sized = folded.withColumn("_size", F.sum("frequency").over(scope)).where(
+        (F.col("_size") >= min_tokens) & ~F.col("_digits"))
+    ranked = top_k(sized, by, [F.desc("frequency"), F.asc("_first")], k)
+    top = F.max("frequency").over(scope)
     return ranked.select(
         *by, F.col("rank").cast("int").alias("rank"), "word", "frequency",
         (F.col("frequency") / top).alias("weight"))
