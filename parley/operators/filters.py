@@ -78,6 +78,9 @@ def trailing_window(messages: DataFrame, days: int = 30, by: Sequence[str] = ("c
     if not by:
         # One bound for the whole corpus: join it on a constant key.
         dated, bounds, by = dated.withColumn("_all", F.lit(0)), bounds.withColumn("_all", F.lit(0)), ["_all"]
+    # One row per scope.  Adaptive execution broadcasts it once its measured
+    # size is known to be small, and otherwise splits a skewed chat's rows
+    # across tasks, so a chat holding a third of all rows is never one task.
     joined = dated.join(bounds, by).where(F.col("ts") >= F.col("window_start"))
     return joined.drop("_all")
 

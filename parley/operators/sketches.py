@@ -76,10 +76,12 @@ def approx_top_words(tokens: DataFrame, top: int = 25, k: int = MG_COUNTERS) ->
         _summarise(k), "chat_id string, word string, c long")
     merged = summaries.groupBy("chat_id", "word").agg(F.sum("c").alias("c"))
     w = Window.partitionBy("chat_id").orderBy(F.desc("c"), "word")
-    ranked = merged.withColumn("_n", F.row_number().over(w))
+    # Only the k + 1 largest counters of a chat matter; the filtered row
+    # number lets Spark cut each partition to them before the window shuffle.
+    ranked = merged.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k + 1)
     cut = F.max(F.when(F.col("_n") == k + 1, F.col("c"))).over(Window.partitionBy("chat_id"))
-    kept = ranked.where(F.col("_n") <= top).withColumn(
-        "frequency_est", (F.col("c") - F.coalesce(cut, F.lit(0))).cast("long"))
+    kept = ranked.withColumn("_cut", cut).where(F.col("_n") <= top).withColumn(
+        "frequency_est", (F.col("c") - F.coalesce("_cut", F.lit(0))).cast("long"))
     kept = kept.where(F.col("frequency_est") > 0)
     final = Window.partitionBy("chat_id").orderBy(F.desc("frequency_est"), "word")
     return kept.select("chat_id", F.row_number().over(final).cast("int").alias("rank"), "word",

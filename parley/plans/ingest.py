@@ -8,6 +8,7 @@ the same table with no chat missing or repeated.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,21 +47,23 @@ def quarantine_reasons(exports: DataFrame, parsed_export_ids: DataFrame) -> Data
     export in which no line opens a message, ``no_valid_rows`` otherwise.
     """
     decoded = EX.decode_exports(exports.select("export_id", "chat_id", "content"))
-    diag = decoded.select(
-        "export_id", "encoding", parse.layout_of("text").alias("layout"), "text"
-    ).select(
-        "export_id", "encoding", "layout",
-        F.when(F.col("layout") == "fallback", F.size(parse.line_pieces(F.col("text")))).alias("_opens"),
-    )
-    meta = exports.select("export_id", "chat_id", "file_name")
-    empty = diag.join(parsed_export_ids.select("export_id").distinct(), "export_id", "left_anti")
+    meta = exports.select("export_id", "file_name")
+    return _quarantine(decoded.join(meta, "export_id"), parsed_export_ids)
+
+
+def _quarantine(decoded: DataFrame, parsed_export_ids: DataFrame) -> DataFrame:
+    """Quarantine rows from decoded exports that carry ``file_name``."""
+    empty = decoded.join(parsed_export_ids.select("export_id").distinct(), "export_id", "left_anti")
+    diag = empty.select(
+        "export_id", "chat_id", "file_name", "encoding", parse.layout_of("text").alias("layout"), "text"
+    ).withColumn(
+        "_opens", F.when(F.col("layout") == "fallback", F.size(parse.line_pieces(F.col("text")))))
     reason = (
         F.when(F.col("layout") == "blank", "blank")
         .when((F.col("layout") == "fallback") & (F.col("_opens") == 0), "no_stamp")
         .otherwise("no_valid_rows")
     )
-    return empty.join(meta, "export_id").select(
-        "export_id", "chat_id", "file_name", "encoding", "layout", reason.alias("reason"))
+    return diag.select("export_id", "chat_id", "file_name", "encoding", "layout", reason.alias("reason"))
 
 
 def quarantine_exports(exports: DataFrame) -> DataFrame:
@@ -87,12 +90,23 @@ def ingest_exports(exports: DataFrame, table_root: str, manifest_root: str, quar
     """
     spark = exports.sparkSession
     latest = EX.latest_exports(exports)
-    parsed = parse.parse_exports(EX.decode_exports(latest), date_order).select(*PARSED_COLUMNS)
-    sinks.commit_attempt(parsed, table_root, partition_by=("year",))
-    table = read_message_table(spark, table_root)
-    sinks.commit_attempt(_manifest_rows(export_fingerprints(latest), processed_at), manifest_root,
-                         key="ingest")
-    sinks.commit_attempt(quarantine_reasons(latest, table), quarantine_root, key="ingest")
+    encoding, text = EX.decode_content("content")
+    # Parse, manifest and quarantine all read the decoded newest exports;
+    # keep them (spilling to disk) instead of decoding every file three times.
+    decoded = latest.select(
+        "export_id", "chat_id", "file_name",
+        F.col("received_at").cast("timestamp_ntz").alias("received_at"),
+        encoding.alias("encoding"), text.alias("text"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed = parse.parse_exports(decoded, date_order).select(*PARSED_COLUMNS)
+        sinks.commit_attempt(parsed, table_root, partition_by=("year",))
+        table = read_message_table(spark, table_root)
+        prints = decoded.select("chat_id", "file_name", EX.content_hash("text").alias("content_hash"))
+        sinks.commit_attempt(_manifest_rows(prints, processed_at), manifest_root, key="ingest")
+        sinks.commit_attempt(_quarantine(decoded, table), quarantine_root, key="ingest")
+    finally:
+        decoded.unpersist()
     return table
 
 
@@ -156,6 +170,7 @@ def merge_chat_messages(store: DataFrame, parsed: DataFrame, exports: DataFrame)
     fresh = parsed.join(received, "export_id").select(
         "chat_id", "msg_seq", "ts", "author", "message", "loaded_at",
         F.lit(True).alias("from_export"))
+    # Adaptive execution broadcasts the chat list once its size is measured.
     chats = parsed.select("chat_id").distinct()
     kept = store.join(chats, "chat_id", "left_anti").select(
         "chat_id", "msg_seq", "ts", "author", "message", "loaded_at",
