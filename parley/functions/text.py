@@ -62,12 +62,17 @@ def word_tokens(clean="clean_text") -> Column:
     return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, " "))
 
 
-def media_kinds(message="message") -> Column:
-    """How many of the five media placeholders occur, ignoring case."""
+def media_kinds(message="message", exact: bool = False) -> Column:
+    """How many of the five media placeholders occur, ignoring case.
+
+    With ``exact`` the whole message, stripped, must be the placeholder.
+    """
     low = F.lower(F.coalesce(_col(message), F.lit("")))
+    if exact:
+        low = strip_ws(low)
     total = None
     for p in MEDIA_PLACEHOLDERS:
-        hit = (F.instr(low, p) > 0).cast("int")
+        hit = ((low == p) if exact else (F.instr(low, p) > 0)).cast("int")
         total = hit if total is None else total + hit
     return total
 

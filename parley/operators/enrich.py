@@ -28,9 +28,12 @@ def add_hour_period(messages: DataFrame, padded: bool = True) -> DataFrame:
         "period", hour_period(F.hour("ts"), padded))
 
 
-def flag_media(messages: DataFrame) -> DataFrame:
-    """How many kinds of media placeholder each message carries."""
-    return messages.select("chat_id", "msg_seq", X.media_kinds("message").alias("media_kinds"))
+def flag_media(messages: DataFrame, exact: bool = False) -> DataFrame:
+    """How many kinds of media placeholder each message carries.
+
+    ``exact`` counts a message only when it is nothing but a placeholder.
+    """
+    return messages.select("chat_id", "msg_seq", X.media_kinds("message", exact).alias("media_kinds"))
 
 
 def extract_links(messages: DataFrame) -> DataFrame:

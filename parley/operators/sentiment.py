@@ -182,11 +182,17 @@ def polarity_sentiment(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 # ----------------------------------------------------------- class scores --
 
-def normalize_label(raw: Column) -> Column:
-    """positive, negative or neutral for a classifier's raw class name."""
+def normalize_label(raw: Column, positive: Sequence[str] = POSITIVE_NAMES,
+                    negative: Sequence[str] = NEGATIVE_NAMES) -> Column:
+    """positive, negative or neutral for a classifier's raw class name.
+
+    Names compare lower-cased and stripped; pass other name lists for
+    classifiers with their own labels (star ratings, say).
+    """
     k = F.lower(strip_ws(raw))
-    return F.when(k.isin(*POSITIVE_NAMES), "positive").when(k.isin(*NEGATIVE_NAMES), "negative") \
-        .otherwise("neutral")
+    pos = [n.lower() for n in positive]
+    neg = [n.lower() for n in negative]
+    return F.when(k.isin(*pos), "positive").when(k.isin(*neg), "negative").otherwise("neutral")
 
 
 def top_class(scores: Column) -> Column:
@@ -199,12 +205,13 @@ def top_class(scores: Column) -> Column:
     return F.try_element_at(F.filter(valid, lambda s: s["score"] == best), F.lit(1))
 
 
-def pick_label(outputs: DataFrame) -> DataFrame:
+def pick_label(outputs: DataFrame, positive: Sequence[str] = POSITIVE_NAMES,
+               negative: Sequence[str] = NEGATIVE_NAMES) -> DataFrame:
     """Reduce each row's class scores to ``raw_label``, label and score."""
     top = outputs.withColumn("_top", top_class(F.col("scores"))).where(F.col("_top").isNotNull())
     return top.withColumns({
         "raw_label": F.col("_top.label"),
-        "sentiment_label": normalize_label(F.col("_top.label")),
+        "sentiment_label": normalize_label(F.col("_top.label"), positive, negative),
         "sentiment_score": F.col("_top.score"),
     }).drop("_top")
 

@@ -160,3 +160,14 @@ def test_quarantine_reasons(spark):
     rows = ingest.quarantine_exports(export_rows(spark, files)).orderBy("export_id").collect()
     assert [(r.export_id, r.reason) for r in rows] == [
         (1, "blank"), (2, "no_stamp"), (3, "no_valid_rows")]
+
+
+def test_load_export_files_from_a_folder(spark, tmp_path):
+    # Made-up export files written for the test.
+    (tmp_path / "a.txt").write_text("5/3/2024, 21:07 - A: x\n", encoding="utf-8")
+    (tmp_path / "b.txt").write_bytes(b"\xff\xfe" + "6/3/2024, 10:00 - B: y\n".encode("utf-16-le"))
+    (tmp_path / "skip.csv").write_text("not an export", encoding="utf-8")
+    files = EX.load_export_files(spark, str(tmp_path))
+    assert sorted(r.file_name for r in files.collect()) == ["a.txt", "b.txt"]
+    rows = ingest.parse_latest_exports(files).collect()
+    assert sorted((r.author, r.message) for r in rows) == [("A", "x"), ("B", "y")]

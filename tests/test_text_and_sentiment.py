@@ -154,3 +154,17 @@ def test_scoring_with_large_lexicon_matches_inline(spark, lex):
     pa = S.polarity_sentiment(df, lex).select("msg_seq", F.round("polarity", 9).alias("p"))
     pb = S.polarity_sentiment(df, big).select("msg_seq", F.round("polarity", 9).alias("p"))
     assert sorted(pa.collect()) == sorted(pb.collect())
+
+
+def test_exact_media_flags(spark):
+    rows = enrich.flag_media(msgs(spark, "<Media omitted>", "see image omitted here"), exact=True) \
+        .orderBy("msg_seq").collect()
+    assert [r.media_kinds for r in rows] == [1, 0]
+
+
+def test_label_map_override(spark):
+    df = spark.createDataFrame(
+        [("c", 1, "stars", [{"label": "5 stars", "score": 0.7}, {"label": "1 star", "score": 0.3}])],
+        "chat_id string, msg_seq long, model string, scores array<struct<label:string,score:double>>")
+    row = S.pick_label(df, positive=("4 stars", "5 stars"), negative=("1 star", "2 stars")).collect()[0]
+    assert row.sentiment_label == "positive"
