@@ -155,28 +155,33 @@ def word_cloud_collocations(messages: DataFrame, stopwords: DataFrame, min_score
     toks = cloud_tokens(messages, stopwords, author).where(_not_digits(F.col("word"))).select(
         "chat_id", "msg_seq", "pos", "word", F.floor(F.col("msg_seq") / block).alias("_block"))
     order = [F.col("msg_seq"), F.col("pos"), F.col("word")]
-    nxt = toks.withColumn("_next", F.lead("word").over(
-        Window.partitionBy("chat_id", "_block").orderBy(*order)))
-    heads = toks.groupBy("chat_id", "_block").agg(F.min(F.struct(*order)).alias("_h"))
-    heads = heads.select("chat_id", "_block", F.lead(F.col("_h.word")).over(
-        Window.partitionBy("chat_id").orderBy("_block")).alias("_next_block_first"))
-    linked = nxt.join(heads, ["chat_id", "_block"]).withColumn(
-        "_next", F.coalesce("_next", "_next_block_first"))
+    in_block = Window.partitionBy("chat_id", "_block").orderBy(*order)
+    # One window pass gives each token its successor inside the block and
+    # marks the block's first token; everything below derives from it.
+    nxt = toks.withColumns({"_next": F.lead("word").over(in_block),
+                            "_rn": F.row_number().over(in_block)}).select(
+        "chat_id", "_block", "word", "_next", "_rn")
+    heads = nxt.where(F.col("_rn") == 1).select(
+        "chat_id", "_block",
+        F.lead("word").over(Window.partitionBy("chat_id").orderBy("_block")).alias("_next_block_first"))
+    linked = nxt.join(heads, ["chat_id", "_block"]).select(
+        "chat_id", "word", F.coalesce("_next", "_next_block_first").alias("_next"))
     pairs = linked.where(F.col("_next").isNotNull()).groupBy(
         "chat_id", F.col("word").alias("a"), F.col("_next").alias("b")).agg(F.count(F.lit(1)).alias("c12"))
-    unigrams = toks.groupBy("chat_id", "word").agg(F.count(F.lit(1)).alias("c"))
+    unigrams = linked.groupBy("chat_id", "word").agg(F.count(F.lit(1)).alias("c"))
     return _score_pairs(pairs, unigrams, min_score)
 
 
 def _score_pairs(pairs: DataFrame, unigrams: DataFrame, min_score: float) -> DataFrame:
     """Log-likelihood score of (chat_id, a, b, c12) pairs; keep those above ``min_score``."""
-    totals = unigrams.groupBy("chat_id").agg(F.sum("c").alias("n"))
+    # The chat's token count rides along each word count as a window over
+    # the (already aggregated) vocabulary, so no separate totals join.
+    counted = unigrams.withColumn("n", F.sum("c").over(Window.partitionBy("chat_id")))
     scored = (
-        pairs.join(unigrams.select("chat_id", F.col("word").alias("a"), F.col("c").alias("c1")),
+        pairs.join(counted.select("chat_id", F.col("word").alias("a"), F.col("c").alias("c1"), "n"),
                    ["chat_id", "a"])
         .join(unigrams.select("chat_id", F.col("word").alias("b"), F.col("c").alias("c2")),
               ["chat_id", "b"])
-        .join(totals, "chat_id")
     )
     c12, c1, c2, n = (F.col(c).cast("double") for c in ("c12", "c1", "c2", "n"))
     p = c2 / n
