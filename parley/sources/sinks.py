@@ -127,4 +127,8 @@ def read_scope_texts(spark: SparkSession, root: str, by: Sequence[str]) -> DataF
     """Read per-scope text files back whole: (scope keys..., report)."""
     schema = T.StructType([T.StructField("report", T.StringType())] +
                           [T.StructField(k, T.StringType()) for k in by])
-    return read_committed(spark, root, schema, fmt="text", options={"wholetext": "true"})
+    df = read_committed(spark, root, schema, fmt="text", options={"wholetext": "true"})
+    if df is None:
+        return None
+    # The text writer ends every value with one line separator; drop it.
+    return df.withColumn("report", F.regexp_replace("report", "\n\\z", ""))
