@@ -213,3 +213,63 @@ def test_reports_round_trip(spark, sf001):
     direct = jobs.summary_report(spark, sf001).collect()
     assert diff(written, direct) == ""
     assert all(r.report.startswith("Chat summary") for r in direct)
+
+
+def py_top(scores):
+    valid = [s for s in (scores or []) if s.score is not None]
+    if not valid:
+        return None
+    best = max(s.score for s in valid)
+    return next(s for s in valid if s.score == best)
+
+
+def py_label(raw):
+    k = raw.strip().lower()
+    if k in ("positive", "pos", "label_2", "2"):
+        return "positive"
+    if k in ("negative", "neg", "label_0", "0"):
+        return "negative"
+    return "neutral"
+
+
+def test_model_output_scores_match_python_rule(spark, sf001, rows, lexicon_words):
+    order = ["xlm-sent-3", "tw-sent-3", "review-stars-5"]
+    outs = spark.read.parquet(f"{sf001}/model_outputs.parquet").collect()
+    best = {}
+    for o in outs:
+        if o.model not in order:
+            continue
+        top = py_top(o.scores)
+        if top is None:
+            continue
+        label = py_label(top.label)
+        if label == "positive" and top.score < 0.6:
+            label = "neutral"
+        cand = (order.index(o.model), o.scored_at, top.score, label)
+        key = (o.chat_id, o.msg_seq)
+        cur = best.get(key)
+        if cur is None or (cand[0], ) < (cur[0], ) or (cand[0] == cur[0] and cand[1:] > cur[1:]):
+            best[key] = cand
+    weights = lexicon_words[2]
+    want = []
+    for r in rows:
+        t = py_sentiment_text(r.message)
+        if len(t) < 3:
+            label, score, pol, scorer = "neutral", 0.5, 0.5, "short"
+        elif (r.chat_id, r.msg_seq) in best:
+            rank, _, score, label = best[(r.chat_id, r.msg_seq)]
+            scorer = order[rank]
+            pol = 0.5 + score / 2 if label == "positive" else 0.5 - score / 2 if label == "negative" else 0.5
+        else:
+            p = py_polarity(r.message, weights)
+            if p > 0.1:
+                label, score = "positive", min(0.5 + p / 2, 1.0)
+            elif p < -0.1:
+                label, score = "negative", max(0.5 + p / 2, 0.0)
+            else:
+                label, score = "neutral", 0.5
+            if label == "positive" and score < 0.6:
+                label = "neutral"
+            pol, scorer = score, "polarity"
+        want.append((r.chat_id, r.msg_seq, r.ts, r.author, r.message, label, score, pol, scorer))
+    assert diff(jobs.score_from_model_outputs(spark, sf001).collect(), want) == ""
