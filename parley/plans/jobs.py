@@ -488,3 +488,19 @@ def approx_top_words(spark: SparkSession, d: str) -> DataFrame:
     """Heavy-hitter estimate of the top 25 words per chat."""
     return sketches.approx_top_words(
         rankings.word_tokens_for_stats(_messages(spark, d), _stopwords(spark, d)))
+
+
+# ------------------------------------------------------- per participant --
+
+def _real_authors(df: DataFrame) -> DataFrame:
+    return filters.exclude_system(df).where(F.col("author").isNotNull())
+
+
+def participant_heatmap(spark: SparkSession, d: str) -> DataFrame:
+    """Weekday by hour-bucket counts for every participant of every chat."""
+    return activity.activity_heatmap(_real_authors(_messages(spark, d)), by=("chat_id", "author"))
+
+
+def participant_sentiment_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Sentiment counts, shares, mean and verdict for every participant."""
+    return S.sentiment_summary(_real_authors(_scored(spark, d)), by=("chat_id", "author"))

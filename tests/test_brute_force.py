@@ -154,3 +154,15 @@ def test_stat_ratios_add_up(spark, sf001):
 def test_tokens_of_whitespace_mode(spark):
     df = spark.createDataFrame([("c", 1, "a  b\tc")], "chat_id string, msg_seq long, message string")
     assert [r.word for r in enrich.tokenize(df, mode="whitespace").collect()] == ["a", "b", "c"]
+
+
+def test_participant_views_add_up_to_the_chat(spark, sf001):
+    heat = jobs.participant_heatmap(spark, sf001).groupBy("chat_id", "day_name", "period").agg(
+        F.sum("n_messages").alias("n"))
+    whole = jobs.activity_heatmap(spark, sf001)
+    people = {(r.chat_id, r.day_name, r.period): r.n for r in heat.collect()}
+    for r in whole.collect():
+        assert people.get((r.chat_id, r.day_name, r.period), 0) <= r.n_messages
+    senti = jobs.participant_sentiment_summary(spark, sf001).collect()
+    assert all(r.n_positive + r.n_neutral + r.n_negative == r.n_messages for r in senti)
+    assert {r.author for r in senti} & {"group_notification", "Group notification", "System"} == set()
