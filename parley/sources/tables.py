@@ -17,8 +17,13 @@ def spread(df: DataFrame) -> DataFrame:
     any large table does, is left alone and costs no shuffle.  Filters and
     column pruning still reach the Parquet reader below the exchange.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
 
