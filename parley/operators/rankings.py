@@ -166,9 +166,12 @@ def word_cloud_collocations(messages: DataFrame, stopwords: DataFrame, min_score
         F.lead("word").over(Window.partitionBy("chat_id").orderBy("_block")).alias("_next_block_first"))
     linked = nxt.join(heads, ["chat_id", "_block"]).select(
         "chat_id", "word", F.coalesce("_next", "_next_block_first").alias("_next"))
-    pairs = linked.where(F.col("_next").isNotNull()).groupBy(
-        "chat_id", F.col("word").alias("a"), F.col("_next").alias("b")).agg(F.count(F.lit(1)).alias("c12"))
-    unigrams = linked.groupBy("chat_id", "word").agg(F.count(F.lit(1)).alias("c"))
+    # Count (word, next word) once; the word counts are sums over that
+    # aggregate, so the linked tokens feed a single shuffle.
+    moves = linked.groupBy("chat_id", "word", "_next").agg(F.count(F.lit(1)).alias("_c"))
+    pairs = moves.where(F.col("_next").isNotNull()).select(
+        "chat_id", F.col("word").alias("a"), F.col("_next").alias("b"), F.col("_c").alias("c12"))
+    unigrams = moves.groupBy("chat_id", "word").agg(F.sum("_c").alias("c"))
     return _score_pairs(pairs, unigrams, min_score)
 
 
