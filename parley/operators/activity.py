@@ -16,7 +16,7 @@ from parley.functions import text as X
 from parley.functions.calendar import PERIODS, hour_period, iso_weekday, month_name, weekday_name
 from parley.operators.common import zero_filled
 from parley.operators.filters import exclude_system, select_participant, with_ts
-from parley.schema import MONTHS, WEEKDAYS
+from parley.schema import WEEKDAYS
 
 
 def _scoped(messages: DataFrame, author: str | None) -> DataFrame:
@@ -207,7 +207,7 @@ def participant_profiles(messages: DataFrame, sentiment_score=None,
 __all__ = [
     "chat_stats", "stat_ratios", "monthly_timeline", "daily_timeline", "weekday_activity",
     "month_activity", "hourly_activity", "activity_heatmap", "peak_activity", "participants",
-    "corpus_overview", "participant_profiles", "MONTHS",
+    "corpus_overview", "participant_profiles",
 ]
 
 

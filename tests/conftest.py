@@ -49,7 +49,7 @@ def scratch():
 
 
 def export_rows(spark, texts, encoding="utf-8", start_id=1):
-    """An exports DataFrame, one file per text, all received on one day."""
+    """A made-up exports DataFrame, one file per text, all received on one day."""
     rows = []
     for i, t in enumerate(texts):
         content = t if isinstance(t, (bytes, bytearray)) else t.encode(encoding)
@@ -60,7 +60,7 @@ def export_rows(spark, texts, encoding="utf-8", start_id=1):
 
 
 def message_rows(spark, rows):
-    """A message-store DataFrame from (chat_id, msg_seq, ts, author, message) tuples."""
+    """A made-up message-store DataFrame from (chat_id, msg_seq, ts, author, message) tuples."""
     full = [tuple(r) + (dt.datetime(2024, 6, 1),) if len(r) == 5 else tuple(r) for r in rows]
     return spark.createDataFrame(
         full, "chat_id string, msg_seq long, ts timestamp_ntz, author string, message string, "

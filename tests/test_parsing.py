@@ -18,6 +18,7 @@ def parsed(spark, text, **kw):
         "msg_seq").collect()
 
 
+# Made-up header stamps, one per layout, all meaning 2024-03-05 21:07.
 LAYOUTS = {
     "L1": "5/3/2024, 21:07 - ",
     "L2": "5/3/2024, 9:07 PM - ",
@@ -124,6 +125,7 @@ def test_decoding(spark):
 
 def test_round_trip_of_rendered_chat(spark):
     """Messages rendered in every layout parse back to themselves."""
+    # Made-up messages, rendered as export text for the test.
     msgs = [(T(2024, 1, d, h, m), f"user{d % 3}", f"message {d} {h}:{m:02d} ok")
             for d in range(1, 25) for h, m in ((0, 5), (9, 30), (12, 0), (23, 59))]
 

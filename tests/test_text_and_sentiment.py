@@ -14,6 +14,7 @@ T = dt.datetime(2024, 3, 1, 9, 0)
 
 
 def msgs(spark, *texts):
+    """Made-up messages of one chat, one per text, for the test."""
     return message_rows(spark, [("c", i, T, "A", t) for i, t in enumerate(texts)])
 
 
