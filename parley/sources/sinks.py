@@ -34,6 +34,10 @@ def commit_attempt(df: DataFrame, root: str, key: str = "table", partition_by: S
     """Write ``df`` as a new attempt of ``key`` under ``root`` and commit it."""
     spark = df.sparkSession
     attempt = f"{root.rstrip('/')}/data/key={_safe(key)}/attempt={uuid.uuid4().hex}"
+    if partition_by:
+        # Rebalance on the partition keys: adaptive execution sizes the write
+        # tasks, so each folder gets a few full files, not one per task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -119,8 +123,7 @@ def read_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
 
 def write_scope_texts(reports: DataFrame, root: str, by: Sequence[str], text_col: str = "report") -> str:
     """Write one plain-text file per scope, in folders named by the scope keys."""
-    return commit_attempt(reports.select(*by, text_col).repartition(*by), root,
-                          partition_by=by, fmt="text")
+    return commit_attempt(reports.select(*by, text_col), root, partition_by=by, fmt="text")
 
 
 def read_scope_texts(spark: SparkSession, root: str, by: Sequence[str]) -> DataFrame | None:
