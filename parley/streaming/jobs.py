@@ -127,15 +127,61 @@ def start_export_ingest(spark: SparkSession, landing: str, sink: str, checkpoint
     return _trigger(writer, available_now, interval).start()
 
 
-def read_ingested(spark: SparkSession, sink: str) -> DataFrame | None:
-    """The message table maintained by :func:`start_export_ingest`."""
-    versions = sinks.read_committed(spark, f"{sink}/versions")
-    if versions is None:
+def _latest_snapshot(spark: SparkSession, sink: str) -> str | None:
+    """Batch key of the newest complete snapshot (rows and versions both committed)."""
+    rows = sinks.committed_attempts(spark, f"{sink}/snapshot_rows")
+    versions = sinks.committed_attempts(spark, f"{sink}/snapshot_versions")
+    common = sorted(set(rows) & set(versions))
+    return common[-1] if common else None
+
+
+def _after(spark: SparkSession, root: str, upto: str | None) -> list[str]:
+    return sorted(p for k, p in sinks.committed_attempts(spark, root).items() if upto is None or k > upto)
+
+
+def _resolved(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame] | None:
+    upto = _latest_snapshot(spark, sink)
+    version_paths = _after(spark, f"{sink}/versions", upto)
+    row_paths = _after(spark, f"{sink}/rows", upto)
+    if upto is not None:
+        version_paths.insert(0, sinks.committed_attempts(spark, f"{sink}/snapshot_versions")[upto])
+        row_paths.insert(0, sinks.committed_attempts(spark, f"{sink}/snapshot_rows")[upto])
+    if not version_paths:
         return None
+    versions = spark.read.parquet(*version_paths)
     current = versions.groupBy("chat_id").agg(
         F.max(F.struct("received_at", "export_id")).alias("_v")
-    ).select("chat_id", F.col("_v.export_id").alias("export_id"))
-    rows = sinks.read_committed(spark, f"{sink}/rows")
-    if rows is None:
+    ).select("chat_id", F.col("_v.export_id").alias("export_id"), F.col("_v.received_at").alias("received_at"))
+    # Every batch commits its rows before its versions, so rows exist here.
+    rows = spark.read.parquet(*row_paths).join(
+        current.select("chat_id", "export_id"), ["chat_id", "export_id"], "left_semi").select(*PARSED_COLUMNS)
+    return rows, current
+
+
+def read_ingested(spark: SparkSession, sink: str) -> DataFrame | None:
+    """The message table maintained by :func:`start_export_ingest`.
+
+    Reads the newest snapshot (see :func:`compact_ingested`) plus the
+    batches committed after it, keeping per chat only its newest export.
+    """
+    resolved = _resolved(spark, sink)
+    return None if resolved is None else resolved[0]
+
+
+def compact_ingested(spark: SparkSession, sink: str) -> str | None:
+    """Snapshot the current table so readers skip the batches before it.
+
+    The snapshot holds the resolved rows and one version row per chat, both
+    committed under the newest batch key; a reader uses a snapshot only when
+    both halves are committed, so an interrupted compaction changes nothing.
+    Returns the batch key the snapshot covers.
+    """
+    committed = sinks.committed_attempts(spark, f"{sink}/versions")
+    if not committed:
         return None
-    return rows.join(current, ["chat_id", "export_id"], "left_semi").select(*PARSED_COLUMNS)
+    upto = max(committed)
+    rows, current = _resolved(spark, sink)
+    sinks.commit_attempt(rows, f"{sink}/snapshot_rows", key=upto)
+    sinks.commit_attempt(current.select("chat_id", "export_id", "received_at"),
+                         f"{sink}/snapshot_versions", key=upto)
+    return upto

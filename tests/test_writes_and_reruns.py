@@ -166,3 +166,22 @@ def test_streaming_ingest_replaces_chats(spark, scratch):
     blank.write.parquet(f"{scratch}/land/4")
     run_available(stream.start_export_ingest(spark, glob, sink, ckpt, 1))
     assert [r.chat_id for r in stream.read_ingested(spark, sink).collect()] == ["chat_3"]
+
+
+def test_streaming_ingest_compaction_keeps_the_table(spark, scratch):
+    # Made-up exports: two chats, then a later export replacing chat_1.
+    a = export_rows(spark, ["5/3/2024, 21:07 - A: x\n5/3/2024, 21:08 - B: y"], start_id=1)
+    b = export_rows(spark, ["6/3/2024, 10:00 - C: z"], start_id=2)
+    c = export_rows(spark, ["7/3/2024, 11:00 - A: newer"], start_id=3).withColumn(
+        "chat_id", F.lit("chat_1")).withColumn("received_at", F.lit(dt.datetime(2024, 8, 1)))
+    glob, sink, ckpt = f"{scratch}/land/*/*.parquet", f"{scratch}/sink", f"{scratch}/ckpt"
+    a.write.parquet(f"{scratch}/land/1")
+    b.write.parquet(f"{scratch}/land/2")
+    run_available(stream.start_export_ingest(spark, glob, sink, ckpt, 1))
+    before = sorted((r.chat_id, r.message) for r in stream.read_ingested(spark, sink).collect())
+    assert stream.compact_ingested(spark, sink) is not None
+    assert sorted((r.chat_id, r.message) for r in stream.read_ingested(spark, sink).collect()) == before
+    c.write.parquet(f"{scratch}/land/3")
+    run_available(stream.start_export_ingest(spark, glob, sink, ckpt, 1))
+    after = sorted((r.chat_id, r.message) for r in stream.read_ingested(spark, sink).collect())
+    assert after == [("chat_1", "newer"), ("chat_2", "z")]
