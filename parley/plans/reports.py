@@ -135,4 +135,7 @@ def chat_analysis(messages: DataFrame, stopwords: DataFrame, scored: DataFrame,
         out = out.join(part, by, "left")
     if author is None:
         out = out.join(people, by, "left")
-    return out
+    # A scope without words, emoji or participants gets an empty list, not null.
+    lists = {f.name: F.coalesce(F.col(f.name), F.array().cast(f.dataType))
+             for f in out.schema.fields if f.name in ("top_words", "top_emoji", "top_participants")}
+    return out.withColumns(lists)

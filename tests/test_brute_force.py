@@ -166,3 +166,28 @@ def test_participant_views_add_up_to_the_chat(spark, sf001):
     senti = jobs.participant_sentiment_summary(spark, sf001).collect()
     assert all(r.n_positive + r.n_neutral + r.n_negative == r.n_messages for r in senti)
     assert {r.author for r in senti} & {"group_notification", "Group notification", "System"} == set()
+
+
+def test_chat_analysis_histograms(spark, sf001):
+    rows = jobs.chat_analysis(spark, sf001).collect()
+    stats = {r.chat_id: r.n_messages for r in jobs.chat_stats(spark, sf001).collect()}
+    assert {r.chat_id for r in rows} == set(stats)
+    for r in rows:
+        assert (len(r.by_weekday), len(r.by_month), len(r.by_hour)) == (7, 12, 24)
+        assert sum(r.by_weekday) == sum(r.by_month) == sum(r.by_hour) == stats[r.chat_id]
+        assert len(r.top_words) <= 25 and len(r.top_emoji) <= 10 and len(r.top_participants) <= 10
+        assert r.sentiment.n_messages >= r.n_messages
+
+
+def test_corpus_overview_counts(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/chat_messages.parquet").collect()
+    dated = [r for r in rows if r.ts is not None]
+    system = {"group_notification", "Group notification", "System"}
+    got = jobs.corpus_overview(spark, sf001).collect()[0]
+    assert got.n_chats == len({r.chat_id for r in dated})
+    assert got.n_messages == len(dated)
+    assert got.n_participants == len({(r.chat_id, r.author) for r in dated
+                                      if r.author is not None and r.author not in system})
+    assert (got.first_ts, got.last_ts) == (min(r.ts for r in dated), max(r.ts for r in dated))
+    stats = jobs.chat_stats(spark, sf001).collect()
+    assert got.n_words == sum(s.n_words for s in stats) and got.n_links == sum(s.n_links for s in stats)
