@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.operators.filters import exclude_system
+from parley.schema import SYSTEM_AUTHORS
 
 # Counters kept per chat by the heavy-hitter summary: error at most T / 401.
 MG_COUNTERS = 400
@@ -34,10 +34,13 @@ def approx_distinct_participants(messages: DataFrame, lg_k: int = HLL_LG_K) -> D
     Sketches hold (chat, author) pairs, so one name in two chats counts twice
     in the corpus estimate.
     """
-    people = exclude_system(messages).where(F.col("author").isNotNull())
-    pair = F.concat_ws("\u0000", F.col("chat_id"), F.col("author"))
-    per_chat = people.groupBy("chat_id").agg(F.hll_sketch_agg(pair, lg_k).alias("_sk"))
-    chats = per_chat.select("chat_id", F.hll_sketch_estimate("_sk").alias("n_participants_est"))
+    # Every chat gets a sketch; rows of system or unknown authors add nothing
+    # to it, so a chat without real participants estimates 0.
+    real = F.col("author").isNotNull() & ~F.col("author").isin(*SYSTEM_AUTHORS)
+    pair = F.when(real, F.concat_ws("\u0000", F.col("chat_id"), F.col("author")))
+    per_chat = messages.groupBy("chat_id").agg(F.hll_sketch_agg(pair, lg_k).alias("_sk"))
+    chats = per_chat.select(
+        "chat_id", F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0)).alias("n_participants_est"))
     corpus = per_chat.agg(F.hll_union_agg("_sk").alias("_sk")).select(
         F.lit(None).cast("string").alias("chat_id"),
         F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0)).alias("n_participants_est"))
