@@ -6,6 +6,7 @@ import base64
 import codecs
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -172,6 +173,16 @@ def decode_stream(blocks: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator
     yield machine.decode(b"", final=True)
 
 
+@lru_cache(maxsize=1)
+def ranks_encoder(content: bytes) -> ChunkEncoder:
+    """An encoder for a rank file, kept by a worker process for its next tasks."""
+    import regex
+
+    transducer = BpeTransducer(parse_ranks(content))
+    stretches = regex.compile(SPLIT_PATTERN).findall
+    return ChunkEncoder(lambda strings: [array("I", [t for s in stretches(x) for t in transducer.encode(s.encode())]).tobytes() for x in strings])
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every whole text: ``(id, ids array<int>)``.
 
@@ -183,15 +194,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     def encode(batches):
         import pyarrow as pa
-        import regex
-
-        transducer = BpeTransducer(parse_ranks(content.value))
-        stretches = regex.compile(SPLIT_PATTERN).findall
-
-        def encode_all(strings: list[str]) -> list[bytes]:
-            return [array("I", [t for s in stretches(x) for t in transducer.encode(s.encode())]).tobytes() for x in strings]
 
-        encoder = ChunkEncoder(encode_all)
+        encoder = ranks_encoder(content.value)
         for batch in batches:
             for first, texts in slices(batch.column(1).to_pylist()):
                 ids, at = encoder(texts)

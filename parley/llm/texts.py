@@ -82,13 +82,10 @@ class Texts:
         """Runs of letters, numbers and marks in lower case; characters of unspaced scripts stand alone."""
         inside = (self.bits & (LETTER | NUMBER | MARK)) != 0
         alone = (self.bits & ALONE) != 0
-        before = np.concatenate([[False], inside[:-1]])
-        cut = self.firsts() | ~before | alone | np.concatenate([[False], alone[:-1]])
-        starts = np.flatnonzero(inside & cut)
-        stop = np.concatenate([~inside | cut, [True]])
-        # The end of a word is the next stop after its first character.
-        stops = np.flatnonzero(stop)
-        ends = stops[np.searchsorted(stops, starts, side="right")]
+        cut = np.append(self.firsts() | ~inside | alone, True)
+        cut[1:-1] |= ~inside[:-1] | alone[:-1]
+        starts = np.flatnonzero(inside & cut[:-1])
+        ends = np.flatnonzero(inside & cut[1:]) + 1
         lower = character_tables()[1][self.codes]
         return Words(starts, ends, self.hashes(starts, ends, lower), np.searchsorted(starts, self.bounds))
 

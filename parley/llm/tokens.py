@@ -1,16 +1,17 @@
-"""Whole texts to token ids, encoding each distinct chunk of text about once a task."""
+"""Whole texts to token ids, encoding each distinct chunk of text about once a worker."""
 
 from __future__ import annotations
 
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 from parley.llm.texts import LETTER, SPACE, SYMBOL, Texts
 
-#: Chunks that a task remembers; their ids take about 30 bytes each.
+#: Chunks that a worker remembers; their ids take about 30 bytes each.
 REMEMBERED = 3_000_000
 
 
@@ -80,8 +81,12 @@ class ChunkEncoder:
         return place
 
 
+@lru_cache(maxsize=1)
 def library_encoder(definition: bytes) -> ChunkEncoder:
-    """An encoder for a tokenizer.json of the tokenizers library, without special tokens."""
+    """An encoder for a tokenizer.json of the tokenizers library, without special tokens.
+
+    A worker process keeps it, and the chunks it remembers, for its next tasks.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition.decode())
