@@ -42,6 +42,9 @@ SCRIPT_SHARE = 0.02
 #: Score of a language for a word in a script that it doesn't use.
 FOREIGN_SCRIPT = -1e4
 
+#: Characters whose words are labelled together.
+PATH_CHARS = 1 << 23
+
 UNDETERMINED = "und"
 
 SPAN = "array<struct<start:int,length:int,lang:string>>"
@@ -176,9 +179,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12
 
         known = shared.value
         names = [*known.languages, UNDETERMINED]
-        for batch in batches:
+        for keys, run in ((batch.column(0).slice(first, len(run)), run) for batch in batches
+                          for first, run in slices(batch.column(1).to_pylist(), PATH_CHARS)):
             scores, weights, starts, ends, counts = [], [], [], [], []
-            for _, texts in slices(batch.column(1).to_pylist()):
+            for _, texts in slices(run):
                 data = Texts(texts)
                 at, codes = letters_and_trigrams(data)
                 # Words with letters are what the path runs over.
@@ -194,7 +198,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12
                 starts.append(first - data.bounds[text])
                 ends[-1] = ends[-1] - data.bounds[text]
                 counts.append(np.bincount(text, minlength=len(texts)))
-            n, k = batch.num_rows, len(known.languages)
+            n, k = len(run), len(known.languages)
             bounds = np.concatenate([[0], np.cumsum(np.concatenate(counts or [np.zeros(0, np.int64)]))]).astype(np.int64)
             if k and bounds[-1]:
                 weights, starts, ends = (np.concatenate(x) for x in (weights, starts, ends))
@@ -204,7 +208,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12
                 best, votes, bounds = np.zeros(0, dtype=np.int64), np.zeros((n, max(k, 1))), np.zeros(n + 1, dtype=np.int64)
             letters = votes.sum(1)
             top = np.where(letters > 0, votes.argmax(1), k)
-            out = [batch.column(0), pa.array([names[i] for i in top], pa.string()), pa.array(votes.max(1) / np.maximum(letters, 1))]
+            out = [keys, pa.array([names[i] for i in top], pa.string()), pa.array(votes.max(1) / np.maximum(letters, 1))]
             if with_spans:
                 fresh = np.ones(len(best), dtype=bool)
                 fresh[1:] = np.diff(best) != 0
