@@ -134,4 +134,6 @@ LINE_STAMP_RE = (
 # Parts of a stamp: the date (day or month first, or year first) and the time.
 STAMP_DMY_RE = "^([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{2,4})"
 STAMP_YMD_RE = "^([0-9]{4})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})"
+# Between the date and the time stand a comma, white space or both.
+STAMP_GAP_RE = f"^[0-9]+[/.-][0-9]+[/.-][0-9]+(?:,|{WS}){WS}*,?{WS}*[0-9]{{1,2}}:"
 STAMP_TIME_RE = f"([0-9]{{1,2}}):([0-9]{{2}})(?::([0-9]{{2}}))?(?:{WS}*([AaPp][Mm]))?{WS}*$"

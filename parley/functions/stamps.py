@@ -69,7 +69,5 @@ def stamp_to_ts(stamp, date_order: str = "dmy") -> Column:
         guess = F.coalesce(make(b, a), make(a, b))
     else:
         guess = F.coalesce(make(a, b), make(b, a))
-    return (
-        F.when(is_ymd, make(a, b))
-        .when(first != "", guess)
-    )
+    dated = F.when(is_ymd, make(a, b)).when(first != "", guess)
+    return F.when(s.rlike(P.STAMP_GAP_RE), dated)

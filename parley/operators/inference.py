@@ -127,9 +127,11 @@ def model_sentiment(messages: DataFrame, loader: Loader, model_name: str = "mode
 
 def score_sentiment(messages: DataFrame, loaders: Sequence[tuple[str, Loader]],
                     lexicon: S.Lexicon | None, threshold: float = 0.6, batch_size: int = 8,
-                    max_chars: int = MAX_CHARS, weighted: bool = True) -> DataFrame:
+                    max_chars: int | None = None, weighted: bool = True) -> DataFrame:
     """The full scoring job with live classifiers; every row kept.
 
+    Classifiers get whole texts, or ``max_chars`` characters if set.
+
     Each batch goes to the first classifier that works; rows it leaves
     without scores fall back to the weighted lexicon (``weighted``) or the
     word lists.  Then the positive threshold applies.  ``scorer`` names what
@@ -138,7 +140,8 @@ def score_sentiment(messages: DataFrame, loaders: Sequence[tuple[str, Loader]],
     if "sentiment_label" in messages.columns:
         return messages
     prepared = S.prepare_sentiment_text(messages)
-    text = F.when(F.col("scored"), F.substring("sentiment_text", 1, max_chars))
+    whole = F.col("sentiment_text")
+    text = F.when(F.col("scored"), whole if max_chars is None else F.substring(whole, 1, max_chars))
     with_model = prepared.withColumn("_m", classify_first_working(text, loaders, batch_size))
     with_model = with_model.withColumn("_top", S.top_class(F.col("_m.scores")))
     if lexicon is not None:
@@ -170,8 +173,8 @@ def lexicon_classifier_loader(weights: dict[str, float]) -> Loader:
     """A small three-class classifier over a weighted lexicon.
 
     Each text's score is the sum of its words' weights; the class
-    probabilities are the softmax of (-score, 0, +score) over
-    (negative, neutral, positive).  Useful where no trained model exists,
+    probabilities are the softmax of (-3 score, 0.5, 3 score) over
+    (negative, neutral, positive), so a text without such words is neutral.  Useful where no trained model exists,
     and as a deterministic classifier for testing the inference path.
     """
     table = dict(weights)
@@ -181,7 +184,8 @@ def lexicon_classifier_loader(weights: dict[str, float]) -> Loader:
             out = []
             for t in texts:
                 s = sum(table.get(w.strip(".,!?;:\"'()").lower(), 0.0) for w in t.split())
-                z = [math.exp(-s), 1.0, math.exp(s)]
+                s = max(-100.0, min(100.0, 3 * s))
+                z = [math.exp(-s), math.exp(0.5), math.exp(s)]
                 tot = sum(z)
                 out.append([{"label": lab, "score": v / tot}
                             for lab, v in zip(("negative", "neutral", "positive"), z)])

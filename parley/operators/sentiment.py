@@ -70,6 +70,13 @@ class Lexicon:
             self.negative = [r["word"] for r in rows if r["neg"]]
             self.weights = {r["word"]: float(r["w"]) for r in rows}
 
+    def word_weights(self) -> dict[str, float]:
+        """Each word's mean polarity, for a classifier that holds the whole lexicon."""
+        if self.inline:
+            return self.weights
+        rows = self.table.groupBy("word").agg(F.avg("polarity").alias("w")).collect()
+        return {r["word"]: float(r["w"]) for r in rows}
+
     def weight_map(self) -> Column:
         words = sorted(self.weights)
         if not words:

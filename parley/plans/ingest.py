@@ -101,7 +101,7 @@ def ingest_exports(exports: DataFrame, table_root: str, manifest_root: str, quar
     try:
         parsed = parse.parse_exports(decoded, date_order).select(*PARSED_COLUMNS)
         sinks.commit_attempt(parsed, table_root, partition_by=("year",))
-        table = read_message_table(spark, table_root)
+        table = read_message_table(spark, table_root, parsed.schema)
         prints = decoded.select("chat_id", "file_name", EX.content_hash("text").alias("content_hash"))
         sinks.commit_attempt(_manifest_rows(prints, processed_at), manifest_root, key="ingest")
         sinks.commit_attempt(_quarantine(decoded, table), quarantine_root, key="ingest")
@@ -110,9 +110,9 @@ def ingest_exports(exports: DataFrame, table_root: str, manifest_root: str, quar
     return table
 
 
-def read_message_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The committed message table in its column order."""
-    table = sinks.read_committed(spark, table_root)
+def read_message_table(spark: SparkSession, table_root: str, schema=None) -> DataFrame:
+    """The committed message table in its column order; with its ``schema``, also one without rows."""
+    table = sinks.read_committed(spark, table_root, schema)
     if table is None:
         raise FileNotFoundError(f"no committed message table under {table_root}")
     return table.select(*PARSED_COLUMNS)

@@ -7,6 +7,8 @@ analysis's columns.  Nothing runs until the caller acts on the result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -363,8 +365,13 @@ def ingest_exports(spark: SparkSession, d: str, out: str | None = None) -> DataF
 
 
 def incremental_ingest(spark: SparkSession, d: str, out: str | None = None,
-                       run_id: str = "run-1") -> DataFrame:
-    """Parse only chats whose newest export the manifest has not seen."""
+                       run_id: str | None = None) -> DataFrame:
+    """Parse only chats whose newest export neither the manifest nor an earlier run has seen.
+
+    Runs with the same ``out`` remember each other; pass an earlier run's
+    ``run_id`` only to resume it.
+    """
+    run_id = run_id or uuid.uuid4().hex
     out = out or storage.run_folder(spark, "incremental_ingest")
     return ingest.incremental_ingest(tables.exports(spark, d), tables.manifest(spark, d),
                                      f"{out}/messages", f"{out}/manifest", run_id)
@@ -415,11 +422,13 @@ def reuse_scores(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_scoring(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
-    """Score with stored results reused; commit the new store rows."""
+    """Score with stored results reused, those of earlier runs with the same ``out`` included; commit the new ones."""
     out = out or storage.run_folder(spark, "incremental_scoring")
+    store = tables.score_store(spark, d)
+    earlier = sinks.read_committed(spark, f"{out}/score_store", store.schema)
     rows, additions = scoring.incremental_scoring(
-        _messages(spark, d), tables.score_store(spark, d), _lexicon(spark, d))
-    sinks.commit_attempt(additions, f"{out}/score_store", key="run-1")
+        _messages(spark, d), store if earlier is None else store.unionByName(earlier), _lexicon(spark, d))
+    sinks.commit_attempt(additions, f"{out}/score_store", key=uuid.uuid4().hex)
     return rows
 
 
@@ -427,7 +436,7 @@ def model_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Class scores from a classifier built on the weighted lexicon."""
     lex = _lexicon(spark, d)
     return inference.model_sentiment(
-        _messages(spark, d), inference.lexicon_classifier_loader(lex.weights), "lexicon-softmax"
+        _messages(spark, d), inference.lexicon_classifier_loader(lex.word_weights()), "lexicon-softmax"
     ).select("chat_id", "msg_seq", "model", "class_scores")
 
 
@@ -435,7 +444,7 @@ def score_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Live scoring: first working classifier per batch, lexicon fallback."""
     lex = _lexicon(spark, d)
     return inference.score_sentiment(
-        _messages(spark, d), [("lexicon-softmax", inference.lexicon_classifier_loader(lex.weights))],
+        _messages(spark, d), [("lexicon-softmax", inference.lexicon_classifier_loader(lex.word_weights()))],
         lex,
     ).select(*MESSAGE_COLUMNS, "sentiment_label", "sentiment_score", "polarity_score", "scorer")
 

@@ -49,20 +49,35 @@ def _starts_with(content, hex_prefix: str):
     return F.substring(content, 1, n) == F.unhex(F.lit(hex_prefix))
 
 
+def _utf16_units(content, little_endian: bool):
+    """UTF-16 bytes with every malformed unit replaced by U+FFFD.
+
+    The bytes are spelled as one hexadecimal group per unit, so half a
+    surrogate pair is a group without its partner next to it, and an odd last
+    byte is a group cut short.
+    """
+    high, low, mark = (("..D[89AB]", "..D[C-F]", "FDFF") if little_endian else ("D[89AB]..", "D[C-F]..", "FFFD"))
+    units = F.regexp_replace(F.hex(content), "(....)", "$1 ")
+    units = F.regexp_replace(units, "[0-9A-F]{2}$", mark)
+    units = F.regexp_replace(units, f"{high} (?!{low})".replace(".", "[0-9A-F]"), f"{mark} ")
+    units = F.regexp_replace(units, f"(?<!{high} ){low} ".replace(".", "[0-9A-F]"), f"{mark} ")
+    return F.unhex(F.replace(units, F.lit(" "), F.lit("")))
+
+
 def decode_content(content="content"):
     """(encoding, text) of raw export bytes, never failing.
 
     A UTF-16 byte-order mark selects UTF-16 in its byte order and a UTF-8
-    mark selects UTF-8; the mark is not part of the text.  Otherwise valid
+    mark selects UTF-8; the mark is not part of the text, and what is
+    malformed after it becomes U+FFFD.  Otherwise valid
     UTF-8 is read as UTF-8 and anything else as Latin-1, one code point per
     byte, so an even-length Latin-1 file is never mistaken for UTF-16.
     """
     c = F.col(content) if isinstance(content, str) else content
     rest2 = F.substring(c, 3, 2147483647)
     rest3 = F.substring(c, 4, 2147483647)
-    even = (F.octet_length(c) % 2) == 0
-    utf16le = _starts_with(c, "FFFE") & even
-    utf16be = _starts_with(c, "FEFF") & even
+    utf16le = _starts_with(c, "FFFE")
+    utf16be = _starts_with(c, "FEFF")
     bom8 = _starts_with(c, "EFBBBF")
     valid8 = F.is_valid_utf8(c.cast("string"))
     encoding = (
@@ -72,8 +87,8 @@ def decode_content(content="content"):
         .otherwise(F.lit("latin-1"))
     )
     text = (
-        F.when(utf16le, F.decode(rest2, "UTF-16LE"))
-        .when(utf16be, F.decode(rest2, "UTF-16BE"))
+        F.when(utf16le, F.decode(_utf16_units(rest2, True), "UTF-16LE"))
+        .when(utf16be, F.decode(_utf16_units(rest2, False), "UTF-16BE"))
         .when(bom8, F.make_valid_utf8(rest3.cast("string")))
         .when(valid8, c.cast("string"))
         .otherwise(F.decode(c, "ISO-8859-1"))

@@ -173,10 +173,10 @@ def test_export_fingerprints_match_hashlib(spark, sf001):
 
 def py_decode(content):
     b = bytes(content)
-    if b[:2] == b"\xff\xfe" and len(b) % 2 == 0:
-        return "utf-16", b[2:].decode("utf-16-le")
-    if b[:2] == b"\xfe\xff" and len(b) % 2 == 0:
-        return "utf-16", b[2:].decode("utf-16-be")
+    if b[:2] == b"\xff\xfe":
+        return "utf-16", b[2:].decode("utf-16-le", errors="replace")
+    if b[:2] == b"\xfe\xff":
+        return "utf-16", b[2:].decode("utf-16-be", errors="replace")
     if b[:3] == b"\xef\xbb\xbf":
         return "utf-8-sig", b[3:].decode("utf-8", errors="replace")
     try:
