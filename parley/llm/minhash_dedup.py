@@ -20,6 +20,9 @@ SHINGLE = 5
 #: common share one of the sketches with probability 0.9998.
 SKETCHES, KEPT = 12, 3
 
+#: Bits that flag the texts of candidate pairs.
+FLAGS = 1 << 26
+
 
 def shingle_sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Every text's shingles in order, as hashes that tell repeats of a shingle apart.
@@ -134,11 +137,27 @@ def candidate_pairs(texts: DataFrame, pivots: int = 4) -> DataFrame:
     return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
+def flagged(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` (column ``id``) whose hashed id is also that of one in ``ids``, and few others.
+
+    Drops most rows before they are moved for a join.  The flags are bitmaps
+    of ``FLAGS`` bits in all, at most 8 MB whatever the number of ids.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FLAGS)) + 1
+    flags = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (rows.join(F.broadcast(flags), F.bitmap_bucket_number(slot) == F.col("part"))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def verify_pairs(pairs: DataFrame, docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """The pairs whose texts align to ``threshold`` or more, with their similarity."""
     kind = docs.schema[id_col].dataType.simpleString()
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # An inner join: Spark would move a semi join before the flags.
+    texts = flagged(rows, wanted).join(wanted, "id").dropDuplicates(["id"])
 
     def shingle(batches):
         import pyarrow as pa
