@@ -19,7 +19,7 @@ from parley.llm.tokens import ChunkEncoder, broadcast_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States kept before the transducer starts afresh.
-MOST_STATES = 150_000
+MOST_STATES = 100_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -72,11 +72,11 @@ class BpeTransducer:
                     self.inner.append(False)
                 node = self.below[node << 8 | byte]
             self.ends[node] = rank
-        self.fits: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[int, int]] | None] = {}
         self.restart()
 
     def restart(self) -> None:
+        self.fits: dict[int, bool] = {}  # by last token and next one, in one number
         # A state: the last token emitted (-1: none), and the open paths.
         self.states = [(-1, (((), 0),))]
         self.numbers = {self.states[0]: 0}
@@ -109,14 +109,15 @@ class BpeTransducer:
         in order.  Two parts at the boundary merge if their pair's rank comes
         before the merges that end either, or equals that to its right.
         """
-        known = self.fits.get((last, token))
+        pair = last << 32 | token
+        known = self.fits.get(pair)
         if known is None:
             left, right = self.edge(last, -1) if last >= 0 else [], self.edge(token, 0)
             known = left is not None and right is not None and not any(
                 a < b_ends and b < a_ends and (rank := self.ranks.get(self.tokens[a] + self.tokens[b])) is not None
                 and rank < a_ends and rank <= b_ends
                 for a, a_ends in left for b, b_ends in right)
-            self.fits[last, token] = known
+            self.fits[pair] = known
         return known
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
@@ -150,7 +151,7 @@ class BpeTransducer:
         whole = self.ranks.get(stretch)
         if whole is not None:
             return [whole]
-        if len(self.states) > MOST_STATES:
+        if len(self.states) > MOST_STATES or len(self.fits) > 4 * MOST_STATES:
             self.restart()
         state, out = 0, []
         known = self.moves.get
