@@ -55,7 +55,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     parts = F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))),
-        *(F.transform(F.split("text", border), lambda part: F.struct(F.lit(False).alias("whole"), part.alias("part")))
+        # A text without such a border is covered as a whole.
+        *(F.transform(F.filter(F.split("text", border), lambda part: part != F.col("text")), lambda part: F.struct(F.lit(False).alias("whole"), part.alias("part")))
           for border in (r"\n[ \t]*\n\s*", "\n")))
     found = (rows.select("id", F.explode(parts).alias("p")).select("id", "p.whole", canonical_digest(F.col("p.part")).alias("digest"))
              .join(digests, "digest")
