@@ -19,7 +19,7 @@ from parley.llm.tokens import ChunkEncoder, broadcast_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States kept before the transducer starts afresh.
-MOST_STATES = 100_000
+MOST_STATES = 250_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -77,8 +77,8 @@ class BpeTransducer:
 
     def restart(self) -> None:
         self.fits: dict[int, bool] = {}  # by last token and next one, in one number
-        # A state: the last token emitted (-1: none), and the open paths.
-        self.states = [(-1, (((), 0),))]
+        # A state: the last token emitted (-1: none), and the open paths, each a node and the tokens before it.
+        self.states = [(-1, (0,))]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
@@ -112,35 +112,46 @@ class BpeTransducer:
         pair = last << 32 | token
         known = self.fits.get(pair)
         if known is None:
-            left, right = self.edge(last, -1) if last >= 0 else [], self.edge(token, 0)
-            known = left is not None and right is not None and not any(
-                a < b_ends and b < a_ends and (rank := self.ranks.get(self.tokens[a] + self.tokens[b])) is not None
-                and rank < a_ends and rank <= b_ends
-                for a, a_ends in left for b, b_ends in right)
-            self.fits[pair] = known
+            known = self.fits[pair] = self.stay_apart(self.edge(last, -1) if last >= 0 else [], self.edge(token, 0))
         return known
 
+    def stay_apart(self, left: list[tuple[int, int]] | None, right: list[tuple[int, int]] | None) -> bool:
+        """Whether none of the parts at the end of one token merges with one at the start of the next."""
+        if left is None or right is None:
+            return False
+        rank_of, tokens = self.ranks.get, self.tokens
+        for a, a_ends in left:
+            for b, b_ends in right:
+                if a < b_ends and b < a_ends:
+                    rank = rank_of(tokens[a] + tokens[b])
+                    if rank is not None and rank < a_ends and rank <= b_ends:
+                        return False
+        return True
+
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens emitted on the way there."""
-        last, paths = self.states[state]
-        opened, ended = [], False
-        for tokens, node in paths:
-            node = self.below.get(node << 8 | byte)
+        last, *paths = self.states[state]
+        below, opened, ended = self.below.get, [], False
+        for path in paths:
+            node = below(path[0] << 8 | byte)
             if node is None:
                 continue
             if self.inner[node]:
-                opened.append((tokens, node))
-            token = self.ends[node]
-            if token >= 0 and not ended and self.may_follow(tokens[-1] if tokens else last, token):
-                opened.append(((*tokens, token), 0))
-                ended = True  # the encoding of the bytes so far is unique
-        shared = opened[0][0]
-        for tokens, _ in opened:
-            while tokens[:len(shared)] != shared:
+                opened.append((node, *path[1:]))
+            if not ended:
+                token = self.ends[node]
+                if token >= 0 and self.may_follow(path[-1] if len(path) > 1 else last, token):
+                    opened.append((0, *path[1:], token))
+                    ended = True  # the encoding of the bytes so far is unique
+        shared = opened[0][1:]
+        for path in opened:
+            if not shared:
+                break
+            while path[1:len(shared) + 1] != shared:
                 shared = shared[:-1]
         if shared:
-            last, opened = shared[-1], [(tokens[len(shared):], node) for tokens, node in opened]
-        after = (last, tuple(opened))
+            last, opened = shared[-1], [(path[0], *path[len(shared) + 1:]) for path in opened]
+        after = (last, *opened)
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
@@ -151,7 +162,7 @@ class BpeTransducer:
         whole = self.ranks.get(stretch)
         if whole is not None:
             return [whole]
-        if len(self.states) > MOST_STATES or len(self.fits) > 4 * MOST_STATES:
+        if len(self.states) > MOST_STATES or len(self.fits) > 2 * MOST_STATES:
             self.restart()
         state, out = 0, []
         known = self.moves.get
@@ -160,7 +171,7 @@ class BpeTransducer:
             if tokens:
                 out += tokens
         # One path ends a token here: the encoding of all bytes read.
-        return out + next(list(tokens) for tokens, node in self.states[state][1] if not node)
+        return out + next(list(tokens) for node, *tokens in self.states[state][1:] if not node)
 
 
 def decode_stream(blocks: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[str]:
