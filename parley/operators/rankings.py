@@ -20,15 +20,13 @@ from parley.operators.enrich import remove_stopwords, tokenize
 from parley.operators.filters import exclude_placeholders, exclude_system, select_participant, with_ts
 
 
-# Positions within a message stay below this; (msg_seq, pos) packs into one
-# long as msg_seq * POS_SPAN + pos, ordered like the pair, for msg_seq up to
-# about 4e12.  A long keeps first-appearance tracking in hash aggregation.
-POS_SPAN = 1 << 21
-
-
 def first_seen(seq="msg_seq", pos="pos") -> Column:
-    """Sortable first-appearance key of a token: (msg_seq, pos) as one long."""
-    return F.col(seq) * F.lit(POS_SPAN) + F.col(pos)
+    """Sortable first-appearance key of a token: (msg_seq, pos) as one decimal.
+
+    Exact for every long ``msg_seq`` and int ``pos``; one number keeps
+    first-appearance tracking in hash aggregation.
+    """
+    return F.col(seq).cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col(pos)
 
 
 def _percent_2dp(n: Column, total: Column) -> Column:

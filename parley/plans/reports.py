@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions.calendar import iso_weekday, month_name
 from parley.operators import activity, rankings
 from parley.operators import sentiment as S
+from parley.operators.filters import select_participant, with_ts
 
 
 def _listing(df: DataFrame, by: list[str], line: Column, name: str) -> DataFrame:
@@ -95,26 +97,66 @@ def summary_report(messages: DataFrame, stopwords: DataFrame, scored: DataFrame
     return report.select(*by, F.concat_ws("", *sections).alias("report"))
 
 
+def calendar_sections(messages: DataFrame, by: Sequence[str] = ("chat_id",), author: str | None = None) -> DataFrame:
+    """Both timelines, the weekday, month and hour histograms and the heatmap, in one row per scope.
+
+    Messages are read once and counted by day and hour; every section is
+    summed from those counts, of which a scope has at most 24 a day.
+    ``heatmap`` has a list of 24 hours for each weekday from Monday and, like
+    the other histograms, zeros where nothing was written.
+    """
+    by = list(by)
+    hours = with_ts(select_participant(messages, author)).groupBy(
+        *by, F.to_date("ts").alias("_day"), F.hour("ts").alias("_hour")
+    ).agg(F.count(F.lit(1)).alias("_n"), F.count("message").alias("_written"))
+    day, hour, n = F.col("_day"), F.col("_hour"), F.col("_n")
+    weekday = iso_weekday("_day")
+    cells = [("day", F.unix_date(day), n),
+             ("month", F.year(day) * 12 + F.month(day) - 1, n), ("weekday", weekday, n),
+             ("month of year", F.month(day), n), ("hour", hour, n), ("cell", weekday * 24 + hour, F.col("_written"))]
+    sums = hours.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), key.cast("int").alias("key"), count.alias("n"))
+        for section, key, count in cells]))).groupBy(*by, "section", "key").agg(F.sum("n").alias("n"))
+    lists = sums.groupBy(*by).agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("section") == section, F.struct("key", "n")))).alias(section)
+        for section, _, _ in cells])
+
+    def filled(section: str, keys: Sequence[int]) -> Column:
+        found = F.map_from_entries(section)
+        return F.array(*[F.coalesce(F.try_element_at(found, F.lit(k)), F.lit(0)) for k in keys])
+
+    def month(c: Column) -> Column:
+        year, number = F.floor(c["key"] / 12).cast("int"), (c["key"] % 12 + 1).cast("int")
+        return F.struct(year.alias("year"), number.alias("month_num"), c["n"].alias("n_messages"),
+                        F.format_string("%s-%04d", month_name(number), year).alias("label"))
+
+    return lists.select(
+        *by,
+        F.transform("month", month).alias("monthly_timeline"),
+        F.transform("day", lambda c: F.struct(F.date_from_unix_date(c["key"]).alias("only_date"),
+                                              c["n"].alias("n_messages"))).alias("daily_timeline"),
+        filled("weekday", range(1, 8)).alias("by_weekday"),
+        filled("month of year", range(1, 13)).alias("by_month"),
+        filled("hour", range(24)).alias("by_hour"),
+        F.transform(F.sequence(F.lit(1), F.lit(7)), lambda d: F.transform(
+            F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(
+                F.try_element_at(F.map_from_entries("cell"), d * 24 + h), F.lit(0)))).alias("heatmap"))
+
+
 def chat_analysis(messages: DataFrame, stopwords: DataFrame, scored: DataFrame,
                   by: Sequence[str] = ("chat_id",), author: str | None = None) -> DataFrame:
     """One wide row per scope with every analysis of the dashboard.
 
-    Totals, peaks, the weekday, month and hour histograms, the busiest
-    participants, top words, top emoji, sentiment counts and verdict.
-    Histograms and top lists are fixed-length arrays.
+    Totals, peaks, both timelines, the weekday, month and hour histograms,
+    the heatmap, the busiest participants, top words, the word cloud, top
+    emoji, sentiment counts and verdict, and the sentiment trend with its
+    daily means.  Lists run in the order of their day or rank.
     """
     by = list(by)
     stats = activity.chat_stats(messages, by, author)
     peak = activity.peak_activity(messages, by, author)
 
-    def histogram(df: DataFrame, key: str, name: str) -> DataFrame:
-        return df.groupBy(*by).agg(F.transform(
-            F.array_sort(F.collect_list(F.struct(key, "n_messages"))),
-            lambda s: s["n_messages"]).alias(name))
-
-    weekdays = histogram(activity.weekday_activity(messages, by, author), "day_index", "by_weekday")
-    months = histogram(activity.month_activity(messages, by, author), "month_num", "by_month")
-    hours = histogram(activity.hourly_activity(messages, by, author), "hours", "by_hour")
+    calendar = calendar_sections(messages, by, author)
 
     def top(df: DataFrame, fields: list[str], name: str) -> DataFrame:
         return df.groupBy(*by).agg(F.transform(
@@ -126,16 +168,23 @@ def chat_analysis(messages: DataFrame, stopwords: DataFrame, scored: DataFrame,
     words = top(rankings.top_words(messages, stopwords, 25, by, author), ["word", "frequency"],
                 "top_words")
     emoji = top(rankings.emoji_counts(messages, by, author, 10), ["emoji", "n"], "top_emoji")
-    senti_src = scored if author is None else scored.where(F.col("author") == author)
-    senti = S.sentiment_summary(senti_src, by).select(
-        *by, F.struct(*[c for c in S.sentiment_summary(senti_src, by).columns if c not in by]).alias(
-            "sentiment"))
+    cloud = top(rankings.word_cloud_weights(messages, stopwords, by=by, author=author),
+                ["word", "frequency", "weight"], "word_cloud")
+    senti_src = select_participant(scored, author)
+
+    def folded(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*by, F.struct(*[c for c in df.columns if c not in by]).alias(name))
+
+    senti = folded(S.sentiment_summary(senti_src, by), "sentiment")
+    trend = folded(S.sentiment_trends(senti_src, by=by), "sentiment_trend")
+    means = S.sentiment_over_time(senti_src, by=by, per_author=False).groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct("only_date", "mean_score", "n_messages"))).alias("sentiment_by_day"))
     out = stats.join(peak, by, "left")
-    for part in (weekdays, months, hours, words, emoji, senti):
+    for part in (calendar, words, cloud, emoji, senti, trend, means):
         out = out.join(part, by, "left")
     if author is None:
         out = out.join(people, by, "left")
     # A scope without words, emoji or participants gets an empty list, not null.
     lists = {f.name: F.coalesce(F.col(f.name), F.array().cast(f.dataType))
-             for f in out.schema.fields if f.name in ("top_words", "top_emoji", "top_participants")}
+             for f in out.schema.fields if f.name in ("top_words", "word_cloud", "top_emoji", "top_participants", "sentiment_by_day")}
     return out.withColumns(lists)
