@@ -19,17 +19,31 @@ EQUIVALENT_SPELLINGS = {
 COPYRIGHT_LINE = r"(?im)^[ \t]*(?:copyright\b|\(c\)|©).*$|^[ \t]*all rights reserved\.?[ \t]*$"
 
 
-def canonical(text: Column) -> Column:
-    """A licence text without case, punctuation, copyright lines and differences of spelling."""
-    words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
+#: Stands on a line of its own where blank lines separate two paragraphs.
+PARAGRAPH = "\f"
+
+
+def cleaned(text: Column) -> Column:
+    """A text in lower case without punctuation and copyright lines; line ends and ``PARAGRAPH`` stay."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}\n\f]+", " ")
+
+
+def usual_spelling(words: Column) -> Column:
+    """The words of a cleaned text on one line, without differences of spelling."""
+    words = F.regexp_replace(F.replace(F.replace(words, F.lit("\n"), F.lit(" ")), F.lit(PARAGRAPH), F.lit(" ")), " {2,}", " ")
     words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
     return F.trim(words)
 
 
-def canonical_digest(text: Column) -> Column:
-    return F.sha2(canonical(text).cast("binary"), 256)
+def canonical(text: Column) -> Column:
+    """A licence text without case, punctuation, copyright lines and differences of spelling."""
+    return usual_spelling(cleaned(text))
+
+
+def digest(words: Column) -> Column:
+    return F.sha2(words.cast("binary"), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -50,15 +64,18 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     text the first by name counts.  Repeated rows are alike.
     """
     digests = (known.where(F.length(canonical(F.col("text"))) > 0)
-               .groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license")))
-    text = F.regexp_replace(F.coalesce(text_col, F.lit("")), "\r\n?", "\n")
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+               .groupBy(digest(canonical(F.col("text"))).alias("digest")).agg(F.min("license").alias("license")))
+    text = F.replace(F.regexp_replace(F.coalesce(text_col, F.lit("")), "\r\n?", "\n"), F.lit(PARAGRAPH), F.lit(" "))
+    # Each text is cleaned once, then cut at the borders that cleaning keeps.
+    marked = F.regexp_replace(text, r"\n[ \t]*\n\s*", f"\n{PARAGRAPH}\n")
+    rows = docs.select(F.col(id_col).alias("id"), cleaned(marked).alias("text"))
     parts = F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))),
         # A text without such a border is covered as a whole.
-        *(F.transform(F.filter(F.split("text", border), lambda part: part != F.col("text")), lambda part: F.struct(F.lit(False).alias("whole"), part.alias("part")))
-          for border in (r"\n[ \t]*\n\s*", "\n")))
-    found = (rows.select("id", F.explode(parts).alias("p")).select("id", "p.whole", canonical_digest(F.col("p.part")).alias("digest"))
+        *(F.transform(F.filter(F.split("text", border), lambda part: (part != F.col("text")) & (part != "")),
+                      lambda part: F.struct(F.lit(False).alias("whole"), part.alias("part")))
+          for border in (PARAGRAPH, r"[\n\f]")))
+    found = (rows.select("id", F.explode(parts).alias("p")).select("id", "p.whole", digest(usual_spelling(F.col("p.part"))).alias("digest"))
              .join(digests, "digest")
              .groupBy("id").agg(F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
                                 F.sort_array(F.collect_set("license")).alias("licenses")))
