@@ -44,7 +44,7 @@ LINK_TLDS = ("com", "org", "net", "edu", "gov", "io", "in", "co")
 _BARE_HOST = (
     f"(?<![^{WS_CHARS}])"
     r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.(?i:" + "|".join(LINK_TLDS) + ")"
-    f"(?=[/?#:]|{WS}|$)"
+    f"(?=[/?#:]|[.,!?)'\"]*(?:{WS}|$))"
 )
 LINK_RE = r"(?:(?i:https?://|www\.)|" + _BARE_HOST + ")" + _LINK_RUN + "*"
 # Punctuation stripped from the end of a link.

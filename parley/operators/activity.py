@@ -82,6 +82,23 @@ def daily_timeline(messages: DataFrame, by: Sequence[str] = ("chat_id",), author
         F.count(F.lit(1)).alias("n_messages"))
 
 
+def participant_timelines(messages: DataFrame) -> DataFrame:
+    """Messages per month and per day of every participant, in one pass.
+
+    ``grain`` is 'month' or 'day' and ``period_start`` the first day.  Days
+    are counted first and months summed from them.
+    """
+    people = exclude_system(with_ts(messages)).where(F.col("author").isNotNull())
+    days = people.groupBy("chat_id", "author", F.to_date("ts").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    periods = F.array(F.struct(F.lit("day").alias("grain"), F.col("_day").alias("period_start")),
+                      F.struct(F.lit("month").alias("grain"), F.trunc("_day", "month").alias("period_start")))
+    counts = days.select("chat_id", "author", "_n", F.inline(periods)).groupBy(
+        "chat_id", "author", "grain", "period_start").agg(F.sum("_n").alias("n_messages"))
+    month = F.format_string("%s-%04d", month_name(F.month("period_start")), F.year("period_start"))
+    return counts.withColumn("label", F.when(F.col("grain") == "month", month).otherwise(
+        F.col("period_start").cast("string")))
+
+
 def weekday_activity(messages: DataFrame, by: Sequence[str] = ("chat_id",), author: str | None = None,
                      dense: bool = True) -> DataFrame:
     """Messages per weekday, Monday (1) to Sunday (7).
@@ -206,7 +223,7 @@ def participant_profiles(messages: DataFrame, sentiment_score=None,
 
 __all__ = [
     "chat_stats", "stat_ratios", "monthly_timeline", "daily_timeline", "weekday_activity",
-    "month_activity", "hourly_activity", "activity_heatmap", "peak_activity", "participants",
+    "participant_timelines", "month_activity", "hourly_activity", "activity_heatmap", "peak_activity", "participants",
     "corpus_overview", "participant_profiles",
 ]
 
@@ -227,6 +244,14 @@ SELECT chat_id, CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month_n
 FROM {_DATED} GROUP BY ALL
 """
 
+PARTICIPANT_TIMELINES_SQL = f"""
+WITH m AS (SELECT chat_id, author, CAST(ts AS DATE) AS d FROM {_DATED} WHERE author NOT IN {_SYSTEM_LIST})
+SELECT chat_id, author, 'day', d, count(*), strftime(d, '%Y-%m-%d') FROM m GROUP BY ALL
+UNION ALL
+SELECT chat_id, author, 'month', CAST(date_trunc('month', d) AS DATE), count(*), strftime(date_trunc('month', d), '%B-%Y')
+FROM m GROUP BY ALL
+"""
+
 WEEKDAY_ACTIVITY_SQL = f"""
 WITH chats AS (SELECT DISTINCT chat_id FROM {_DATED}),
      days AS (SELECT CAST(i AS INT) AS day_index, dayname(DATE '2024-01-01' + CAST(i - 1 AS INT)) AS day_name

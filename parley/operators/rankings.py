@@ -61,7 +61,7 @@ def top_participants(messages: DataFrame, by: Sequence[str] = ("chat_id",), k: i
 def _ranked_words(tokens: DataFrame, by: Sequence[str], k: int | None) -> DataFrame:
     counts = tokens.groupBy(*by, "word").agg(
         F.count(F.lit(1)).alias("frequency"), F.min(first_seen()).alias("_first"))
-    ranked = top_k(counts, by, [F.desc("frequency"), F.asc("_first")], k)
+    ranked = top_k(counts, by, [F.desc("frequency"), F.asc("_first"), F.asc("word")], k)
     return ranked.select(*by, F.col("rank").cast("int").alias("rank"), "word", "frequency")
 
 
@@ -79,10 +79,15 @@ def top_words(messages: DataFrame, stopwords: DataFrame, k: int | None = 25,
     return _ranked_words(word_tokens_for_stats(messages, stopwords, author, by), by, k)
 
 
+def cloud_rows(messages: DataFrame, author: str | None = None) -> DataFrame:
+    """Messages that feed the word cloud: dated, no system rows, no placeholders."""
+    return exclude_placeholders(exclude_system(with_ts(select_participant(messages, author))))
+
+
 def cloud_tokens(messages: DataFrame, stopwords: DataFrame, author: str | None = None,
                  by: Sequence[str] = ("chat_id",)) -> DataFrame:
     """Word-cloud input: no system rows, no placeholder messages, no stop words."""
-    rows = exclude_placeholders(exclude_system(with_ts(select_participant(messages, author))))
+    rows = cloud_rows(messages, author)
     extra = tuple(c for c in by if c not in ("chat_id", "msg_seq"))
     return remove_stopwords(tokenize(rows, keep=extra), stopwords)
 
@@ -142,42 +147,39 @@ def word_cloud_collocations(messages: DataFrame, stopwords: DataFrame, min_score
                             author: str | None = None, block: int = PAIR_BLOCK) -> DataFrame:
     """Adjacent word pairs per chat scored by Dunning's log-likelihood ratio.
 
-    The chat's cloud tokens (digits dropped, no plural folding) form one
-    sequence in (msg_seq, pos) order, ties broken by the word; each token is
-    paired with the next.  The next token is found with a window per block
-    of ``block`` message numbers, and the first token of the following
-    block with a window over the blocks' first tokens, so no chat is ever
-    ordered in a single task.  Pairs and words are then counted with hash
-    aggregations and scored with joins on the aggregated tables.
+    The chat's messages, by msg_seq and then text, put their cloud tokens
+    (digits dropped, no plural folding) into one sequence; each token is
+    paired with the next.  Messages are ordered within blocks of ``block``
+    message numbers, and one row per block links it to the next, so no chat
+    is ever ordered in a single task.
     """
-    toks = cloud_tokens(messages, stopwords, author).where(_not_digits(F.col("word"))).select(
-        "chat_id", "msg_seq", "pos", "word", F.floor(F.col("msg_seq") / block).alias("_block"))
-    order = [F.col("msg_seq"), F.col("pos"), F.col("word")]
-    in_block = Window.partitionBy("chat_id", "_block").orderBy(*order)
-    # One window pass gives each token its successor inside the block and
-    # marks the block's first token; everything below derives from it.
-    nxt = toks.withColumns({"_next": F.lead("word").over(in_block),
-                            "_rn": F.row_number().over(in_block)}).select(
-        "chat_id", "_block", "word", "_next", "_rn")
-    heads = nxt.where(F.col("_rn") == 1).select(
-        "chat_id", "_block",
-        F.lead("word").over(Window.partitionBy("chat_id").orderBy("_block")).alias("_next_block_first"))
-    linked = nxt.join(heads, ["chat_id", "_block"]).select(
-        "chat_id", "word", F.coalesce("_next", "_next_block_first").alias("_next"))
-    # Count (word, next word) once; the word counts are sums over that
-    # aggregate, so the linked tokens feed a single shuffle.
-    moves = linked.groupBy("chat_id", "word", "_next").agg(F.count(F.lit(1)).alias("_c"))
-    pairs = moves.where(F.col("_next").isNotNull()).select(
-        "chat_id", F.col("word").alias("a"), F.col("_next").alias("b"), F.col("_c").alias("c12"))
+    in_block = Window.partitionBy("chat_id", "_block")
+    rows = cloud_rows(messages, author).select(
+        "chat_id", "msg_seq", "message", F.floor(F.col("msg_seq") / block).alias("_block"))
+    rows = rows.withColumn("_row", F.row_number().over(in_block.orderBy("msg_seq", "message")))
+    toks = remove_stopwords(tokenize(rows, keep=("_block", "_row")), stopwords).where(_not_digits(F.col("word")))
+    in_order = in_block.orderBy("_row", "pos")
+    nxt = toks.select("chat_id", "_block", "word", F.lead("word").over(in_order).alias("_next"),
+                      F.first("word").over(in_order).alias("_head"))
+    # A block's last token has no successor yet; it keeps its block's number and first word.
+    last = F.col("_next").isNull()
+    moves = nxt.groupBy("chat_id", "word", "_next", F.when(last, F.col("_block")).alias("_block"),
+                        F.when(last, F.col("_head")).alias("_head")).agg(
+        F.count(F.lit(1)).alias("_c"), F.max(F.when(last, 1)).alias("_last"))
+    # Filters on an aggregate stay above the shuffle, which both branches then share.
+    inside = moves.where(F.col("_last").isNull()).select("chat_id", "word", "_next", "_c")
+    across = moves.where(F.col("_last").isNotNull()).select(
+        "chat_id", "word", F.lead("_head").over(Window.partitionBy("chat_id").orderBy("_block")).alias("_next"), "_c")
+    linked = inside.union(across).groupBy("chat_id", "word", "_next").agg(F.sum("_c").alias("_c"))
+    pairs = linked.select("chat_id", F.col("word").alias("a"), F.col("_next").alias("b"), F.col("_c").alias("c12")).where(
+        F.col("b").isNotNull())
     unigrams = moves.groupBy("chat_id", "word").agg(F.sum("_c").alias("c"))
     return _score_pairs(pairs, unigrams, min_score)
 
 
 def _score_pairs(pairs: DataFrame, unigrams: DataFrame, min_score: float) -> DataFrame:
     """Log-likelihood score of (chat_id, a, b, c12) pairs; keep those above ``min_score``."""
-    # The chat's token count rides along each word count as a window over
-    # the (already aggregated) vocabulary, so no separate totals join.
-    counted = unigrams.withColumn("n", F.sum("c").over(Window.partitionBy("chat_id")))
+    counted = unigrams.join(unigrams.groupBy("chat_id").agg(F.sum("c").alias("n")), "chat_id")
     scored = (
         pairs.join(counted.select("chat_id", F.col("word").alias("a"), F.col("c").alias("c1"), "n"),
                    ["chat_id", "a"])
@@ -196,6 +198,29 @@ def _score_pairs(pairs: DataFrame, unigrams: DataFrame, min_score: float) -> Dat
         F.col("c12").cast("long").alias("frequency"), "score")
 
 
+def distinctive_words(messages: DataFrame, stopwords: DataFrame, min_score: float = 10.83) -> DataFrame:
+    """Words that a participant uses more than the rest of their chat does.
+
+    Scored by the log-likelihood ratio of the two rates; the default limit is
+    passed by chance once in a thousand.  Only counts are joined.
+    """
+    tokens = word_tokens_for_stats(messages, stopwords, by=("chat_id", "author"))
+    own = tokens.groupBy("chat_id", "author", "word").agg(F.count(F.lit(1)).alias("frequency"))
+    words = own.groupBy("chat_id", "word").agg(F.sum("frequency").alias("_word"))
+    people = own.groupBy("chat_id", "author").agg(F.sum("frequency").alias("_own"))
+    chats = people.groupBy("chat_id").agg(F.sum("_own").alias("_all"))
+    people = people.join(chats, "chat_id").where((F.col("_all") > F.col("_own")) & F.col("author").isNotNull())
+    counts = own.join(people, ["chat_id", "author"]).join(words, ["chat_id", "word"]).withColumn(
+        "others_frequency", F.col("_word") - F.col("frequency"))
+    k1, n1, k2 = (F.col(c).cast("double") for c in ("frequency", "_own", "others_frequency"))
+    n2 = F.nullif((F.col("_all") - F.col("_own")).cast("double"), F.lit(0.0))
+    p = (k1 + k2) / (n1 + n2)
+    score = 2 * (_log_likelihood(k1, n1, k1 / n1) + _log_likelihood(k2, n2, k2 / n2)
+                 - _log_likelihood(k1, n1, p) - _log_likelihood(k2, n2, p))
+    return counts.where(k1 / n1 > k2 / n2).withColumn("score", score).where(F.col("score") > min_score).select(
+        "chat_id", "author", "word", "frequency", "others_frequency", "score")
+
+
 def emoji_counts(messages: DataFrame, by: Sequence[str] = ("chat_id",), author: str | None = None,
                  k: int | None = None) -> DataFrame:
     """Every emoji per scope with its count, most frequent first."""
@@ -205,7 +230,7 @@ def emoji_counts(messages: DataFrame, by: Sequence[str] = ("chat_id",), author:
                         F.posexplode(X.emojis("message")).alias("pos", "emoji"))
     counts = found.groupBy(*by, "emoji").agg(
         F.count(F.lit(1)).alias("n"), F.min(first_seen()).alias("_first"))
-    ranked = top_k(counts, by, [F.desc("n"), F.asc("_first")], k)
+    ranked = top_k(counts, by, [F.desc("n"), F.asc("_first"), F.asc("emoji")], k)
     return ranked.select(*by, F.col("rank").cast("int").alias("rank"), "emoji", "n")
 
 
@@ -275,3 +300,33 @@ EMOJI_SHARE_SQL = f"""
 WITH c AS ({EMOJI_COUNTS_SQL}), t AS (SELECT * FROM c WHERE rank <= 10)
 SELECT chat_id, rank, emoji, n, 100.0 * n / sum(n) OVER (PARTITION BY chat_id) AS percent FROM t
 """
+
+
+def _distinctive_words_sql() -> str:
+    from parley.operators.enrich import BUILD_STOPWORDS_SQL, TOKENIZE_SQL
+
+    tokens = TOKENIZE_SQL.replace("SELECT chat_id, msg_seq,", "SELECT chat_id, author, msg_seq,").replace(
+        "FROM chat_messages",
+        "FROM chat_messages WHERE ts IS NOT NULL AND (author IS NULL OR author NOT IN "
+        "('group_notification', 'Group notification', 'System'))")
+
+    def term(k: str, n: str, x: str) -> str:
+        return (f"(CASE WHEN {k} = 0 THEN 0 ELSE {k} * ln({x}) END"
+                f" + CASE WHEN {n} = {k} THEN 0 ELSE ({n} - {k}) * ln(1 - {x}) END)")
+
+    return f"""
+WITH t AS ({tokens}), sw AS ({BUILD_STOPWORDS_SQL}),
+     f AS (SELECT chat_id, author, word, count(*) AS k1 FROM t
+           WHERE length(word) > 2 AND word NOT IN (SELECT word FROM sw) GROUP BY ALL),
+     c AS (SELECT *, sum(k1) OVER (PARTITION BY chat_id, author) AS n1,
+                  sum(k1) OVER (PARTITION BY chat_id, word) - k1 AS k2,
+                  sum(k1) OVER (PARTITION BY chat_id) AS n FROM f),
+     d AS (SELECT *, n - n1 AS n2, (k1 + k2) / n AS p FROM c WHERE author IS NOT NULL AND n > n1),
+     r AS (SELECT *, 2 * ({term('k1', 'n1', '(k1 / n1)')} + {term('k2', 'n2', '(k2 / n2)')}
+                          - {term('k1', 'n1', 'p')} - {term('k2', 'n2', 'p')}) AS score
+           FROM d WHERE k1 / n1 > k2 / n2)
+SELECT chat_id, author, word, k1, CAST(k2 AS BIGINT), score FROM r WHERE score > 10.83
+"""
+
+
+DISTINCTIVE_WORDS_SQL = _distinctive_words_sql()

@@ -323,6 +323,41 @@ def score_from_model_outputs(messages: DataFrame, outputs: DataFrame, lexicon: L
 
 # ------------------------------------------------------------ aggregates --
 
+def compare_scorers(scored: DataFrame, outputs: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Agreement of every two scorers on the messages that both have labelled.
+
+    ``scored`` holds messages with word-list labels, ``outputs`` recorded
+    class scores; a model's latest result for a message counts.  Equal
+    combinations of labels are counted before they are split into pairs.
+    ``kappa`` is Cohen's, null when chance alone explains full agreement.
+    """
+    labelled = apply_positive_threshold(pick_label(outputs), threshold)
+    ranked = F.array(*[F.lit(lab) for lab in sorted(SENTIMENT_LABELS, reverse=True)])
+    best = labelled.groupBy("chat_id", "msg_seq", "model").agg(F.max_by("sentiment_label", F.struct(
+        "scored_at", "sentiment_score", F.array_position(ranked, F.col("sentiment_label")))).alias("label"))
+    models = best.groupBy("chat_id", "msg_seq").agg(
+        F.collect_list(F.struct(F.col("model").alias("scorer"), "label")).alias("_models"))
+    own = F.array(F.struct(F.lit("lexicon").alias("scorer"), F.col("sentiment_label").alias("label")))
+    combined = scored.select("chat_id", "msg_seq", "sentiment_label").join(models, ["chat_id", "msg_seq"]).select(
+        F.array_sort(F.concat(own, "_models")).alias("_labels")).groupBy("_labels").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = combined.select("_labels", "_n", F.explode("_labels").alias("a")).select(
+        "_n", "a", F.explode("_labels").alias("b")).where(F.col("a.scorer") < F.col("b.scorer"))
+
+    def total(condition: Column | None = None) -> Column:
+        return F.sum(F.col("_n") if condition is None else F.when(condition, F.col("_n")).otherwise(0))
+
+    sums = pairs.groupBy(F.col("a.scorer").alias("scorer_a"), F.col("b.scorer").alias("scorer_b")).agg(
+        total().alias("n_messages"), total(F.col("a.label") == F.col("b.label")).alias("n_agree"),
+        *[total(F.col(f"{side}.label") == lab).alias(f"_{side}_{lab}") for side in "ab" for lab in SENTIMENT_LABELS])
+    wide = {c: F.col(c).cast("decimal(18,0)") for c in sums.columns if c not in ("scorer_a", "scorer_b")}
+    chance = sum((wide[f"_a_{lab}"] * wide[f"_b_{lab}"] for lab in SENTIMENT_LABELS), F.lit(0))
+    n = wide["n_messages"]
+    kappa = (wide["n_agree"] * n - chance).cast("double") / F.nullif((n * n - chance).cast("double"), F.lit(0.0))
+    return sums.select("scorer_a", "scorer_b", "n_messages", "n_agree",
+                       (100.0 * F.col("n_agree") / F.col("n_messages")).alias("percent_agree"),
+                       F.round(kappa, 6).alias("kappa"))
+
+
 def sentiment_distribution(scored: DataFrame, by: Sequence[str] = ("chat_id",)) -> DataFrame:
     """Count and share of each label per scope, all three labels present."""
     by = list(by)

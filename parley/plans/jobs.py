@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import activity, enrich, filters, inference, parse, rankings, sketches
+from parley.operators import activity, anonymize, conversations, enrich, filters, inference, parse, rankings, sketches
 from parley.operators import sentiment as S
 from parley.sources import exports as EX
 from parley.plans import ingest, reports, scoring, storage
@@ -513,3 +513,55 @@ def participant_heatmap(spark: SparkSession, d: str) -> DataFrame:
 def participant_sentiment_summary(spark: SparkSession, d: str) -> DataFrame:
     """Sentiment counts, shares, mean and verdict for every participant."""
     return S.sentiment_summary(_real_authors(_scored(spark, d)), by=("chat_id", "author"))
+
+
+def participant_timelines(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly and daily timelines of every participant."""
+    return activity.participant_timelines(_messages(spark, d))
+
+
+def participant_reports(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Write and return the report of every participant of every chat."""
+    out = out or storage.run_folder(spark, "participant_reports")
+    found = reports.participant_reports(_messages(spark, d), _stopwords(spark, d), _scored(spark, d))
+    sinks.commit_attempt(found, f"{out}/reports")
+    return sinks.read_committed(spark, f"{out}/reports").select(*found.columns)
+
+
+def distinctive_words(spark: SparkSession, d: str) -> DataFrame:
+    """The words that set each participant apart from the rest of their chat."""
+    return rankings.distinctive_words(_messages(spark, d), _stopwords(spark, d))
+
+
+# ---------------------------------------------------------- conversations --
+
+def reply_latency(spark: SparkSession, d: str) -> DataFrame:
+    """How quickly each participant follows up on what others write."""
+    return conversations.reply_latency(_messages(spark, d))
+
+
+def reply_network(spark: SparkSession, d: str) -> DataFrame:
+    """Who answers whom in each chat, and how often."""
+    return conversations.reply_network(_messages(spark, d))
+
+
+def conversation_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Conversations of each chat, separated by long silences."""
+    return conversations.conversation_sessions(_messages(spark, d))
+
+
+def forwarded_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Texts that turn up in several chats, and where they appeared first."""
+    return conversations.forwarded_messages(_messages(spark, d))
+
+
+def compare_scorers(spark: SparkSession, d: str) -> DataFrame:
+    """How far the recorded classifiers and the word lists agree."""
+    return S.compare_scorers(_scored(spark, d), tables.model_outputs(spark, d))
+
+
+def anonymize_messages(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Write and return a copy of the messages that can be shared."""
+    out = out or storage.run_folder(spark, "anonymize_messages")
+    sinks.commit_attempt(anonymize.anonymize_messages(_messages(spark, d)), f"{out}/messages")
+    return sinks.read_committed(spark, f"{out}/messages").select(*MESSAGE_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parley.functions.calendar import iso_weekday, month_name
 from parley.operators import activity, rankings
 from parley.operators import sentiment as S
-from parley.operators.filters import select_participant, with_ts
+from parley.operators.filters import exclude_system, select_participant, with_ts
 
 
 def _listing(df: DataFrame, by: list[str], line: Column, name: str) -> DataFrame:
@@ -97,6 +97,51 @@ def summary_report(messages: DataFrame, stopwords: DataFrame, scored: DataFrame
     return report.select(*by, F.concat_ws("", *sections).alias("report"))
 
 
+def participant_reports(messages: DataFrame, stopwords: DataFrame, scored: DataFrame,
+                        n_words: int = 10, n_emoji: int = 5) -> DataFrame:
+    """Figures and a readable report for every participant of every chat, in one run.
+
+    Dated messages count.  Word and emoji lists are in rank order and empty
+    when there is nothing to list; their sections are then left out.
+    """
+    by = ["chat_id", "author"]
+
+    def people(df: DataFrame) -> DataFrame:
+        return exclude_system(with_ts(df)).where(F.col("author").isNotNull())
+
+    def listed(df: DataFrame, field: str, name: str) -> DataFrame:
+        return df.groupBy(*by).agg(F.transform(
+            F.array_sort(F.collect_list(F.struct("rank", field))), lambda s: s[field]).alias(name))
+
+    own = people(messages)
+    mood = ["pct_positive", "pct_neutral", "pct_negative", "mean_score", "verdict"]
+    rows = activity.chat_stats(own, by).join(activity.peak_activity(own, by), by)
+    rows = rows.join(S.sentiment_summary(people(scored), by).select(*by, *mood), by)
+    rows = rows.join(listed(rankings.top_words(own, stopwords, n_words, by), "word", "top_words"), by, "left")
+    rows = rows.join(listed(rankings.emoji_counts(own, by, k=n_emoji), "emoji", "top_emoji"), by, "left")
+    rows = rows.withColumns({c: F.coalesce(c, F.array().cast("array<string>")) for c in ("top_words", "top_emoji")})
+    rows = rows.withColumn("words_per_message", F.col("n_words") / F.col("n_messages"))
+
+    def line(title: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{title}: "), value)
+
+    def listing(title: str, name: str) -> Column:
+        return F.when(F.size(name) > 0, line(title, F.array_join(name, ", ")))
+
+    report = F.concat_ws(
+        "\n", line("Participant", F.col("author")), line("Chat", F.col("chat_id")),
+        *[line(title, F.format_number(c, 0)) for title, c in (
+            ("Messages", "n_messages"), ("Words", "n_words"), ("Media shared", "n_media"), ("Links shared", "n_links"))],
+        line("Words per message", F.format_number("words_per_message", 1)),
+        line("Busiest day", F.col("peak_day")), line("Busiest hour", F.format_string("%02d:00", "peak_hour")),
+        listing("Top words", "top_words"), listing("Top emoji", "top_emoji"),
+        *[line(title, F.concat(F.format_number(c, 1), F.lit("%"))) for title, c in (
+            ("Positive", "pct_positive"), ("Neutral", "pct_neutral"), ("Negative", "pct_negative"))],
+        line("Mean score", F.format_number("mean_score", 3)), line("Verdict", F.col("verdict")))
+    return rows.select(*by, "n_messages", "n_words", "n_media", "n_links", "words_per_message", "peak_day", "peak_hour",
+                       "top_words", "top_emoji", *mood, report.alias("report"))
+
+
 def calendar_sections(messages: DataFrame, by: Sequence[str] = ("chat_id",), author: str | None = None) -> DataFrame:
     """Both timelines, the weekday, month and hour histograms and the heatmap, in one row per scope.
 

@@ -4,7 +4,7 @@ Each statement runs over the corpus tables registered as views under their
 table names; the tests compare the Spark jobs with them.
 """
 
-from parley.operators import activity, enrich, filters, rankings, sentiment
+from parley.operators import activity, conversations, enrich, filters, rankings, sentiment
 from parley.plans import scoring
 
 ALL = {
@@ -32,6 +32,12 @@ ALL = {
     "extract_emojis": enrich.EXTRACT_EMOJIS_SQL,
     "top_participants": rankings.TOP_PARTICIPANTS_SQL,
     "top_words": rankings.TOP_WORDS_SQL,
+    "distinctive_words": rankings.DISTINCTIVE_WORDS_SQL,
+    "participant_timelines": activity.PARTICIPANT_TIMELINES_SQL,
+    "reply_latency": conversations.REPLY_LATENCY_SQL,
+    "reply_network": conversations.REPLY_NETWORK_SQL,
+    "conversation_sessions": conversations.CONVERSATION_SESSIONS_SQL,
+    "forwarded_messages": conversations.FORWARDED_MESSAGES_SQL,
     "emoji_counts": rankings.EMOJI_COUNTS_SQL,
     "emoji_share": rankings.EMOJI_SHARE_SQL,
     "pick_label": sentiment.PICK_LABEL_SQL,

@@ -19,15 +19,15 @@ def cloud_input(spark, sf001):
 
 
 def test_collocations_brute_force(spark, sf001, cloud_input):
-    _, toks = cloud_input
+    stop, _ = cloud_input
+    rows = rankings.cloud_rows(spark.read.parquet(f"{sf001}/chat_messages.parquet")).where("message IS NOT NULL").select(
+        "chat_id", "msg_seq", "message", enrich.token_array().alias("words")).collect()
     per_chat = defaultdict(list)
-    for t in toks:
-        if not t.word.isdigit():
-            per_chat[t.chat_id].append((t.msg_seq, t.pos, t.word))
+    # Messages run by number, then text; each one's words stay together.
+    for r in sorted(rows, key=lambda r: (r.msg_seq, r.message)):
+        per_chat[r.chat_id] += [w for w in r.words if len(w) > 2 and w not in stop and not w.isdigit()]
     want = {}
-    for chat, items in per_chat.items():
-        # The sequence runs in (msg_seq, pos) order, ties broken by the word.
-        seq = [w for _, _, w in sorted(items)]
+    for chat, seq in per_chat.items():
         n = len(seq)
         uni = Counter(seq)
         bi = Counter(zip(seq, seq[1:]))

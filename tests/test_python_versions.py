@@ -18,7 +18,7 @@ PLACEHOLDERS = ("<media omitted>", "image omitted", "video omitted", "audio omit
                 "document omitted", "this message was deleted")
 URL = re.compile(r"https?://[!$-_a-z]+")
 RUN = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-._~:/?#[]@!$&'()*+,;=%")
-BARE = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.(?:com|org|net|edu|gov|io|in|co)(?=$|[/?#:])",
+BARE = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.(?:com|org|net|edu|gov|io|in|co)(?=[/?#:]|[.,!?)'\"]*$)",
                   re.IGNORECASE)
 SCHEME = re.compile(r"https?://|www\.", re.IGNORECASE)
 
