@@ -19,7 +19,7 @@ from parley.llm.tokens import ChunkEncoder, broadcast_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States kept before the transducer starts afresh.
-MOST_STATES = 250_000
+MOST_STATES = 150_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -77,7 +77,7 @@ class BpeTransducer:
 
     def restart(self) -> None:
         self.fits: dict[int, bool] = {}  # by last token and next one, in one number
-        # A state: the last token emitted (-1: none), and the open paths, each a node and the tokens before it.
+        # A state: the last token emitted (-1: none that matters), and the open paths, each a node and the tokens before it.
         self.states = [(-1, (0,))]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
@@ -130,27 +130,33 @@ class BpeTransducer:
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens emitted on the way there."""
-        last, *paths = self.states[state]
-        below, opened, ended = self.below.get, [], False
-        for path in paths:
+        paths = self.states[state]
+        last = paths[0]
+        below, inner, fits, opened, ended = self.below.get, self.inner, self.fits.get, [], False
+        for path in paths[1:]:
             node = below(path[0] << 8 | byte)
             if node is None:
                 continue
-            if self.inner[node]:
-                opened.append((node, *path[1:]))
+            before = path[1:]
+            if inner[node]:
+                opened.append((node, *before))
             if not ended:
                 token = self.ends[node]
-                if token >= 0 and self.may_follow(path[-1] if len(path) > 1 else last, token):
-                    opened.append((0, *path[1:], token))
-                    ended = True  # the encoding of the bytes so far is unique
+                if token >= 0:
+                    left = before[-1] if before else last
+                    fit = fits(left << 32 | token)
+                    if self.may_follow(left, token) if fit is None else fit:
+                        opened.append((0, *before, token))
+                        ended = True  # the encoding of the bytes so far is unique
         shared = opened[0][1:]
-        for path in opened:
-            if not shared:
-                break
-            while path[1:len(shared) + 1] != shared:
-                shared = shared[:-1]
         if shared:
-            last, opened = shared[-1], [(path[0], *path[len(shared) + 1:]) for path in opened]
+            for path in opened:
+                while path[1:len(shared) + 1] != shared:
+                    shared = shared[:-1]
+            if shared:
+                last, opened = shared[-1], [(path[0], *path[len(shared) + 1:]) for path in opened]
+        if min(map(len, opened)) > 1:
+            last = -1  # each path has tokens of its own to go by
         after = (last, *opened)
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
