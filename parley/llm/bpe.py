@@ -12,14 +12,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.common import slices
+from parley.llm.common import runs
 from parley.llm.tokens import ChunkEncoder, broadcast_file
 
 #: Splits a text into the stretches that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bytes of text, or tokens, that a worker turns into Python objects at once, but for single longer texts.
+RUN = 1 << 19
+
 #: States kept before the transducer starts afresh.
-MOST_STATES = 150_000
+MOST_STATES = 50_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -212,13 +215,16 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     def encode(batches):
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         encoder = ranks_encoder(content.value)
         for batch in batches:
-            for first, texts in slices(batch.column(1).to_pylist()):
-                ids, at = encoder(texts)
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            for first, end in runs(sizes.astype(np.int64), RUN):
+                part = batch.slice(first, end - first)
+                ids, at = encoder([text or "" for text in part.column(1).to_pylist()])
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), lists], ["id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -232,17 +238,20 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_
 
     def decode(batches):
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         ranks = parse_ranks(content.value)
         tokens = sorted(ranks, key=ranks.get)
         for batch in batches:
-            lists = batch.column(1)
-            texts = []
-            for row in range(len(lists)):
-                ids = lists[row].values
-                ids = np.zeros(0, dtype=np.int32) if ids is None else ids.to_numpy(zero_copy_only=False)
-                texts.append("".join(decode_stream((ids[i:i + block] for i in range(0, len(ids), block)), tokens)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(texts, pa.string())], ["id", "ids", "text"])
+            sizes = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            for first, end in runs(sizes.astype(np.int64), RUN):
+                part = batch.slice(first, end - first)
+                lists, texts = part.column(1), []
+                for row in range(len(lists)):
+                    ids = lists[row].values
+                    ids = np.zeros(0, dtype=np.int32) if ids is None else ids.to_numpy(zero_copy_only=False)
+                    texts.append("".join(decode_stream((ids[i:i + block] for i in range(0, len(ids), block)), tokens)))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).cast("array<int>").alias("ids"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +66,14 @@ def slices(texts: list[str | None], chars: int = SLICE_CHARS) -> Iterator[tuple[
             run, first, size = [], i + 1, 0
     if run:
         yield first, run
+
+
+def runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of neighbouring rows whose sizes sum to ``most`` at most, but for single larger rows."""
+    ends = np.cumsum(sizes)
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield first, end
+        first = end
