@@ -23,6 +23,12 @@ SKETCHES, KEPT = 12, 3
 #: Bits that flag the texts of candidate pairs.
 FLAGS = 1 << 26
 
+#: Central texts of a bucket, with which all its texts are compared first.
+PIVOTS = 4
+
+#: Counters, by hash, of how many texts have a shingle.
+COUNTERS = 1 << 22
+
 
 def shingle_sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Every text's shingles in order, as hashes that tell repeats of a shingle apart.
@@ -119,24 +125,109 @@ def sketch_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(sketch, f"id {kind}, content binary, sketches array<long>")
 
 
-def candidate_pairs(texts: DataFrame, pivots: int = 4) -> DataFrame:
-    """Pairs ``(a, b)`` of texts (``id, sketches``) that share a sketch, a bounded number for each text.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``(bucket, id, centrality)`` for every sketch that a text (``id, sketches``) shares with another.
 
-    Each text of a bucket is paired with the bucket's ``pivots`` most central
-    texts, those that share most buckets with most others: all pairs of up to
-    five texts, and in a large group of copies the text they come from.
+    The most central texts are those that share most buckets with most others.
     """
     members = texts.select("id", F.posexplode("sketches")).select("id", F.xxhash64("pos", "col").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     crowded = look_up(members, sizes, "bucket", "id").where("n IS NOT NULL")
-    ranked = stored(crowded.withColumn("centrality", F.sum("n").over(Window.partitionBy("id"))).drop("n"), "near-duplicate-buckets")
+    return crowded.withColumn("centrality", F.sum("n").over(Window.partitionBy("id"))).drop("n")
+
+
+def central_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each text of a bucket with the bucket's ``PIVOTS`` most central texts.
+
+    These are all pairs of up to ``PIVOTS + 1`` texts, and in a large group of
+    copies those with the text they come from.
+    """
     # The rank limit is applied in every task before the rows of a bucket meet.
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("centrality"), "id"))
-    central = ranked.withColumn("place", place).where(F.col("place") <= pivots).groupBy("bucket").agg(F.collect_list("id").alias("central"))
-    pairs = look_up(ranked, central, "bucket", "id").select("id", F.explode("central").alias("pivot")).where("id != pivot")
+    central = buckets.withColumn("place", place).where(F.col("place") <= PIVOTS).groupBy("bucket").agg(F.collect_list("id").alias("central"))
+    pairs = look_up(buckets, central, "bucket", "id").select("id", F.explode("central").alias("pivot")).where("id != pivot")
     return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
+def unsettled_texts(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(id, component)`` of the texts in buckets of more than ``PIVOTS + 1`` texts that are not all in one group."""
+    members = buckets.select("bucket", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+             .where((F.col("n") > PIVOTS + 1) & (F.col("least") != F.col("most"))).select("bucket", F.lit(True).alias("mixed")))
+    return look_up(members, mixed, "bucket", "id").where("mixed").select("id", "component").distinct()
+
+
+def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of texts (``id, component, shingles``), enough for similar texts to share one.
+
+    Gives ``(shingle, id, component, n, rest)``: ``n`` shingles has the text,
+    and ``rest`` of them, this one included, are as common or more so.  All
+    texts follow one order of shingles, so texts at ``threshold`` share one
+    that stands among the first ``1 - threshold`` of either.
+    """
+    shift = np.uint64(64 - COUNTERS.bit_length() + 1)
+
+    def count(batches):
+        import pyarrow as pa
+
+        sums = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for part in batch.column(0):
+                np.add.at(sums, (np.frombuffer(part.as_py(), dtype=np.uint64) >> shift).astype(np.int64), 1)
+        slots = np.flatnonzero(sums)
+        for i in range(0, len(slots), 1 << 16):
+            some = slots[i:i + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(sums[some])], ["slot", "n"])
+
+    found = texts.select("shingles").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    table = np.ones(COUNTERS, dtype=np.int64)
+    table[found["slot"].to_numpy()] = found["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def choose(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            chosen, sizes, rests = [], [], []
+            for part in batch.column(2):
+                own = np.frombuffer(part.as_py(), dtype=np.uint64)
+                counts = shared.value[(own >> shift).astype(np.int64)]
+                first = np.lexsort((own, counts))[:int((1 - threshold) * len(own) + 1e-6) + 1]
+                place = np.flatnonzero(counts[first] > 1)  # no other text has the rest
+                chosen.append(own[first[place]].view(np.int64))
+                sizes.append(np.full(len(place), len(own), dtype=np.int32))
+                rests.append((len(own) - place).astype(np.int32))
+            row = pa.array(np.repeat(np.arange(len(chosen)), [len(x) for x in chosen]))
+            if len(row):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen)), batch.column(0).take(row), batch.column(1).take(row),
+                                                  pa.array(np.concatenate(sizes)), pa.array(np.concatenate(rests))],
+                                                 ["shingle", "id", "component", "n", "rest"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "component", "shingles").mapInArrow(choose, f"shingle long, id {kind}, component {kind}, n int, rest int")
+
+
+def remaining_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``(a, b)`` of texts in different groups that can be at ``threshold``, and few others.
+
+    Texts (``id, component, shingles``) at ``threshold`` have so many shingles
+    in common that, from the first common one on, both have at least as many
+    left.  Texts that only share a common passage or template fail that: the
+    rarer shingles before it have used up what they may differ in.
+    """
+    rare = stored(rare_shingles(texts, threshold), "rare-shingles")
+    # A text that shares ``rest`` shingles at most is similar to texts of up to ``reach`` shingles.
+    rare = rare.withColumn("reach", F.col("rest") * ((1 + threshold) / threshold) - F.col("n") + 1e-6)
+    spans = (rare.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                         F.min("n").alias("shortest"), F.max("reach").alias("farthest"))
+             .where("least != most").drop("least", "most"))
+    usable = look_up(rare, spans, "shingle", "id").where("reach >= shortest AND n <= farthest").select("shingle", "id", "component", "n", "reach")
+    one, other = usable.alias("one"), usable.alias("other")
+    similar = ((F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.id") < F.col("other.id")) & (F.col("one.component") != F.col("other.component"))
+               & (F.col("one.reach") >= F.col("other.n")) & (F.col("other.reach") >= F.col("one.n")))
+    return one.join(other, similar).select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
+
+
 def flagged(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``rows`` (column ``id``) whose hashed id is also that of one in ``ids``, and few others.
 
@@ -151,8 +242,8 @@ def flagged(rows: DataFrame, ids: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
 
 
-def verify_pairs(pairs: DataFrame, docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
-    """The pairs whose texts align to ``threshold`` or more, with their similarity."""
+def shingle_texts(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, shingles)`` of the texts in ``pairs``."""
     kind = docs.schema[id_col].dataType.simpleString()
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -168,6 +259,11 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, threshold: float, id_col: st
                 parts = [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(run)), pa.array(parts, pa.binary())], ["id", "shingles"])
 
+    return texts.mapInArrow(shingle, f"id {kind}, shingles binary")
+
+
+def verify_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose texts (``id, shingles``) align to ``threshold`` or more, with their similarity."""
     def align(batches):
         import pyarrow as pa
 
@@ -178,7 +274,7 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, threshold: float, id_col: st
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(close), batch.column(1).filter(close), pa.array(found).filter(close)],
                                              ["a", "b", "similarity"])
 
-    shingles = stored(texts.mapInArrow(shingle, f"id {kind}, shingles binary"), "shingles")
+    kind = pairs.schema["a"].dataType.simpleString()
     both = (pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
             .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b").select("a", "b", "one", "other"))
     return both.mapInArrow(align, f"a {kind}, b {kind}, similarity double")
@@ -197,9 +293,17 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str =
     worded = sketched.where("content IS NOT NULL AND id IS NOT NULL")
     classes = stored(worded.groupBy("content").agg(F.min("id").alias("class_id"), F.count("*").alias("n"), F.any_value("sketches").alias("sketches")),
                      "text-classes")
-    pairs = stored(candidate_pairs(classes.select(F.col("class_id").alias("id"), "sketches")), "near-duplicate-pairs")
-    links = verify_pairs(pairs, docs, threshold, id_col, text_col)
-    groups = connected_components(links).withColumnsRenamed({"id": "class_id", "component": "group_id"})
+    buckets = stored(shared_buckets(classes.select(F.col("class_id").alias("id"), "sketches")), "near-duplicate-buckets")
+    pairs = stored(central_pairs(buckets), "near-duplicate-pairs")
+    shingles = stored(shingle_texts(pairs, docs, id_col, text_col), "shingles")
+    groups = connected_components(verify_pairs(pairs, shingles, threshold))
+    # The central texts have merged most copies; what is left of crowded buckets is compared completely.
+    unsettled = stored(unsettled_texts(buckets, groups), "unsettled-texts")
+    if not unsettled.isEmpty():
+        others = stored(remaining_pairs(unsettled.join(shingles, "id"), threshold), "remaining-pairs")
+        links = verify_pairs(others, shingles, threshold).select("a", "b")
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+    groups = groups.withColumnsRenamed({"id": "class_id", "component": "group_id"})
     # Only texts with copies or links need a look-up; all others are groups of their own.
     known = classes.drop("sketches").join(groups, "class_id", "left").where("n > 1 OR group_id IS NOT NULL").drop("n")
     rows = look_up(sketched.select("id", "content"), stored(known, "near-duplicate-classes"), "content", "id")

@@ -104,6 +104,23 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark):
     assert minhash_dedup.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_within_a_large_template_family_are_found(spark):
+    # Made-up texts: one template with many fillings, of which every two neighbours share a part.
+    rng = random.Random(4)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    template = words(240)
+    texts = []
+    for _ in range(250):
+        shared = words(24)
+        texts += [template + shared + words(rng.randint(12, 18)) for _ in range(2)]
+    counted = [set(shingles(" ".join(t))) for t in texts]
+    similar = [(i, j) for i in range(len(texts)) for j in range(i + 1, len(texts)) if len(counted[i] & counted[j]) >= 0.8 * len(counted[i] | counted[j])]
+    assert similar == [(i, i + 1) for i in range(0, len(texts), 2)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in minhash_dedup.group_near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_alignment_follows_order():
     one = np.arange(100, dtype=np.uint64)
     assert minhash_dedup.alignment_similarity(one, one, 0.8) == 1
