@@ -15,17 +15,32 @@ EQUIVALENT_SPELLINGS = {
     "version 2 0": "version 2", "version 3 0": "version 3",
 }
 
-#: A line that only states who holds the copyright.
-COPYRIGHT_LINE = r"(?im)^[ \t]*(?:copyright\b|\(c\)|©).*$|^[ \t]*all rights reserved\.?[ \t]*$"
-
+#: Words that licences go on with after a statement of who holds the copyright.
+AFTER_STATEMENT = "|".join((
+    "permission is hereby granted", "permission to use, copy", "redistribution and use in", "everyone is permitted to copy",
+    "this (?:program|library) is free software", "(?:this program|gnomovision) comes with absolutely", "licensed under the apache license",
+)).replace(" ", r"\s+")
+
+#: What follows the word copyright where licences speak of it in a sentence, wherever its lines break.
+IN_SENTENCES = (r"(?:holders?|owners?|ownership|notices?|laws?|licen[cs]es?|disclaimer|interests?|permission|doctrines|treaty|statement"
+                r"|and|or|on|of|if|are|resulting)\b|the(?:[ \t]+(?:software|library)\b|[ \t]*$)")
+
+#: Statements of who holds the copyright, in lower case: up to the licence that follows in the same paragraph, or a line of their own.
+COPYRIGHT_STATEMENT = (
+    r"(?m)(?:^[ \t]+)?(?:copyright[ \t\n]*(?:\(c\)|©|\d{4}|\[yyyy)|(?:©|\(c\))[ \t]*\d{4})(?:[^\n\f]|\n(?![ \t]*[\n\f])){0,300}?(?=" + AFTER_STATEMENT + ")"
+    r"|^[ \t]*(?:©|\(c\)[ \t]+(?!you\b|under\b)\S|copyright:?(?:[ \t]*(?:\(c\)|©|\d)|[ \t]+(?!" + IN_SENTENCES + r")\S)).*$"
+    r"|^[ \t]*all rights reserved\.?[ \t]*$")
 
 #: Stands on a line of its own where blank lines separate two paragraphs.
 PARAGRAPH = "\f"
 
 
 def cleaned(text: Column) -> Column:
-    """A text in lower case without punctuation and copyright lines; line ends and ``PARAGRAPH`` stay."""
-    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}\n\f]+", " ")
+    """A text in lower case without punctuation and copyright statements; line ends and ``PARAGRAPH`` stay."""
+    lower = F.lower(text)
+    # Most texts have none of these words, and looking for them is cheaper than the pattern.
+    stated = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©") | lower.contains("all rights reserved")
+    return F.regexp_replace(F.when(stated, F.regexp_replace(lower, COPYRIGHT_STATEMENT, " ")).otherwise(lower), r"[^\p{L}\p{N}\n\f]+", " ")
 
 
 def usual_spelling(words: Column) -> Column:
@@ -38,7 +53,7 @@ def usual_spelling(words: Column) -> Column:
 
 
 def canonical(text: Column) -> Column:
-    """A licence text without case, punctuation, copyright lines and differences of spelling."""
+    """A licence text without case, punctuation, copyright statements and differences of spelling."""
     return usual_spelling(cleaned(text))
 
 

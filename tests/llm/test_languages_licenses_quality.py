@@ -1,5 +1,7 @@
 """Language, licence and quality operators on small rows and held-out labels."""
 
+import textwrap
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -72,6 +74,20 @@ def test_licences_are_found_in_any_dress(spark):
     assert licenses.scan_licenses(docs.limit(0), licenses.known_licenses(spark)).count() == 0
 
 
+def test_whole_licences_are_found_however_their_lines_break(spark):
+    known = licenses.known_licenses(spark)
+    rows = []
+    for name, text in known.collect():
+        words = " ".join(text.split())
+        # Made-up holders.
+        rows += [(name, dress) for dress in (text, words, "Copyright (c) 2020 Jane Doe\n\n" + words, "Copyright Jane Doe\n" + text,
+                                             *(textwrap.fill(words, width) for width in (40, 61, 72, 78, 79, 80, 100)))]
+    rows += [("MIT", "MIT License Copyright (c) 2020 Jane Doe " + " ".join(TEXTS["MIT"][0].split()))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.text_license for r in licenses.scan_licenses(docs, known).collect()}
+    assert [(name, text[:300]) for i, (name, text) in enumerate(rows) if found[i] != name] == []
+
+
 def test_license_lines_of_all_documents(spark, sf001):
     found = {r.doc_id for r in jobs.scan_document_licenses(spark, sf001).where(F.size("licenses") > 0).collect()}
     lines = ("Licensed under CC BY-NC 4.0.", "Licensed under the Apache License, Version 2.0.", "Released under the MIT License.",
