@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +63,21 @@ def digest(words: Column) -> Column:
     return F.sha2(words.cast("binary"), 256)
 
 
+def long_texts() -> dict[str, list[str]]:
+    """The licence texts stored as files: each entire, and without the advice on its use that may follow the terms."""
+    found = {}
+    for file in files("parley.llm").joinpath("license_files").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms, end, advice = text.partition("END OF TERMS AND CONDITIONS")
+        entire = [text, terms + end, terms] if advice.strip() else [text]
+        # Without blank lines, an address under a copyright statement counts as part of it.
+        found[file.name.removesuffix(".txt")] = [*entire, *(" ".join(x.split()) for x in entire)]
+    return found
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The licences known here: ``(license, text)``, several texts for some."""
-    rows = [(name, text) for table in (TEXTS, NOTICES) for name, texts in table.items() for text in texts]
+    rows = [(name, text) for table in (TEXTS, long_texts(), NOTICES) for name, texts in table.items() for text in texts]
     return spark.createDataFrame(rows, "license string, text string")
 
 

@@ -76,6 +76,7 @@ def test_licences_are_found_in_any_dress(spark):
 
 def test_whole_licences_are_found_however_their_lines_break(spark):
     known = licenses.known_licenses(spark)
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= {r.license for r in known.where("length(text) > 5000").collect()}
     rows = []
     for name, text in known.collect():
         words = " ".join(text.split())
