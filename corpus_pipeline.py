@@ -26,9 +26,15 @@ def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: without letters, or with no language for half of them."""
-    found = language.identify_languages(docs, language.train_languages(docs), with_spans=False)
-    return without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < 0.5)), "no-language")
+    """Drop documents in no language: without letters, or scattered over languages that most of their words don't fit.
+
+    Texts in several languages stay.  Where no document has a language, all with letters do.
+    """
+    model = language.train_languages(docs)
+    if not model.languages:
+        return without(docs, docs.where(~F.coalesce("text", F.lit("")).rlike(r"\p{L}")), "no-language")
+    found = language.identify_languages(docs, model, with_spans=False, with_fit=True)
+    return without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < 0.5) & (F.col("fit") < 0.5)), "no-language")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -162,13 +162,14 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, switch: float) -> np.ndar
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12.0, with_spans: bool = True,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                       id_col: str = "doc_id", text_col: str = "text", with_fit: bool = False) -> DataFrame:
     """Label each text's spans and the text itself.
 
     One row for each row of ``docs``: id, ``lang_pred`` (the language of most
     letters), ``score`` (its share of the letters) and, unless
     ``with_spans=False``, ``spans``: first character, length and language of
-    each stretch.  A null text, one without letters, or any text under a
+    each stretch.  ``with_fit=True`` adds ``fit``: the share of letters in words
+    that are likelier in their language than by chance.  A null text, one without letters, or any text under a
     model without languages is ``und`` with score 0 and no spans.  Only texts
     are looked at, so repeated rows are alike.
     """
@@ -202,10 +203,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12
             bounds = np.concatenate([[0], np.cumsum(np.concatenate(counts or [np.zeros(0, np.int64)]))]).astype(np.int64)
             if k and bounds[-1]:
                 weights, starts, ends = (np.concatenate(x) for x in (weights, starts, ends))
-                best = best_paths(np.concatenate(scores), bounds, switch)
+                scores = np.concatenate(scores)
+                best = best_paths(scores, bounds, switch)
+                likely = scores[np.arange(len(best)), best] > -np.log(TRIGRAMS) * weights
+                fit = sums_by_text(np.where(likely, weights, 0)[:, None], bounds)[:, 0]
                 votes = sums_by_text(np.where(best[:, None] == np.arange(k), weights[:, None], 0), bounds)
             else:
                 best, votes, bounds = np.zeros(0, dtype=np.int64), np.zeros((n, max(k, 1))), np.zeros(n + 1, dtype=np.int64)
+                fit = np.zeros(n)
             letters = votes.sum(1)
             top = np.where(letters > 0, votes.argmax(1), k)
             out = [keys, pa.array([names[i] for i in top], pa.string()), pa.array(votes.max(1) / np.maximum(letters, 1))]
@@ -219,8 +224,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12
                 parts = pa.StructArray.from_arrays([pa.array(begin.astype(np.int32)), pa.array((stop - begin).astype(np.int32)),
                                                     pa.array([names[i] for i in best[span]], pa.string())], ["start", "length", "lang"])
                 out.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(span, bounds).astype(np.int32)), parts))
-            yield pa.RecordBatch.from_arrays(out, ["id", "lang_pred", "score", "spans"][:len(out)])
+            if with_fit:
+                out.append(pa.array(fit / np.maximum(letters, 1)))
+            yield pa.RecordBatch.from_arrays(out, ["id", "lang_pred", "score", *["spans"] * with_spans, *["fit"] * with_fit])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(label, f"id {kind}, lang_pred string, score double" + f", spans {SPAN}" * with_spans).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(label, f"id {kind}, lang_pred string, score double" + f", spans {SPAN}" * with_spans + ", fit double" * with_fit).withColumnRenamed("id", id_col)
