@@ -16,6 +16,7 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     neighbours to the smallest one it knows, then its smaller ones.  Rounds
     grow with the logarithm of a group's diameter.  Links that are repeated,
     reversed or from an id to itself do no harm; null ids are left out.
+    Fails if groups still change after ``most_rounds`` rounds.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a > b AND isnotnull(b)").distinct(), "links")
@@ -34,5 +35,7 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
         if after == before:
             break
         before = after
+    else:
+        raise RuntimeError(f"groups still change after {most_rounds} rounds")
     members = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return members.union(edges.select("b", "b").distinct())

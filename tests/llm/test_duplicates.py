@@ -35,6 +35,8 @@ def test_components_of_chains_stars_and_cycles(spark):
     ids = {x for pair in links for x in pair}
     assert found == groups(links, ids)
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    with pytest.raises(RuntimeError):
+        connected_components(spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long"), most_rounds=1)
 
 
 def test_exact_duplicates_of_all_documents(spark, sf001):
