@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -9,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.common import slices
-from parley.llm.texts import LETTER, Texts, character_tables, sums_by_text
+from parley.llm.common import SLICE_CHARS, slices
+from parley.llm.texts import LETTER, Texts, character_tables
 
 #: First and last code points of scripts' letters; letters elsewhere belong to script 0.
 SCRIPT_RANGES = {
@@ -42,8 +43,8 @@ SCRIPT_SHARE = 0.02
 #: Score of a language for a word in a script that it doesn't use.
 FOREIGN_SCRIPT = -1e4
 
-#: Characters whose words are labelled together.
-PATH_CHARS = 1 << 23
+#: Scores held at once: letters times languages.
+SCORES_HELD = 1 << 23
 
 UNDETERMINED = "und"
 
@@ -103,7 +104,7 @@ def train_languages(docs: DataFrame, rows_per_language: int = 4000, id_col: str
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), dtype=object)
-            for first, texts in slices(batch.column(0).to_pylist()):
+            for first, texts in ((first, piece) for first, _, pieces in runs_of_pieces(batch.column(0).to_pylist(), SLICE_CHARS) for piece in pieces):
                 data = Texts(texts)
                 at, codes = letters_and_trigrams(data)
                 number = np.searchsorted(data.bounds, at, side="right") - 1
@@ -129,36 +130,143 @@ def train_languages(docs: DataFrame, rows_per_language: int = 4000, id_col: str
     return LanguageModel(names, np.log(trigrams / trigrams.sum(0)).astype(np.float32), penalty.astype(np.float32))
 
 
-def best_paths(scores: np.ndarray, bounds: np.ndarray, switch: float) -> np.ndarray:
-    """The best language of every word (one row of ``scores``), text by text.
+@dataclass
+class Steps:
+    """How a best path can have reached each word: a bit for each language (kept or not) and the language left if not."""
 
-    A text's path maximises the sum of its words' scores less ``switch`` for
-    each change of language.  All texts advance together, longest first.
-    """
+    kept: np.ndarray
+    left: np.ndarray
+
+
+def walk_forward(scores: np.ndarray, bounds: np.ndarray, switch: float, total: np.ndarray) -> tuple[Steps, np.ndarray]:
+    """Carry each text's best totals by language over its words (rows of ``scores``), all texts together."""
     sizes = np.diff(bounds)
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = bounds[:-1][order], sizes[order]
-    steps = int(sizes[0]) if len(sizes) else 0
-    active = np.searchsorted(-sizes, -np.arange(steps), side="left")  # texts with more words than the step
-    came = np.zeros(scores.shape, dtype=np.uint8 if scores.shape[1] < 256 else np.int32)
-    own = np.arange(scores.shape[1])
-    total = np.zeros((len(sizes), scores.shape[1]), dtype=np.float32)
-    for t in range(steps):
-        a = active[t]
+    total = total[order]
+    kept = np.zeros((len(scores), -(-scores.shape[1] // 8)), dtype=np.uint8)
+    left = np.zeros(len(scores), dtype=np.uint8 if scores.shape[1] < 256 else np.int32)
+    for t, a in enumerate(active_texts(sizes)):
         now = total[:a]
         top = now.argmax(1)
         changed = now[np.arange(a), top][:, None] - switch
         at = starts[:a] + t
-        came[at] = np.where(now >= changed, own, top[:, None])
+        kept[at] = np.packbits(now >= changed, axis=1)
+        left[at] = top
         now = np.maximum(now, changed) + scores[at]
         total[:a] = now - now.max(1, keepdims=True)
-    best = np.zeros(len(scores), dtype=np.int64)
+    back = np.empty_like(total)
+    back[order] = total
+    return Steps(kept, left), back
+
+
+def walk_back(steps: Steps, bounds: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The language of every word, given that after its text's last one; also those before the first words."""
+    sizes = np.diff(bounds)
+    order = np.argsort(-sizes, kind="stable")
+    starts, state = bounds[:-1][order], state[order]
+    best = np.zeros(len(steps.left), dtype=steps.left.dtype)
+    for t, a in reversed(list(enumerate(active_texts(sizes[order])))):
+        at, now = starts[:a] + t, state[:a]
+        best[at] = now
+        stays = (steps.kept[at, now >> 3] >> (7 - (now & 7))) & 1
+        state[:a] = np.where(stays, now, steps.left[at])
+    back = np.empty_like(state)
+    back[order] = state
+    return best, back
+
+
+def active_texts(sizes: np.ndarray) -> np.ndarray:
+    """For each step over words, how many of the texts (longest first) still have a word."""
+    steps = int(sizes[0]) if len(sizes) else 0
+    return np.searchsorted(-sizes, -np.arange(steps), side="left")
+
+
+def best_paths(pieces: Iterable[tuple[np.ndarray, np.ndarray]], n: int, k: int, switch: float) -> np.ndarray:
+    """The best language of every word of ``n`` texts.
+
+    A text's path maximises the sum of its words' scores less ``switch`` for
+    each change of language.  The texts come in pieces, each with the scores
+    of its words (one row a word) and every text's bounds in them.  Only the
+    steps are kept of a piece, about a bit for each word and language.
+    """
+    total = np.zeros((n, k), dtype=np.float32)
+    walked = []
+    for scores, bounds in pieces:
+        steps, total = walk_forward(scores, bounds, switch, total)
+        walked.append((steps, bounds))
     state = total.argmax(1)
-    for t in range(steps - 1, -1, -1):
-        at = starts[:active[t]] + t
-        best[at] = state[:active[t]]
-        state[:active[t]] = came[at, state[:active[t]]]
-    return best
+    found = []
+    while walked:
+        best, state = walk_back(*walked.pop(), state)
+        found.append(best)
+    return np.concatenate(found[::-1]) if found else np.zeros(0, dtype=np.int64)
+
+
+def pieces_of(text: str, chars: int) -> Iterator[str]:
+    """A text in pieces of at most ``chars`` characters that end between words; only a longer word is cut."""
+    start = 0
+    while len(text) - start > chars:
+        end = start + chars
+        gap = end
+        while gap > start and text[gap - 1].isalpha():
+            gap -= 1
+        yield text[start:(end := gap if gap > start else end)]
+        start = end
+    yield text[start:]
+
+
+def runs_of_pieces(texts: list[str | None], chars: int) -> Iterator[tuple[int, int, Iterator[list[str]]]]:
+    """Texts in runs of about ``chars`` characters: first index, number of texts and the run's pieces.
+
+    Short texts share a run with one piece.  A longer text is a run of its own with several pieces.
+    """
+    for first, run in slices(texts, chars):
+        if len(run[-1]) <= chars:
+            yield first, len(run), iter([run])
+            continue
+        if run[:-1]:
+            yield first, len(run) - 1, iter([run[:-1]])
+        yield first + len(run) - 1, 1, ([piece] for piece in pieces_of(run[-1], chars))
+
+
+class RunWords:
+    """The words with letters of a run of texts: letters, first and last characters, and which fit each language."""
+
+    def __init__(self, known: LanguageModel, n: int):
+        self.known, self.n, self.offset = known, n, 0
+        self.counts = np.zeros(n, dtype=np.int64)
+        self.letters, self.starts, self.ends, self.likely = [], [], [], []
+
+    def scores(self, pieces: Iterator[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each piece's word scores by language with the texts' bounds, noting the words on the way."""
+        for texts in pieces:
+            data = Texts(texts)
+            at, codes = letters_and_trigrams(data)
+            new = np.ones(len(at), dtype=bool)
+            new[1:] = (np.diff(at) > 1) | data.firsts()[at[1:]]
+            word = np.flatnonzero(new)
+            first = at[word]
+            text = np.searchsorted(data.bounds, first, side="right") - 1
+            shift = self.offset - data.bounds[text]
+            letters = np.diff(np.append(word, len(at)))
+            self.letters.append(letters.astype(np.int32))
+            self.starts.append((first + shift).astype(np.int32))
+            self.ends.append((first + letters + shift).astype(np.int32))
+            counts = np.bincount(text, minlength=self.n)
+            self.counts += counts
+            self.offset += len(data.codes)
+            known = self.known
+            found = np.zeros((len(word), len(known.languages)), dtype=np.float32)
+            if found.size:
+                found = np.add.reduceat(known.trigrams[codes], word, axis=0) + known.by_script[scripts()[data.codes[first]]]
+            self.likely.append(np.packbits(found > -np.log(TRIGRAMS) * letters[:, None], axis=1))
+            yield found, np.concatenate([[0], np.cumsum(counts)])
+
+    def fits(self, best: np.ndarray) -> np.ndarray:
+        """Whether each word is likelier in its language than by chance."""
+        bits = np.concatenate(self.likely)
+        return (bits[np.arange(len(best)), best >> 3] >> (7 - (best & 7))) & 1
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12.0, with_spans: bool = True,
@@ -171,7 +279,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12
     each stretch.  ``with_fit=True`` adds ``fit``: the share of letters in words
     that are likelier in their language than by chance.  A null text, one without letters, or any text under a
     model without languages is ``und`` with score 0 and no spans.  Only texts
-    are looked at, so repeated rows are alike.
+    are looked at, so repeated rows are alike.  A very long text is read in
+    pieces that hand on the path's state, so its spans are those of the whole.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -179,48 +288,33 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12
         import pyarrow as pa
 
         known = shared.value
+        k = len(known.languages)
         names = [*known.languages, UNDETERMINED]
-        for keys, run in ((batch.column(0).slice(first, len(run)), run) for batch in batches
-                          for first, run in slices(batch.column(1).to_pylist(), PATH_CHARS)):
-            scores, weights, starts, ends, counts = [], [], [], [], []
-            for _, texts in slices(run):
-                data = Texts(texts)
-                at, codes = letters_and_trigrams(data)
-                # Words with letters are what the path runs over.
-                new = np.ones(len(at), dtype=bool)
-                new[1:] = (np.diff(at) > 1) | data.firsts()[at[1:]]
-                word = np.flatnonzero(new)
-                first = at[word]
-                ends.append(at[np.append(word[1:], len(at)) - 1] + 1 if len(at) else at)
-                text = np.searchsorted(data.bounds, first, side="right") - 1
-                if len(word) and known.languages:
-                    scores.append(np.add.reduceat(known.trigrams[codes], word, axis=0) + known.by_script[scripts()[data.codes[first]]])
-                weights.append(np.diff(np.append(word, len(at))))
-                starts.append(first - data.bounds[text])
-                ends[-1] = ends[-1] - data.bounds[text]
-                counts.append(np.bincount(text, minlength=len(texts)))
-            n, k = len(run), len(known.languages)
-            bounds = np.concatenate([[0], np.cumsum(np.concatenate(counts or [np.zeros(0, np.int64)]))]).astype(np.int64)
-            if k and bounds[-1]:
-                weights, starts, ends = (np.concatenate(x) for x in (weights, starts, ends))
-                scores = np.concatenate(scores)
-                best = best_paths(scores, bounds, switch)
-                likely = scores[np.arange(len(best)), best] > -np.log(TRIGRAMS) * weights
-                fit = sums_by_text(np.where(likely, weights, 0)[:, None], bounds)[:, 0]
-                votes = sums_by_text(np.where(best[:, None] == np.arange(k), weights[:, None], 0), bounds)
+        chars = min(SLICE_CHARS, SCORES_HELD // max(k, 1))
+        for keys, (first, n, pieces) in ((batch.column(0), run) for batch in batches
+                                         for run in runs_of_pieces(batch.column(1).to_pylist(), chars)):
+            words = RunWords(known, n)
+            if k:
+                best = best_paths(words.scores(pieces), n, k, switch)
             else:
-                best, votes, bounds = np.zeros(0, dtype=np.int64), np.zeros((n, max(k, 1))), np.zeros(n + 1, dtype=np.int64)
-                fit = np.zeros(n)
+                best = np.zeros(0, dtype=np.int64)
+            bounds = np.concatenate([[0], np.cumsum(words.counts)])
+            fit, votes = np.zeros(n), np.zeros((n, max(k, 1)))
+            if len(best):
+                weights = np.concatenate(words.letters)
+                text = np.repeat(np.arange(n), words.counts)
+                fit = np.bincount(text, weights * words.fits(best), minlength=n)
+                votes = np.bincount(text * k + best, weights, minlength=n * k).reshape(n, k)
             letters = votes.sum(1)
             top = np.where(letters > 0, votes.argmax(1), k)
-            out = [keys, pa.array([names[i] for i in top], pa.string()), pa.array(votes.max(1) / np.maximum(letters, 1))]
+            out = [keys.slice(first, n), pa.array([names[i] for i in top], pa.string()), pa.array(votes.max(1) / np.maximum(letters, 1))]
             if with_spans:
                 fresh = np.ones(len(best), dtype=bool)
-                fresh[1:] = np.diff(best) != 0
+                fresh[1:] = np.diff(best.astype(np.int32)) != 0
                 fresh[bounds[:-1][np.diff(bounds) > 0]] = True
                 span = np.flatnonzero(fresh)
                 last = np.append(span[1:], len(best)) - 1
-                begin, stop = (starts[span], ends[last]) if len(span) else (span, span)
+                begin, stop = (np.concatenate(words.starts)[span], np.concatenate(words.ends)[last]) if len(span) else (span, span)
                 parts = pa.StructArray.from_arrays([pa.array(begin.astype(np.int32)), pa.array((stop - begin).astype(np.int32)),
                                                     pa.array([names[i] for i in best[span]], pa.string())], ["start", "length", "lang"])
                 out.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(span, bounds).astype(np.int32)), parts))

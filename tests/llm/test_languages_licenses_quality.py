@@ -49,13 +49,29 @@ def test_best_paths_equal_brute_force():
     sizes = [0, 1, 5, 3, 0, 6]
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     scores = rng.standard_normal((bounds[-1], 3)).astype(np.float32) * 3
-    found = language.best_paths(scores, bounds, 2.0)
+    found = language.best_paths([(scores, bounds)], len(sizes), 3, 2.0)
     for a, b in zip(bounds, bounds[1:]):
         value = lambda path: sum(scores[a + i, k] for i, k in enumerate(path)) - 2.0 * np.count_nonzero(np.diff(path))
         best = max(product(range(3), repeat=int(b - a)), key=value)
         assert value(found[a:b]) >= value(best) - 1e-4
 
 
+def test_long_texts_have_the_same_spans_in_pieces(spark, monkeypatch):
+    # Made-up words of two languages, changing every few hundred words.
+    rng = np.random.default_rng(2)
+    words = {"en": ["the", "house", "this", "thing", "with"], "de": ["der", "garten", "und", "einem", "zwischen"]}
+    docs = spark.createDataFrame([(i, " ".join(w * 9), lang) for i, (lang, w) in enumerate(words.items())], "doc_id long, text string, lang string")
+    model = language.train_languages(docs)
+    long = " ".join(" ".join(rng.choice(words[lang], 300)) for lang in ["en", "de"] * 20)
+    rows = spark.createDataFrame([(1, "the house"), (2, long), (3, "x" * 5000), (4, "und der garten")], "doc_id long, text string")
+    whole = language.identify_languages(rows, model, with_fit=True).collect()
+    monkeypatch.setattr(language, "SCORES_HELD", 2000)
+    in_pieces = language.identify_languages(rows, model, with_fit=True).collect()
+    assert len(whole[1].spans) == 40
+    assert [r for r in in_pieces if r.doc_id != 3] == [r for r in whole if r.doc_id != 3]
+    assert [(s.start, s.length) for s in in_pieces[2].spans] == [(0, 5000)]
+
+
 def test_licences_are_found_in_any_dress(spark):
     mit = TEXTS["MIT"][0]
     rows = [
