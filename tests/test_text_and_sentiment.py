@@ -40,15 +40,14 @@ def test_media_kinds(spark):
 
 
 def test_links(spark):
-    # A bare host counts only when the token ends right after it (or at / ? # :),
-    # so "foo.io." at the end of a sentence is not a link.
+    # A bare host counts when only punctuation follows it, as "foo.io." at the end of a sentence.
     texts = ["go to HTTPS://Example.com/x?y=1, then www.test.example!",
              "(see:https://a.io/p)", "site.test and example.org/path and foo.io.",
              "mail me at a@b.com", "nope.exe"]
     rows = enrich.extract_links(msgs(spark, *texts)).orderBy("msg_seq", "pos").collect()
     assert [(r.msg_seq, r.link) for r in rows] == [
         (0, "HTTPS://Example.com/x?y=1"), (0, "www.test.example"),
-        (1, "https://a.io/p"), (2, "example.org/path")]
+        (1, "https://a.io/p"), (2, "example.org/path"), (2, "foo.io")]
 
 
 def test_emoji_code_points(spark):
