@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import bpe, embedding_dedup, exact_dedup, language, licenses, minhash_dedup, packing, quality, token_files, warc
+from parley.llm import bpe, embedding_dedup, exact_dedup, language, licenses, minhash_dedup, mixing, packing, quality, token_files, warc
 from parley.plans.storage import run_folder
 from parley.sources.tables import read_table
 
@@ -90,3 +90,9 @@ def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights = quality.train_quality(docs, labels)
     return quality.rate_quality(docs, weights, host=F.col("source"), path=F.col("lang"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mixing.mix_sources(docs, mixing.repeating_weights(docs)).shares().withColumnRenamed("id", "doc_id")
