@@ -230,6 +230,13 @@ def runs_of_pieces(texts: list[str | None], chars: int) -> Iterator[tuple[int, i
         yield first + len(run) - 1, 1, ([piece] for piece in pieces_of(run[-1], chars))
 
 
+def by_length(batch) -> tuple:
+    """Ids and texts of a batch, shortest first: the texts of a run then take about as many steps as each other."""
+    texts = batch.column(1).to_pylist()
+    order = np.argsort([len(text or "") for text in texts], kind="stable")
+    return batch.column(0).take(order), [texts[i] for i in order.tolist()]
+
+
 class RunWords:
     """The words with letters of a run of texts: letters, first and last characters, and which fit each language."""
 
@@ -291,8 +298,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = 12
         k = len(known.languages)
         names = [*known.languages, UNDETERMINED]
         chars = min(SLICE_CHARS, SCORES_HELD // max(k, 1))
-        for keys, (first, n, pieces) in ((batch.column(0), run) for batch in batches
-                                         for run in runs_of_pieces(batch.column(1).to_pylist(), chars)):
+        for keys, (first, n, pieces) in ((keys, run) for keys, texts in map(by_length, batches) for run in runs_of_pieces(texts, chars)):
             words = RunWords(known, n)
             if k:
                 best = best_paths(words.scores(pieces), n, k, switch)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from parley.llm.texts import LETTER, SPACE, SYMBOL, Texts
 
 #: Chunks that a worker remembers; their ids take about 30 bytes each.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_500_000
 
 
 def broadcast_file(spark: SparkSession, path: str):

@@ -64,12 +64,12 @@ def test_long_texts_have_the_same_spans_in_pieces(spark, monkeypatch):
     model = language.train_languages(docs)
     long = " ".join(" ".join(rng.choice(words[lang], 300)) for lang in ["en", "de"] * 20)
     rows = spark.createDataFrame([(1, "the house"), (2, long), (3, "x" * 5000), (4, "und der garten")], "doc_id long, text string")
-    whole = language.identify_languages(rows, model, with_fit=True).collect()
+    whole = {r.doc_id: r for r in language.identify_languages(rows, model, with_fit=True).collect()}
     monkeypatch.setattr(language, "SCORES_HELD", 2000)
-    in_pieces = language.identify_languages(rows, model, with_fit=True).collect()
-    assert len(whole[1].spans) == 40
-    assert [r for r in in_pieces if r.doc_id != 3] == [r for r in whole if r.doc_id != 3]
-    assert [(s.start, s.length) for s in in_pieces[2].spans] == [(0, 5000)]
+    in_pieces = {r.doc_id: r for r in language.identify_languages(rows, model, with_fit=True).collect()}
+    assert len(whole[2].spans) == 40
+    assert all(in_pieces[i] == whole[i] for i in (1, 2, 4))
+    assert [(s.start, s.length) for s in in_pieces[3].spans] == [(0, 5000)]
 
 
 def test_licences_are_found_in_any_dress(spark):
