@@ -12,10 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import activity, anonymize, conversations, enrich, filters, inference, parse, rankings, sketches
+from parley.operators import activity, anonymize, conversations, enrich, filters, inference, learned, parse, phases, rankings, sketches
 from parley.operators import sentiment as S
 from parley.sources import exports as EX
-from parley.plans import ingest, reports, scoring, storage
+from parley.plans import analysis, history, influence, ingest, reports, scoring, search, storage, summaries, topics
 from parley.sources import sinks, tables
 
 MESSAGE_COLUMNS = ("chat_id", "msg_seq", "ts", "author", "message", "loaded_at")
@@ -432,21 +432,40 @@ def incremental_scoring(spark: SparkSession, d: str, out: str | None = None) ->
     return rows
 
 
-def model_sentiment(spark: SparkSession, d: str) -> DataFrame:
-    """Class scores from a classifier built on the weighted lexicon."""
+def _learned_classifier(spark, d) -> tuple[str, inference.Loader]:
+    """A classifier learned from recorded outputs; one built on the weighted lexicon where nothing is recorded."""
     lex = _lexicon(spark, d)
-    return inference.model_sentiment(
-        _messages(spark, d), inference.lexicon_classifier_loader(lex.word_weights()), "lexicon-softmax"
-    ).select("chat_id", "msg_seq", "model", "class_scores")
+    labelled = learned.labelled_rows(S.score_from_model_outputs(_messages(spark, d), tables.model_outputs(spark, d), lex))
+    model = learned.train_sentiment_model(labelled)
+    if model is None:
+        return "lexicon-softmax", inference.lexicon_classifier_loader(lex.word_weights())
+    return "learned-words", learned.learned_classifier_loader(learned.word_weights(model, labelled))
+
+
+def train_sentiment_model(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Learn from recorded classifier outputs, store the model and its evaluation, and label every message with it."""
+    out = out or storage.run_folder(spark, "train_sentiment_model")
+    msgs, lex = _messages(spark, d), _lexicon(spark, d)
+    recorded = learned.labelled_rows(S.score_from_model_outputs(msgs, tables.model_outputs(spark, d), lex))
+    labelled = spark.read.parquet(sinks.commit_attempt(recorded.select("message", "sentiment_text", "sentiment_label", "held_out"), f"{out}/labelled"))
+    model = learned.train_sentiment_model(labelled)
+    if model is not None:
+        model.write().save(f"{out}/model/{uuid.uuid4().hex}")
+    sinks.commit_attempt(learned.evaluate(labelled, model, lex), f"{out}/evaluation")
+    sinks.commit_attempt(learned.label_messages(msgs, model, labelled), f"{out}/messages")
+    return sinks.read_committed(spark, f"{out}/messages").select(
+        "chat_id", "msg_seq", "message", "sentiment_label", "sentiment_score", "held_out")
+
+
+def model_sentiment(spark: SparkSession, d: str) -> DataFrame:
+    """Class scores from a classifier learned from recorded outputs."""
+    name, loader = _learned_classifier(spark, d)
+    return inference.model_sentiment(_messages(spark, d), loader, name).select("chat_id", "msg_seq", "model", "class_scores")
 
 
 def score_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Live scoring: first working classifier per batch, lexicon fallback."""
-    lex = _lexicon(spark, d)
-    return inference.score_sentiment(
-        _messages(spark, d), [("lexicon-softmax", inference.lexicon_classifier_loader(lex.word_weights()))],
-        lex,
-    ).select(*MESSAGE_COLUMNS, "sentiment_label", "sentiment_score", "polarity_score", "scorer")
+    return inference.score_sentiment(_messages(spark, d), [_learned_classifier(spark, d)], _lexicon(spark, d)).select(*MESSAGE_COLUMNS, "sentiment_label", "sentiment_score", "polarity_score", "scorer")
 
 
 # ---------------------------------------------------------------- outputs --
@@ -565,3 +584,56 @@ def anonymize_messages(spark: SparkSession, d: str, out: str | None = None) -> D
     out = out or storage.run_folder(spark, "anonymize_messages")
     sinks.commit_attempt(anonymize.anonymize_messages(_messages(spark, d)), f"{out}/messages")
     return sinks.read_committed(spark, f"{out}/messages").select(*MESSAGE_COLUMNS)
+
+
+def influential_participants(spark: SparkSession, d: str) -> DataFrame:
+    """Who drives each chat: people answered by those who are much answered themselves."""
+    return influence.influential_participants(reply_network(spark, d))
+
+
+def activity_percentiles(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Store daily summaries of message lengths and waits; percentiles by month and over all time from them."""
+    out = out or storage.run_folder(spark, "activity_percentiles")
+    sinks.commit_attempt(summaries.daily_summaries(_messages(spark, d)), f"{out}/days")
+    return summaries.activity_percentiles(sinks.read_committed(spark, f"{out}/days"))
+
+
+# ------------------------------------------------------ phases and topics --
+
+def activity_bursts(spark: SparkSession, d: str, as_of_year: int = 2025) -> DataFrame:
+    """Periods in which a chat was far busier than usual."""
+    return phases.activity_bursts(filters.validate_messages(_messages(spark, d), as_of_year)[0])
+
+
+def sentiment_change_points(spark: SparkSession, d: str) -> DataFrame:
+    """When the mood of a chat shifted for good."""
+    return phases.sentiment_change_points(_scored(spark, d))
+
+
+def chat_topics(spark: SparkSession, d: str) -> DataFrame:
+    """Topics found over all chats, their leading words and their share of each chat."""
+    return topics.chat_topics(_messages(spark, d), _stopwords(spark, d))
+
+
+# --------------------------------------------------------- whole histories --
+
+def analyze_exports(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """From export files to every table, CSV and report; a later run with the same ``out`` analyses changed chats only."""
+    out = out or storage.run_folder(spark, "analyze_exports")
+    return analysis.analyze_exports(tables.exports(spark, d), _stopwords(spark, d), tables.lexicon(spark, d), out)
+
+
+def combine_exports(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Write and return the complete history of each chat from all its exports."""
+    out = out or storage.run_folder(spark, "combine_exports")
+    found = history.combine_exports(tables.exports(spark, d))
+    sinks.commit_attempt(found, f"{out}/history")
+    return sinks.read_committed(spark, f"{out}/history").select(*found.columns)
+
+
+def search_messages(spark: SparkSession, d: str, out: str | None = None,
+                    queries: tuple[str, ...] = ("thanks problem", "CAFÉ", '"the best"')) -> DataFrame:
+    """Index all messages and return those that match the queries, with their relevance."""
+    out = out or storage.run_folder(spark, "search_messages")
+    search.build_index(_messages(spark, d), out)
+    return search.search_index(spark, out, queries)

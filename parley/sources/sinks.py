@@ -30,14 +30,19 @@ def _safe(key: str) -> str:
 
 
 def commit_attempt(df: DataFrame, root: str, key: str = "table", partition_by: Sequence[str] = (),
-                   fmt: str = "parquet", options: dict | None = None) -> str:
-    """Write ``df`` as a new attempt of ``key`` under ``root`` and commit it."""
+                   fmt: str = "parquet", options: dict | None = None, sort_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new attempt of ``key`` under ``root`` and commit it.
+
+    ``sort_by`` orders the rows within each folder of ``partition_by``.
+    """
     spark = df.sparkSession
     attempt = f"{root.rstrip('/')}/data/key={_safe(key)}/attempt={uuid.uuid4().hex}"
     if partition_by:
         # Rebalance on the partition keys: adaptive execution sizes the write
         # tasks, so each folder gets a few full files, not one per task.
         df = df.hint("rebalance", *partition_by)
+        if sort_by:
+            df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -77,14 +82,14 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType | str |
     return reader.load(paths)
 
 
-def write_csv(df: DataFrame, root: str) -> str:
-    """Write ``df`` as CSV with a header and commit it; returns the attempt.
+def write_csv(df: DataFrame, root: str, key: str = "table") -> str:
+    """Write ``df`` as CSV with a header and commit it as ``key``; returns the attempt.
 
     Values are written as they are (no trimming), quotes inside values are
     doubled and values with line breaks are quoted, so reading back with
     :func:`read_csv` returns the same rows.
     """
-    return commit_attempt(df, root, fmt="csv", options=CSV_OPTIONS)
+    return commit_attempt(df, root, key, fmt="csv", options=CSV_OPTIONS)
 
 
 CSV_OPTIONS = {
@@ -112,10 +117,14 @@ def read_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
     Null and empty strings stay distinct: nulls were written as nothing and
     empty strings as a quoted empty field.
     """
-    opts = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK)
-    df = read_committed(spark, root, schema, fmt="csv", options=opts)
-    if df is None:
-        return None
+    paths = sorted(committed_attempts(spark, root).values())
+    return csv_rows(spark, paths, schema) if paths else None
+
+
+def csv_rows(spark: SparkSession, paths: Sequence[str], schema: T.StructType, base: str | None = None) -> DataFrame:
+    """Rows of written CSV attempts; with their ``base`` folder also the folders' keys, if the schema has them."""
+    opts = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK, **({"basePath": base} if base else {}))
+    df = spark.read.options(**opts).schema(schema).csv(list(paths))
     fixes = {f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
              for f in schema.fields if isinstance(f.dataType, T.StringType)}
     return df.withColumns(fixes)
