@@ -25,7 +25,7 @@ from parley.schema import SENTIMENT_LABELS
 TEACHERS = ("xlm-sent-3", "tw-sent-3")
 
 #: Words are hashed to so many features.
-FEATURES = 1 << 18
+FEATURES = 1 << 17
 
 #: One labelled text in so many is held out.
 HELD_OUT = 5
@@ -68,7 +68,7 @@ def train_sentiment_model(labelled: DataFrame) -> LogisticRegressionModel | None
         # Half a standard deviation is the most that a label's share can vary by.
         penalty = CHANCE * 0.5 / total ** 0.5
         return LogisticRegression(featuresCol=_FEATURES, labelCol="label", weightCol="weight", family="multinomial",
-                                  regParam=penalty, elasticNetParam=1.0, maxIter=60).fit(rows)
+                                  regParam=penalty, elasticNetParam=1.0, maxIter=60, tol=1e-4).fit(rows)
     finally:
         rows.unpersist()
 

@@ -33,10 +33,12 @@ def influential_participants(replies: DataFrame, error: float = 0.001) -> DataFr
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    links = stored(replies.select("chat_id", "author", "answered_author", (F.col("percent") / 100).alias("part")), "links")
+    links = replies.select("chat_id", "author", "answered_author", (F.col("percent") / 100).alias("part"))
     people = links.select("chat_id", "author").union(links.select("chat_id", "answered_author")).distinct()
+    # A link without a part leads from everyone to themselves, so that a step reads the weights once.
+    links = stored(links.union(people.select("chat_id", "author", "author", F.lit(None).cast("double"))), "links")
     # Weights are relative: 1 for everyone, and what answers pass on.  They become shares at the end.
-    weights = stored(people.select("*", F.lit(1 / (1 - PASSED_ON)).alias("weight"), F.lit(1.0).alias("before")), "round-0")
+    weights = stored(links.where("part IS NULL").select("chat_id", "author", F.lit(1 / (1 - PASSED_ON)).alias("weight"), F.lit(1.0).alias("before")), "round-0")
     number = 0
     while True:
         missing = F.sum(F.abs(F.col("weight") - F.col("before"))) / STEP / (1 - PASSED_ON)
@@ -51,7 +53,9 @@ def influential_participants(replies: DataFrame, error: float = 0.001) -> DataFr
 
 def step(weights: DataFrame, links: DataFrame) -> DataFrame:
     """Pass weight on once along all answers."""
-    own = weights.select("chat_id", "author", (F.col("weight") * (1 - STEP) + STEP).alias("weight"), F.col("weight").alias("before"))
-    passed = weights.join(links, ["chat_id", "author"]).select(
-        "chat_id", F.col("answered_author").alias("author"), (F.col("weight") * F.col("part") * PASSED_ON * STEP).alias("weight"), F.lit(0.0).alias("before"))
-    return own.union(passed).groupBy("chat_id", "author").agg(F.sum("weight").alias("weight"), F.sum("before").alias("before"))
+    kept = F.col("part").isNull()
+    return weights.join(links, ["chat_id", "author"]).select(
+        "chat_id", F.col("answered_author").alias("author"),
+        F.when(kept, F.col("weight") * (1 - STEP) + STEP).otherwise(F.col("weight") * F.col("part") * PASSED_ON * STEP).alias("weight"),
+        F.when(kept, F.col("weight")).otherwise(0.0).alias("before"),
+    ).groupBy("chat_id", "author").agg(F.sum("weight").alias("weight"), F.sum("before").alias("before"))
