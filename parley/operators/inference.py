@@ -55,16 +55,16 @@ def classify(text: Column, loader: Loader, batch_size: int = 8) -> Column:
     """Class scores of ``text`` from one classifier; null where a batch failed."""
     @pandas_udf(CLASS_SCORES_TYPE)
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = None
+        try:
+            model = loader()
+        except Exception:
+            model = None
         for texts in batches:
             values = [None if t is None or (isinstance(t, float) and math.isnan(t)) else t
                       for t in texts.tolist()]
             if model is None:
-                try:
-                    model = loader()
-                except Exception:
-                    yield pd.Series([None] * len(values), dtype=object)
-                    continue
+                yield pd.Series([None] * len(values), dtype=object)
+                continue
             yield pd.Series(_run(model, values, batch_size), dtype=object)
     return scores(text)
 

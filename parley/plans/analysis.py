@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import activity, filters, parse, rankings
+from parley.operators import activity, parse, rankings
 from parley.operators import sentiment as S
 from parley.plans import ingest, reports
 from parley.sources import exports as EX

@@ -54,6 +54,14 @@ def test_classifier_reads_whole_texts_and_can_be_neutral(spark):
     assert [r.sentiment_label for r in found] == ["neutral", "positive", "negative"]
 
 
-def test_scored_messages_are_mostly_neutral(spark, sf001):
-    counts = {r.sentiment_label: r.n for r in jobs.score_sentiment(spark, sf001).groupBy("sentiment_label").agg(F.count("*").alias("n")).collect()}
+def test_messages_scored_by_lexicon_weights_are_mostly_neutral(spark, sf001):
+    lex = S.Lexicon(spark.read.parquet(f"{sf001}/sentiment_lexicon.parquet"))
+    messages = spark.read.parquet(f"{sf001}/chat_messages.parquet")
+    scored = inference.score_sentiment(messages, [("softmax", inference.lexicon_classifier_loader(lex.word_weights()))], lex)
+    counts = {r.sentiment_label: r.n for r in scored.groupBy("sentiment_label").agg(F.count("*").alias("n")).collect()}
     assert counts["neutral"] > counts["negative"] > 0 and counts["positive"] > 0
+
+
+def test_live_scoring_uses_the_learned_classifier(spark, sf001):
+    scorers = {r.scorer: r["count"] for r in jobs.score_sentiment(spark, sf001).groupBy("scorer").count().collect()}
+    assert set(scorers) == {"learned-words", "short"} and scorers["learned-words"] > scorers["short"]

@@ -11,7 +11,8 @@ from parley.plans import jobs
 PYTHON_JOBS = {"model_sentiment", "score_sentiment", "approx_top_words"}
 WRITING_JOBS = {"ingest_exports", "incremental_ingest", "merge_chat_messages", "quarantine_exports",
                 "validate_messages", "score_messages", "incremental_scoring", "export_messages_csv",
-                "write_reports"}
+                "write_reports", "analyze_exports", "combine_exports", "search_messages", "train_sentiment_model",
+                "activity_percentiles", "influential_participants", "chat_topics"}
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if f.__module__ == jobs.__name__ and not n.startswith("_")
               and n not in WRITING_JOBS)
