@@ -153,6 +153,23 @@ def test_vectors_match_all_pairs(spark):
     assert embedding_dedup.find_near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_repeated_ids_and_equal_vectors_link_row_by_row(spark):
+    rows = [(3, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [1.0, 0.1]), (5, [0.0, 1.0]), (5, [0.1, 1.0]), (7, [-1.0, 0.0]), (7, [0.0, -1.0]), (None, [1.0, 0.0])]
+    vectors = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<float>, component string")
+    found = embedding_dedup.find_near_vectors(vectors).collect()
+    assert sorted(map(repr, ((r.vec_id, r.n_links, r.component_id, r.kept) for r in found))) == sorted(map(repr, [
+        (3, 2, 2, False), (3, 2, 2, False), (2, 2, 2, True), (5, 1, 5, True), (5, 1, 5, True), (7, 0, 7, True), (7, 0, 7, True), (None, 0, None, True)]))
+
+
+def test_comparisons_of_unrelated_vectors_grow_slower_than_the_table():
+    unrelated = []
+    for rows in (10_000, 10_000_000):
+        projections, tables = embedding_dedup.plan_tables(rows, 0.9)
+        assert 1 - (1 - embedding_dedup.shared_step(0.9) ** projections) ** tables >= 0.95
+        unrelated.append(rows * tables * embedding_dedup.shared_step(0) ** projections)
+    assert unrelated[1] < 10 * unrelated[0]
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     html = ["<p>é</p>", "<p>é</p>", None, "", "x" * 600_000, "a\r\n\r\nb", "<p>é</p>", "one"]
