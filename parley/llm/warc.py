@@ -89,14 +89,16 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     with the largest id is a response and the others revisit it.  A null
     payload counts as empty and a null address becomes ``about:blank``; a
     page with a null id, or one that repeats the largest id, is a response.
+    Pages that share an id but not a payload are told apart by the payload.
     Tasks write under names of their own; only listed archives count.
     """
     page = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
+    page = page.withColumn("code", F.xxhash64("html"))
     digests = stored(page.where(F.octet_length("html") >= min_revisit_bytes)
-                     .select("id", F.sha2(F.col("html").cast("binary"), 256).alias("digest")), "page-digests")
+                     .select("id", "code", F.sha2(F.col("html").cast("binary"), 256).alias("digest")), "page-digests")
     groups = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     # The stored list's size decides whether the pages must be moved for it.
-    revisits = stored(look_up(digests, groups, "digest", "id").where("id < refers_to").select("id", "refers_to").distinct(), "revisits")
+    revisits = stored(look_up(digests, groups, "digest", "id").where("id < refers_to").select("id", "code", "refers_to").distinct(), "revisits")
 
     def write(batches):
         import pyarrow as pa
@@ -116,7 +118,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
             out.close()
             yield pa.RecordBatch.from_pylist([{"path": path, "n_records": n}])
 
-    return stored(page.join(revisits, "id", "left").mapInArrow(write, "path string, n_records long"), "archives")
+    written = page.join(revisits, ["id", "code"], "left").select("id", "url", "html", "refers_to")
+    return stored(written.mapInArrow(write, "path string, n_records long"), "archives")
 
 
 def read_archives(archives: DataFrame, id_type: str = "long", with_payload: bool = True) -> DataFrame:
