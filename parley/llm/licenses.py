@@ -90,24 +90,28 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     ``docs``: id, ``text_license`` (the licence that the whole text is, or
     null) and ``licenses`` (all found, sorted, possibly empty).  A text
     without words is no licence; of several known licences with one canonical
-    text the first by name counts.  Repeated rows are alike.
+    text the first by name counts.  Repeated rows are alike; rows that share
+    an id, or have none, are told apart by their texts.
     """
     digests = (known.where(F.length(canonical(F.col("text"))) > 0)
                .groupBy(digest(canonical(F.col("text"))).alias("digest")).agg(F.min("license").alias("license")))
     text = F.replace(F.regexp_replace(F.coalesce(text_col, F.lit("")), "\r\n?", "\n"), F.lit(PARAGRAPH), F.lit(" "))
     # Each text is cleaned once, then cut at the borders that cleaning keeps.
     marked = F.regexp_replace(text, r"\n[ \t]*\n\s*", f"\n{PARAGRAPH}\n")
-    rows = docs.select(F.col(id_col).alias("id"), cleaned(marked).alias("text"))
+    code = F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("code")
+    rows = docs.select(F.col(id_col).alias("id"), code, cleaned(marked).alias("text"))
     parts = F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))),
         # A text without such a border is covered as a whole.
         *(F.transform(F.filter(F.split("text", border), lambda part: (part != F.col("text")) & (part != "")),
                       lambda part: F.struct(F.lit(False).alias("whole"), part.alias("part")))
           for border in (PARAGRAPH, r"[\n\f]")))
-    found = (rows.select("id", F.explode(parts).alias("p")).select("id", "p.whole", digest(usual_spelling(F.col("p.part"))).alias("digest"))
+    found = (rows.select("id", "code", F.explode(parts).alias("p")).select("id", "code", "p.whole", digest(usual_spelling(F.col("p.part"))).alias("digest"))
              .join(digests, "digest")
-             .groupBy("id").agg(F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
+             .groupBy("id", "code").agg(F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
                                 F.sort_array(F.collect_set("license")).alias("licenses")))
-    result = docs.select(F.col(id_col).alias("id")).join(found.withColumnRenamed("id", "found_id"), F.col("id").eqNullSafe(F.col("found_id")), "left")
+    found = found.withColumnsRenamed({"id": "found_id", "code": "found_code"})
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("code") == F.col("found_code"))
+    result = docs.select(F.col(id_col).alias("id"), code).join(found, same, "left")
     return result.select(F.col("id").alias(id_col), "text_license",
                          F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"))
