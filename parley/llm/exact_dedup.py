@@ -47,9 +47,10 @@ def find_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
 
     One row for each row of ``docs``: id, ``keep_id`` (the row that stays: of
     an earlier batch, or the smallest id of this one), ``group_size`` (rows
-    of this batch with the text), ``kept`` and ``text_sha256``.  A row with a
-    null id stays only if no other row has its text.  Repeated rows count
-    each.  Other columns of ``docs`` play no part.
+    of this batch with the text), ``kept`` and ``text_sha256``.  Rows that
+    share an id can't be told apart, so of equal texts all rows with the
+    smallest id stay; rows with a null id stay where no row with an id has
+    their text.  Repeated rows count each.  Other columns play no part.
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")), "digests")
     groups = stored(rows.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "digest-groups")

@@ -92,6 +92,13 @@ def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.rate_quality(docs, weights, host=F.col("source"), path=F.col("lang"))
 
 
+def rate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each web page is good, by its visible text, host and path, as learned from rated documents."""
+    weights = quality.train_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    pages = read_table(spark, tables_dir, "pages").withColumn("text", quality.visible_text(F.col("html")))
+    return quality.rate_quality(pages, weights, *quality.site_of(F.col("url")), id_col="page_id")
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, tables_dir, "documents")

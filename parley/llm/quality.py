@@ -96,19 +96,34 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def shrunk(stats: DataFrame) -> DataFrame:
-    """Posterior mean of each group in ``stats`` (``n, total, prior``) under a beta prior centred on its parent's mean.
+def prior_weight(stats: DataFrame) -> Column:
+    """How many rows the parent's mean counts for in a group's posterior, from the groups in ``stats`` (``n, total, prior``).
 
-    The prior's weight comes from the data: the more the groups' means differ
-    beyond what their sizes explain, the less they are drawn to the parent.
+    The more the groups' means differ beyond what their sizes explain, the
+    less they are drawn to the parent.
     """
     mean = F.col("total") / F.col("n")
     spread = stats.agg(F.sum(F.col("n") * (mean - F.col("prior")) ** 2).alias("between"), F.sum(F.col("prior") * (1 - F.col("prior"))).alias("chance"),
-                        F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("prior") * (1 - F.col("prior"))).alias("all")).first()
+                       F.sum(F.col("n") * F.col("prior") * (1 - F.col("prior"))).alias("all")).first()
     # Method of moments: between = chance + (rows' variance) * between-group share.
     rho = min(0.5, max(1e-4, ((spread["between"] or 0) - (spread["chance"] or 0)) / (spread["all"] or 1)))
-    weight = F.lit(1 / rho - 1)
-    return stats.withColumn("posterior", (F.col("total") + weight * F.col("prior")) / (F.col("n") + weight))
+    return F.lit(1 / rho - 1)
+
+
+def posterior(total: Column, n: Column, prior: Column, weight: Column) -> Column:
+    """Posterior mean of a group under a beta prior centred on its parent's mean."""
+    return (total + weight * prior) / (n + weight)
+
+
+def visible_text(html: Column) -> Column:
+    """A page without its tags, comments, scripts and styles."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+
+
+def site_of(url: Column) -> tuple[Column, Column]:
+    """The host of an address, without ``www.`` or ``m.``, and the first part of its path; null where it has none."""
+    host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^(www|m)\.", "")
+    return host, F.nullif(F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/+([^/]+)", 1), F.lit(""))
 
 
 def rate_quality(docs: DataFrame, weights: np.ndarray, host: Column, path: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -116,12 +131,12 @@ def rate_quality(docs: DataFrame, weights: np.ndarray, host: Column, path: Colum
     """The probability that each document is good, from its text, its host and its path.
 
     ``host`` and ``path`` are columns of ``docs`` that say where a document
-    comes from.  Every document's text evidence is summed by path, by host and
-    over all; sparse paths are drawn to their host and sparse hosts to the
-    whole.  One row for each row of ``docs``: id, ``text_quality`` (from the
+    comes from.  The text evidence of all other documents is summed by path,
+    by host and over all; sparse paths are drawn to their host and sparse
+    hosts to the whole.  One row for each row of ``docs``: id, ``text_quality`` (from the
     text alone), ``site_quality`` (from where it stands), ``quality`` (both)
     and ``kept`` (``threshold`` or more).  A text that is null or empty has
-    quality 0.  Null hosts or paths form one group each; repeated rows count
+    quality 0, and counts for no site.  Null hosts or paths form one group each; repeated rows count
     each and are alike.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -139,13 +154,18 @@ def rate_quality(docs: DataFrame, weights: np.ndarray, host: Column, path: Colum
     judged = stored(named.mapInArrow(judge, f"id {kind}, host string, path string, p double, blank boolean")
                     .withColumn("place", F.xxhash64("host", "path")), "text-evidence")
     paths = stored(judged.where("NOT blank").groupBy("place", "host").agg(F.count("*").alias("n"), F.sum("p").alias("total")), "path-evidence")
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    usual = paths.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5
-    host_prior = shrunk(hosts.withColumn("prior", F.lit(usual))).select("host", F.col("posterior").alias("prior"))
-    sites = stored(shrunk(paths.join(host_prior, "host")).select("place", F.col("posterior").alias("site_quality")), "site-quality")
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("total").alias("host_total"))
+    usual = F.lit(paths.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5)
+    host_weight = prior_weight(hosts.select(F.col("host_n").alias("n"), F.col("host_total").alias("total"), usual.alias("prior")))
+    sites = stored(paths.join(hosts, "host").drop("host"), "site-evidence")
+    host_mean = lambda own, one: posterior(F.col("host_total") - own, F.col("host_n") - one, usual, host_weight)
+    path_weight = prior_weight(sites.withColumn("prior", host_mean(F.lit(0), F.lit(0))))
+    # A document's own evidence is left out of its site's, else it would count twice.
+    own, one = F.when(F.col("blank"), 0.0).otherwise(F.col("p")), F.when(F.col("blank"), 0).otherwise(1)
+    site = F.coalesce(posterior(F.col("total") - own, F.col("n") - one, host_mean(own, one), path_weight), usual)
+    judged = look_up(judged, sites, "place", "id").withColumn("site_quality", F.least(F.greatest(site, F.lit(1e-6)), F.lit(1 - 1e-6)))
     # The text's evidence already assumes the usual share of good documents.
-    total = log_odds(F.col("p")) + log_odds(F.col("site_quality")) - log_odds(F.lit(min(max(usual, 1e-6), 1 - 1e-6)))
+    total = log_odds(F.col("p")) + log_odds(F.col("site_quality")) - log_odds(F.least(F.greatest(usual, F.lit(1e-6)), F.lit(1 - 1e-6)))
     quality = F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-total)))
-    return (look_up(judged, sites, "place", "id")
-            .select(F.col("id").alias(id_col), F.when(F.col("blank"), 0.0).otherwise(F.col("p")).alias("text_quality"), "site_quality",
+    return (judged.select(F.col("id").alias(id_col), F.when(F.col("blank"), 0.0).otherwise(F.col("p")).alias("text_quality"), "site_quality",
                     quality.alias("quality"), (quality >= threshold).alias("kept")))

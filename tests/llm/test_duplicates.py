@@ -71,6 +71,13 @@ def shingles(text):
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
 
 
+def test_exact_copies_without_ids(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a  b"), (None, "c"), (4, "c")], "doc_id long, text string")
+    found = exact_dedup.find_duplicates(docs, exact_dedup.new_index(docs)).collect()
+    assert sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in found) == [
+        ("4", "4", 2, True), ("None", "4", 2, False), ("None", "None", 2, True), ("None", "None", 2, True)]
+
+
 def test_near_duplicates_are_grouped_and_others_left_alone(spark):
     # Made-up prose: base texts, edited copies and texts that only share a passage.
     rng = random.Random(3)
@@ -201,6 +208,12 @@ def test_no_pages_give_no_records(pages, scratch):
     assert warc.read_archives(warc.write_archives(pages.limit(0), scratch)).count() == 0
 
 
+def test_pages_that_share_an_id_give_one_record_each(spark, scratch):
+    rows = [(1, "u", "<p>one</p>"), (1, "u", "<p>two</p>"), (2, "u", "<p>one</p>"), (3, "u", "<p>two</p>")]
+    found = warc.read_archives(warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch)).collect()
+    assert sorted((r.page_id, r.refers_to or 0) for r in found) == [(1, 2), (1, 3), (2, 0), (3, 0)]
+
+
 def test_a_damaged_record_is_not_intact():
     record = warc.record_bytes(1, "u", b"hello", None, "2025-01-01T00:00:00Z")
     assert warc.parse_record(record)["intact"]

@@ -3,6 +3,7 @@
 import textwrap
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from parley.llm import jobs, language, licenses, quality
@@ -137,3 +138,62 @@ def test_sparse_sites_are_drawn_to_their_parents(spark):
     assert by_id[110].site_quality < by_id[300].site_quality < by_id[10].site_quality
     assert (by_id[301].quality, by_id[302].quality, by_id[None].kept) == (0.0, 0.0, True)
     assert quality.rate_quality(docs.limit(0), quality.train_quality(docs.limit(0), labels.limit(0)), F.col("host"), F.col("path")).count() == 0
+
+
+def test_posteriors_equal_a_plain_computation(spark):
+    # Made-up texts: some prose and some junk on several hosts and paths.
+    prose, junk = "a plain sentence about some quiet town near the river. ", "### *** word### word### $$$ "
+    rows = [(i, (junk if i % 7 < i % 4 else prose) * (i % 3 + 1), f"h{i % 5}", f"p{i % 2}") for i in range(90)] + [(90, prose, "alone", "p"), (91, "", "h1", "p1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(i, int(not i % 7 < i % 4)) for i in range(0, 90, 2)], "doc_id long, quality int")
+    found = {r.doc_id: r for r in quality.rate_quality(docs, quality.train_quality(docs, labels), F.col("host"), F.col("path")).collect()}
+    p = {i: found[i].text_quality for i, text, *_ in rows if text}
+    hosts, paths = {}, {}
+    for i, text, host, path in rows:
+        if text:
+            hosts.setdefault(host, []).append(i)
+            paths.setdefault((host, path), []).append(i)
+    usual = sum(p.values()) / len(p)
+
+    def weight(groups, prior):
+        between = sum(len(g) * (np.mean([p[i] for i in g]) - prior(k)) ** 2 for k, g in groups.items())
+        chance = sum(prior(k) * (1 - prior(k)) for k in groups)
+        every = sum(len(g) * prior(k) * (1 - prior(k)) for k, g in groups.items())
+        return 1 / min(0.5, max(1e-4, (between - chance) / every)) - 1
+
+    def mean(group, prior, weight, but=None):
+        others = [p[i] for i in group if i != but]
+        return (sum(others) + weight * prior) / (len(others) + weight)
+
+    for_hosts = weight(hosts, lambda host: usual)
+    for_paths = weight(paths, lambda site: mean(hosts[site[0]], usual, for_hosts))
+    for i, text, host, path in rows:
+        if text:
+            site = mean(paths[host, path], mean(hosts[host], usual, for_hosts, i), for_paths, i)
+            odds = p[i] / (1 - p[i]) * site / (1 - site) * (1 - usual) / usual
+            assert np.allclose([found[i].site_quality, found[i].quality], [site, odds / (1 + odds)])
+    assert found[90].site_quality == pytest.approx(usual)
+
+
+def test_sites_and_visible_text_of_pages(spark):
+    urls = ["https://www.Example.com/en/5?x=/a#top", "http://m.example.com//fr", "https://blog.example.com", "no address", None]
+    html = "<p class='a>b'>One<!-- two > --> <SCRIPT>var t='</p>';</script >three</p>"
+    found = spark.createDataFrame([(i, u, html) for i, u in enumerate(urls)], "i int, url string, html string").select(
+        "i", *quality.site_of(F.col("url")), quality.visible_text(F.col("html"))).orderBy("i").collect()
+    assert [tuple(r[1:3]) for r in found] == [("example.com", "en"), ("example.com", "fr"), ("blog.example.com", None), (None, None), (None, None)]
+    assert found[0][3].split() == ["b'>One", "three"]
+
+
+def test_every_page_is_rated(spark, sf001):
+    pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
+    found = jobs.rate_pages(spark, sf001).collect()
+    assert sorted(r.page_id for r in found) == sorted(pages)
+    assert all(0 <= r.quality <= 1 and r.kept == (r.quality >= 0.5) for r in found)
+
+
+def test_licences_of_rows_that_share_an_id(spark):
+    known = spark.createDataFrame([("X", "you may use this freely")], "license string, text string")
+    rows = [(None, "You may use this freely."), (None, "something else"), (1, "you may use this, freely"), (1, None), (1, "other words")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert sorted((str(r.doc_id), str(r.text_license), r.licenses) for r in found) == [
+        ("1", "None", []), ("1", "None", []), ("1", "X", ["X"]), ("None", "None", []), ("None", "X", ["X"])]

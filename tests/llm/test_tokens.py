@@ -67,9 +67,18 @@ def test_split_character_waits_and_broken_bytes_are_replaced():
 
 
 def test_encoded_documents_digest(spark, sf001):
-    row = jobs.encode_and_decode_documents(spark, sf001).orderBy("doc_id").first()
-    text = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").first().text
-    assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    import tiktoken
+
+    with open(jobs.vocabulary("byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.parse_ranks(f.read()), special_tokens={})
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    found = jobs.encode_and_decode_documents(spark, sf001).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        ids = own.encode_ordinary(texts[row.doc_id])
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
 def test_packing_places_every_token_once(docs, library):
