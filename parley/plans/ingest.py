@@ -16,7 +16,7 @@ from parley.operators import parse
 from parley.operators.rankings import rank_participants
 from parley.schema import MANIFEST_SCHEMA, PARSED_COLUMNS
 from parley.sources import exports as EX
-from parley.sources import sinks
+from parley.sources import sinks, store
 
 
 def parse_latest_exports(exports: DataFrame, date_order: str = "dmy") -> DataFrame:
@@ -158,7 +158,7 @@ def incremental_ingest(exports: DataFrame, manifest: DataFrame, out_root: str, m
     return spark.read.parquet(attempt).select(*PARSED_COLUMNS)
 
 
-def merge_chat_messages(store: DataFrame, parsed: DataFrame, exports: DataFrame) -> DataFrame:
+def merge_chat_messages(stored: DataFrame, parsed: DataFrame, exports: DataFrame) -> DataFrame:
     """Upsert parsed exports into the store, replacing whole chats.
 
     Every stored row of a chat that appears in ``parsed`` is dropped and the
@@ -172,12 +172,38 @@ def merge_chat_messages(store: DataFrame, parsed: DataFrame, exports: DataFrame)
         F.lit(True).alias("from_export"))
     # Adaptive execution broadcasts the chat list once its size is measured.
     chats = parsed.select("chat_id").distinct()
-    kept = store.join(chats, "chat_id", "left_anti").select(
+    kept = stored.join(chats, "chat_id", "left_anti").select(
         "chat_id", "msg_seq", "ts", "author", "message", "loaded_at",
         F.lit(False).alias("from_export"))
     return kept.unionByName(fresh)
 
 
+def update_message_store(messages: DataFrame, exports: DataFrame, root: str, date_order: str = "dmy") -> DataFrame:
+    """Replace re-exported chats in the bucketed store under ``root`` and return its rows.
+
+    The store starts from ``messages``.  Later runs parse only newest exports
+    that it doesn't hold yet, and rewrite only the buckets of their chats.
+    ``from_export`` tells rows of exports from those the store started with.
+    """
+    spark = exports.sparkSession
+    newest = exports
+    current = store.read_store(spark, root)
+    if current is not None:
+        best = EX.latest_exports(exports.select("chat_id", "export_id", "received_at"))
+        held = current.where(F.col("export_id").isNotNull()).select("export_id").distinct()
+        newest = exports.join(best.join(held, "export_id", "left_anti").select("export_id"), "export_id", "left_semi")
+    received = exports.select("export_id", F.col("received_at").cast("timestamp_ntz").alias("loaded_at"))
+    fresh = parse_latest_exports(newest, date_order).join(received, "export_id").select(*STORED_COLUMNS)
+    start = messages.withColumn("export_id", F.lit(None).cast("long")).select(*STORED_COLUMNS)
+    store.replace_chats(fresh, root, base=start)
+    rows = store.read_store(spark, root)
+    rows = start if rows is None else rows
+    return rows.withColumn("from_export", F.col("export_id").isNotNull()).drop("export_id")
+
+
+STORED_COLUMNS = ("chat_id", "msg_seq", "ts", "author", "message", "loaded_at", "export_id")
+
+
 def export_top_participants(exports: DataFrame, k: int = 10) -> DataFrame:
     """Who talks most in each chat, straight from the newest export files."""
     return rank_participants(parse_latest_exports(exports), ("chat_id",), k)

@@ -378,13 +378,9 @@ def incremental_ingest(spark: SparkSession, d: str, out: str | None = None,
 
 
 def merge_chat_messages(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
-    """Replace re-exported chats in the message store; commit the result."""
+    """Replace re-exported chats in the message store; a later run with the same ``out`` rewrites only their buckets."""
     out = out or storage.run_folder(spark, "merge_chat_messages")
-    ex = tables.exports(spark, d)
-    merged = ingest.merge_chat_messages(_messages(spark, d), ingest.parse_latest_exports(ex), ex)
-    sinks.commit_attempt(merged, f"{out}/store")
-    return sinks.read_committed(spark, f"{out}/store").select(
-        "chat_id", "msg_seq", "ts", "author", "message", "loaded_at", "from_export")
+    return ingest.update_message_store(_messages(spark, d), tables.exports(spark, d), f"{out}/store")
 
 
 def quarantine_exports(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
