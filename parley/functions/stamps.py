@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parley.functions import patterns as P
+from parley.functions.text import once
 
 
 def _int(c: Column) -> Column:
@@ -37,37 +38,34 @@ def stamp_to_ts(stamp, date_order: str = "dmy") -> Column:
         raise ValueError(f"date_order must be 'dmy' or 'mdy', not {date_order!r}")
     s = F.col(stamp) if isinstance(stamp, str) else stamp
 
-    ymd_y = F.regexp_extract(s, P.STAMP_YMD_RE, 1)
-    is_ymd = ymd_y != ""
-    first = F.when(is_ymd, F.regexp_extract(s, P.STAMP_YMD_RE, 2)).otherwise(
-        F.regexp_extract(s, P.STAMP_DMY_RE, 1))
-    second = F.when(is_ymd, F.regexp_extract(s, P.STAMP_YMD_RE, 3)).otherwise(
-        F.regexp_extract(s, P.STAMP_DMY_RE, 2))
-    year_raw = F.when(is_ymd, ymd_y).otherwise(F.regexp_extract(s, P.STAMP_DMY_RE, 3))
-
-    hour_raw = _int(F.regexp_extract(s, P.STAMP_TIME_RE, 1))
-    minute = _int(F.regexp_extract(s, P.STAMP_TIME_RE, 2))
-    sec_raw = F.regexp_extract(s, P.STAMP_TIME_RE, 3)
-    second_of_minute = F.when(sec_raw == "", F.lit(0)).otherwise(_int(sec_raw))
-    marker = F.upper(F.regexp_extract(s, P.STAMP_TIME_RE, 4))
-    hour = (
-        F.when(marker == "", hour_raw)
-        .when((hour_raw < 1) | (hour_raw > 12), F.lit(None).cast("int"))
-        .when(marker == "AM", hour_raw % 12)
-        .otherwise(hour_raw % 12 + 12)
-    )
-    # make_timestamp rolls a 60th second into the next minute; reject it.
-    sec = F.when(second_of_minute <= 59, second_of_minute)
-
-    year = _year(year_raw)
-    a, b = _int(first), _int(second)
-
-    def make(month: Column, day: Column) -> Column:
-        return F.try_make_timestamp_ntz(year, month, day, hour, minute, sec)
-
-    if date_order == "dmy":
-        guess = F.coalesce(make(b, a), make(a, b))
-    else:
-        guess = F.coalesce(make(a, b), make(b, a))
-    dated = F.when(is_ymd, make(a, b)).when(first != "", guess)
-    return F.when(s.rlike(P.STAMP_GAP_RE), dated)
+    def parts(pattern: str, n: int) -> list[Column]:
+        return [F.regexp_extract(s, pattern, i) for i in range(1, n + 1)]
+
+    def numbers(p: Column) -> Column:
+        is_ymd = p[0] != ""
+        hour, marker = _int(p[6]), F.upper(p[9])
+        second = F.when(p[8] == "", F.lit(0)).otherwise(_int(p[8]))
+        return F.struct(
+            is_ymd.alias("is_ymd"),
+            _year(F.when(is_ymd, p[0]).otherwise(p[5])).alias("year"),
+            _int(F.when(is_ymd, p[1]).otherwise(p[3])).alias("first"),
+            _int(F.when(is_ymd, p[2]).otherwise(p[4])).alias("second"),
+            F.when(marker == "", hour)
+            .when((hour < 1) | (hour > 12), F.lit(None).cast("int"))
+            .when(marker == "AM", hour % 12)
+            .otherwise(hour % 12 + 12).alias("hour"),
+            _int(p[7]).alias("minute"),
+            # make_timestamp rolls a 60th second into the next minute; reject it.
+            F.when(second <= 59, second).alias("sec"),
+        )
+
+    def timestamp(n: Column) -> Column:
+        def make(month: str, day: str) -> Column:
+            return F.try_make_timestamp_ntz(n["year"], n[month], n[day], n["hour"], n["minute"], n["sec"])
+
+        month_first, day_first = make("first", "second"), make("second", "first")
+        tries = (day_first, month_first) if date_order == "dmy" else (month_first, day_first)
+        return F.when(n["is_ymd"], month_first).otherwise(F.coalesce(*tries))
+
+    found = F.array(*parts(P.STAMP_YMD_RE, 3), *parts(P.STAMP_DMY_RE, 3), *parts(P.STAMP_TIME_RE, 4))
+    return F.when(s.rlike(P.STAMP_GAP_RE), once(once(found, numbers), timestamp))

@@ -6,6 +6,8 @@ they run inside the JVM next to the scan and need no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (Unicode spaces included)."""
     return F.regexp_replace(_col(c), P.EDGE_WS, "")

@@ -12,7 +12,7 @@ from parley.operators.parse import drop_oversize
 
 __all__ = [
     "select_participant", "exclude_system", "exclude_placeholders", "drop_oversize",
-    "dedupe_messages", "trailing_window", "validate_messages", "with_ts",
+    "dedupe_messages", "trailing_window", "check_messages", "validate_messages", "with_ts",
 ]
 
 
@@ -92,15 +92,13 @@ VALIDATION_RULES = (
 )
 
 
-def validate_messages(messages: DataFrame, as_of_year: int) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected): deduplicated rows split by the plausibility rules.
+def check_messages(messages: DataFrame, as_of_year: int) -> DataFrame:
+    """De-duplicated rows with the first rule they fail in ``failed_rule``; null for valid rows.
 
     A valid row has a timestamp in 2009..``as_of_year`` + 1, a message of 1
     to 5,000 characters and an author of 1 to 50 characters without CR, LF or
-    tab.  Rejected rows carry the first rule they fail in ``failed_rule``.
-    Valid rows come ordered by chat_id, ts, msg_seq.
+    tab.
     """
-    deduped = dedupe_messages(messages)
     year = F.year("ts")
     rule = (
         F.when(F.col("ts").isNull(), "ts_missing")
@@ -111,13 +109,14 @@ def validate_messages(messages: DataFrame, as_of_year: int) -> tuple[DataFrame,
         .when(~F.length("author").between(1, 50), "author_length")
         .when(F.col("author").rlike("[\r\n\t]"), "author_control_chars")
     )
-    checked = deduped.withColumn("failed_rule", rule)
-    valid = (
-        checked.where(F.col("failed_rule").isNull()).drop("failed_rule")
-        .orderBy("chat_id", "ts", "msg_seq")
-    )
-    rejected = checked.where(F.col("failed_rule").isNotNull())
-    return valid, rejected
+    return dedupe_messages(messages).withColumn("failed_rule", rule)
+
+
+def validate_messages(messages: DataFrame, as_of_year: int) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) rows of :func:`check_messages`; valid ones come ordered by chat_id, ts, msg_seq."""
+    checked = check_messages(messages, as_of_year)
+    valid = checked.where(F.col("failed_rule").isNull()).drop("failed_rule").orderBy("chat_id", "ts", "msg_seq")
+    return valid, checked.where(F.col("failed_rule").isNotNull())
 
 
 # Reference SQL (DuckDB) for the filters, as stated above.

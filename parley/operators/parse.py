@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parley.functions import patterns as P
 from parley.functions.calendar import calendar_columns, hour_period
 from parley.functions.stamps import stamp_to_ts
-from parley.functions.text import strip_ws
+from parley.functions.text import once, strip_ws
 from parley.schema import SYSTEM_AUTHOR
 
 HEADER_LAYOUT_NAMES = tuple(P.HEADER_LAYOUTS)
@@ -60,12 +60,14 @@ def header_pieces(text: Column, layout: Column) -> Column:
     Headers and bodies are zipped before the lambda, so each element is
     touched once and the whole text is never re-evaluated per message.
     """
-    body = strip_ws(text)
     rx = header_regex(layout)
-    headers = F.regexp_extract_all(body, rx, F.lit(0))
-    bodies = F.slice(F.split(body, rx, -1), 2, _ALL)
+
+    def cut(whole: Column) -> Column:
+        headers = F.regexp_extract_all(whole, rx, F.lit(0))
+        return F.arrays_zip(headers.alias("h"), F.slice(F.split(whole, rx, -1), 2, _ALL).alias("b"))
+
     return F.transform(
-        F.arrays_zip(headers.alias("h"), bodies.alias("b")),
+        once(strip_ws(text), cut),
         lambda z, i: F.struct(
             i.cast("long").alias("msg_seq"),
             F.regexp_replace(z["h"], P.HEADER_TAIL_RE, "").alias("stamp"),
@@ -82,37 +84,23 @@ AUTHOR_RULES = (
 )
 
 
-def with_authors(pieces: DataFrame, body: str = "body", where: Column | None = None) -> DataFrame:
-    """Add ``author`` and ``message`` split from a header message body.
+def author_and_message(body: Column) -> Column:
+    """struct<author, message> split from a header message body.
 
     The stripped body is split at the first ':' followed by white space, else
     the first '-' followed by white space, else the first ':'.  The first
     split whose name has at most 50 characters and no line break wins;
-    without one the body is a system message.  Rows outside ``where`` keep
-    their own ``author`` and ``message``.  Each intermediate value is its own
-    projected column, so it is computed once per row.
+    without one the body is a system message.
     """
-    cond = F.lit(True) if where is None else where
-    staged = pieces.withColumn("_b", F.when(cond, strip_ws(F.col(body))))
-    cands = {}
-    for i, rx in enumerate(AUTHOR_RULES):
-        cands[f"_m{i}"] = F.col("_b").rlike(rx)
-        cands[f"_n{i}"] = strip_ws(F.regexp_extract("_b", rx, 1))
-        cands[f"_t{i}"] = strip_ws(F.regexp_extract("_b", rx, 2))
-    staged = staged.withColumns(cands)
-    author = F.lit(None).cast("string")
-    message = F.lit(None).cast("string")
-    for i in reversed(range(len(AUTHOR_RULES))):
-        n = F.col(f"_n{i}")
-        ok = F.col(f"_m{i}") & (F.length(n) <= 50) & ~n.rlike("[\r\n]")
-        author = F.when(ok, n).otherwise(author if i < len(AUTHOR_RULES) - 1 else F.lit(SYSTEM_AUTHOR))
-        message = F.when(ok, F.col(f"_t{i}")).otherwise(
-            message if i < len(AUTHOR_RULES) - 1 else F.col("_b"))
-    if where is not None and "author" in pieces.columns:
-        author = F.when(cond, author).otherwise(F.col("author"))
-        message = F.when(cond, message).otherwise(F.col("message"))
-    drop = ["_b"] + list(cands)
-    return staged.withColumns({"author": author, "message": message}).drop(*drop)
+    def split_by(rule: str, b: Column) -> Column:
+        named = once(strip_ws(F.regexp_extract(b, rule, 1)), lambda n: F.when(
+            (F.length(n) <= 50) & ~n.rlike("[\r\n]"),
+            F.struct(n.alias("author"), strip_ws(F.regexp_extract(b, rule, 2)).alias("message"))))
+        return F.when(b.rlike(rule), named)
+
+    return once(strip_ws(body), lambda b: F.coalesce(
+        *[split_by(rule, b) for rule in AUTHOR_RULES],
+        F.struct(F.lit(SYSTEM_AUTHOR).alias("author"), b.alias("message"))))
 
 
 # A line break that is followed by a line opening a message.
@@ -136,23 +124,20 @@ def line_pieces(text: Column) -> Column:
     """
     pieces = F.split(text, _LINE_BREAK_BEFORE_STAMP, -1)
 
-    def assemble(piece: Column) -> Column:
-        lines = _lines(piece)
+    def assemble(lines: Column) -> Column:
         opener = F.coalesce(F.try_element_at(lines, F.lit(1)), F.lit(""))
-        stamp = F.regexp_extract(opener, P.LINE_STAMP_RE, 0)
-        rest = strip_ws(opener.substr(F.length(stamp) + 1, F.lit(2147483647)))
-        rest = F.regexp_replace(rest, f"^[\\-{P.WS_CHARS}]+", "")
+        return once(F.regexp_extract(opener, P.LINE_STAMP_RE, 0), lambda stamp: F.when(stamp != "", once(
+            F.regexp_replace(strip_ws(opener.substr(F.length(stamp) + 1, F.lit(2147483647))), f"^[\\-{P.WS_CHARS}]+", ""),
+            lambda rest: message_of(stamp, rest, lines))))
+
+    def message_of(stamp: Column, rest: Column, lines: Column) -> Column:
         colon = F.instr(rest, ":")
-        author = F.when(colon > 0, strip_ws(F.substring_index(rest, ":", 1))).otherwise(
-            F.lit(SYSTEM_AUTHOR))
+        author = F.when(colon > 0, strip_ws(F.substring_index(rest, ":", 1))).otherwise(F.lit(SYSTEM_AUTHOR))
         first = F.when(colon > 0, strip_ws(rest.substr(colon + 1, F.lit(2147483647)))).otherwise(rest)
         message = strip_ws(F.array_join(F.concat(F.array(first), F.slice(lines, 2, _ALL)), " "))
-        return F.struct(
-            (stamp != "").alias("opens"), stamp.alias("stamp"),
-            author.alias("author"), message.alias("message"),
-        )
+        return F.struct(stamp.alias("stamp"), author.alias("author"), message.alias("message"))
 
-    opened = F.filter(F.transform(pieces, assemble), lambda p: p["opens"])
+    opened = F.filter(F.transform(pieces, lambda piece: once(_lines(piece), assemble)), lambda p: p.isNotNull())
     return F.transform(
         opened,
         lambda p, k: F.struct(
@@ -181,14 +166,17 @@ def parse_timestamps(pieces: DataFrame, date_order: str = "dmy") -> DataFrame:
 
 def split_authors(pieces: DataFrame) -> DataFrame:
     """Replace ``body`` with ``author`` and ``message``."""
-    return with_authors(pieces).drop("body")
+    split = pieces.withColumn("_split", author_and_message(F.col("body")))
+    return split.withColumns({"author": F.col("_split.author"), "message": F.col("_split.message")}).drop("body", "_split")
+
+
+def _fits(author: Column, message: Column, max_message: int = 10_000, max_author: int = 100) -> Column:
+    return (F.length(message) < max_message) & (F.length(author) < max_author)
 
 
 def drop_oversize(messages: DataFrame, max_message: int = 10_000, max_author: int = 100) -> DataFrame:
     """Keep messages under ``max_message`` and authors under ``max_author`` characters."""
-    return messages.where(
-        (F.length("message") < max_message) & (F.length("author") < max_author)
-    )
+    return messages.where(_fits(F.col("author"), F.col("message"), max_message, max_author))
 
 
 def assemble_lines(decoded: DataFrame, date_order: str = "dmy", only_fallback: bool = True) -> DataFrame:
@@ -212,42 +200,33 @@ def with_calendar(messages: DataFrame, padded: bool = True) -> DataFrame:
     return messages.withColumns(cols)
 
 
+def messages_of(text: Column, layout: Column, date_order: str = "dmy") -> Column:
+    """array<struct<msg_seq, ts, author, message>>: the valid messages of one export's text.
+
+    The layout picks the header parser (then timestamps, authors and the size
+    filter) or the line parser; null for blank exports.
+    """
+    def typed(p: Column, author: Column, message: Column) -> Column:
+        return F.struct(p["msg_seq"].alias("msg_seq"), stamp_to_ts(p["stamp"], date_order).alias("ts"),
+                        author.alias("author"), message.alias("message"))
+
+    header = F.filter(
+        F.transform(header_pieces(text, layout), lambda p: once(
+            author_and_message(p["body"]), lambda a: typed(p, a["author"], a["message"]))),
+        lambda m: m["ts"].isNotNull() & _fits(m["author"], m["message"]))
+    lines = F.filter(
+        F.transform(line_pieces(text), lambda p: typed(p, p["author"], p["message"])),
+        lambda m: m["ts"].isNotNull() & (m["message"] != ""))
+    return F.when(layout.isin(*HEADER_LAYOUT_NAMES), header).when(layout == "fallback", lines)
+
+
 def parse_exports(decoded: DataFrame, date_order: str = "dmy") -> DataFrame:
     """Every decoded export to typed message rows with calendar fields.
 
-    The layout picks the header parser (then timestamps, authors and the size
-    filter) or the line parser; blank exports give nothing.  Each export's
-    text is exploded once, by whichever parser applies.
+    Messages are typed and filtered before the explode: a filter after it
+    would be pushed below the projections and repeat their work.
     """
-    layout = layout_of("text")
-    staged = decoded.select("export_id", "chat_id", "text", layout.alias("layout"))
-    text, lay = F.col("text"), F.col("layout")
-    header = F.transform(
-        header_pieces(text, lay),
-        lambda p: F.struct(
-            p["msg_seq"].alias("msg_seq"), p["stamp"].alias("stamp"), p["body"].alias("body"),
-            F.lit(None).cast("string").alias("author"), F.lit(None).cast("string").alias("message"),
-        ),
-    )
-    lines = F.transform(
-        line_pieces(text),
-        lambda p: F.struct(
-            p["msg_seq"].alias("msg_seq"), p["stamp"].alias("stamp"),
-            F.lit(None).cast("string").alias("body"),
-            p["author"].alias("author"), p["message"].alias("message"),
-        ),
-    )
-    pieces = F.when(lay.isin(*HEADER_LAYOUT_NAMES), header).when(lay == "fallback", lines)
-    exploded = staged.select("export_id", "chat_id", "layout", F.explode(pieces).alias("p")).select(
-        "export_id", "chat_id", "layout", "p.*")
-    dated = exploded.withColumn("ts", stamp_to_ts("stamp", date_order)).where(F.col("ts").isNotNull())
-    is_header = F.col("layout") != "fallback"
-    typed = with_authors(dated, "body", where=is_header).select(
-        "export_id", "chat_id", "layout", "msg_seq", "ts", "author", "message")
-    kept = typed.where(
-        F.when(
-            F.col("layout") != "fallback",
-            (F.length("message") < 10_000) & (F.length("author") < 100),
-        ).otherwise(F.col("message") != "")
-    )
-    return with_calendar(kept)
+    staged = decoded.select("export_id", "chat_id", "text", layout_of("text").alias("layout"))
+    found = messages_of(F.col("text"), F.col("layout"), date_order)
+    return with_calendar(staged.select("export_id", "chat_id", "layout", F.explode(found).alias("m")).select(
+        "export_id", "chat_id", "layout", "m.*"))

@@ -110,26 +110,30 @@ def word_cloud_weights(messages: DataFrame, stopwords: DataFrame, k: int = 100,
         F.count(F.lit(1)).alias("frequency"), F.min(first_seen()).alias("_first"))
     # A word and its plural share a stem (the word without a final 's', not
     # 'ss'), so one aggregation per stem folds plurals into singulars that
-    # occur.  All-digit tokens keep their own groups: they count towards the
-    # scope's size but are not ranked.
+    # occur.  All-digit tokens form one group: they count towards the scope's
+    # size but are not ranked.
     w = F.col("word")
     digits = ~_not_digits(w)
     foldable = ~digits & w.endswith("s") & ~w.endswith("ss")
-    stem = F.when(foldable, F.expr("substring(word, 1, length(word) - 1)")).otherwise(w)
+    stem = F.when(digits, "").when(foldable, F.expr("substring(word, 1, length(word) - 1)")).otherwise(w)
     folded = counts.withColumns({"_stem": stem, "_digits": digits}).groupBy(*by, "_stem", "_digits").agg(
         F.sum("frequency").alias("frequency"), F.min("_first").alias("_first"),
         F.max((F.col("word") == F.col("_stem")).cast("int")).alias("_has_singular"),
         F.max("word").alias("_only_word"),
     ).select(*by, "_digits", "frequency", "_first",
              F.when(F.col("_has_singular") == 1, F.col("_stem")).otherwise(F.col("_only_word")).alias("word"))
+    # The group of digits and the most frequent words tell whether a scope has
+    # enough tokens, so its whole vocabulary is never gathered in one task.
+    placed = top_k(folded, by, [F.desc("_digits"), F.desc("frequency"), F.asc("_first")], max(k, min_tokens) + 1)
     scope = Window.partitionBy(*by)
-    sized = folded.withColumn("_size", F.sum("frequency").over(scope)).where(
-        (F.col("_size") >= min_tokens) & ~F.col("_digits"))
-    ranked = top_k(sized, by, [F.desc("frequency"), F.asc("_first")], k)
-    top = F.max("frequency").over(scope)
+    ranked = placed.withColumns({
+        "_size": F.sum("frequency").over(scope),
+        "_top": F.max(F.when(~F.col("_digits"), F.col("frequency"))).over(scope),
+        "rank": F.col("rank") - F.max(F.col("_digits").cast("int")).over(scope),
+    }).where((F.col("_size") >= min_tokens) & ~F.col("_digits") & (F.col("rank") <= k))
     return ranked.select(
         *by, F.col("rank").cast("int").alias("rank"), "word", "frequency",
-        (F.col("frequency") / top).alias("weight"))
+        (F.col("frequency") / F.col("_top")).alias("weight"))
 
 
 # Message numbers per block when pairing each token with the next one; each

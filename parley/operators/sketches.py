@@ -5,24 +5,21 @@ mergeable: per-chat sketches are unioned for the corpus estimate without
 another pass.  Small sets stay in the sketch's exact coupon mode, so counts
 below a few hundred come out exact.
 
-Top words use Misra-Gries summaries with ``k`` counters per chat: each
-Arrow batch of tokens is reduced to at most ``k`` counters per chat inside
-the task (pandas, vectorised), the summaries are shuffled by (chat, word)
-and merged, and one last reduction per chat keeps the guarantee
-``f - T / (k + 1) <= estimate <= f`` for a chat of ``T`` tokens.
+Top words use frequent-item sketches (``approx_top_k``), also mergeable: each
+task keeps a bounded number of words per chat, and only the sketches are
+shuffled.  With ``tracked`` words kept, an estimate is off by at most
+3.5 / ``tracked`` of the chat's tokens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.schema import SYSTEM_AUTHORS
 
-# Counters kept per chat by the heavy-hitter summary: error at most T / 401.
-MG_COUNTERS = 400
+# Words kept per chat by the frequent-item sketch: estimates within 0.035% of its tokens.
+TRACKED_WORDS = 10_000
 
 # log2 of the HyperLogLog register count: about 0.8% standard error.
 HLL_LG_K = 14
@@ -53,39 +50,9 @@ def approx_vocabulary_size(tokens: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame
         F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("n_distinct_est"))
 
 
-def _reduce(frame, k: int):
-    """Misra-Gries reduction of (chat_id, word, c) counters to k per chat."""
-    if frame.empty:
-        return frame
-    frame = frame.sort_values(["chat_id", "c", "word"], ascending=[True, False, True])
-    nth = frame.groupby("chat_id", sort=False).cumcount()
-    cut = frame["c"].where(nth == k).groupby(frame["chat_id"]).transform("max").fillna(0)
-    frame = frame.assign(c=frame["c"] - cut.astype("int64"))
-    return frame[frame["c"] > 0]
-
-
-def _summarise(k: int):
-    def run(batches: Iterator) -> Iterator:
-        for batch in batches:
-            counts = batch.groupby(["chat_id", "word"], sort=False).size().rename("c").reset_index()
-            counts["c"] = counts["c"].astype("int64")
-            yield _reduce(counts, k)
-    return run
-
-
-def approx_top_words(tokens: DataFrame, top: int = 25, k: int = MG_COUNTERS) -> DataFrame:
-    """Approximate top words per chat with Misra-Gries summaries."""
-    summaries = tokens.select("chat_id", "word").mapInPandas(
-        _summarise(k), "chat_id string, word string, c long")
-    merged = summaries.groupBy("chat_id", "word").agg(F.sum("c").alias("c"))
-    w = Window.partitionBy("chat_id").orderBy(F.desc("c"), "word")
-    # Only the k + 1 largest counters of a chat matter; the filtered row
-    # number lets Spark cut each partition to them before the window shuffle.
-    ranked = merged.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k + 1)
-    cut = F.max(F.when(F.col("_n") == k + 1, F.col("c"))).over(Window.partitionBy("chat_id"))
-    kept = ranked.withColumn("_cut", cut).where(F.col("_n") <= top).withColumn(
-        "frequency_est", (F.col("c") - F.coalesce("_cut", F.lit(0))).cast("long"))
-    kept = kept.where(F.col("frequency_est") > 0)
-    final = Window.partitionBy("chat_id").orderBy(F.desc("frequency_est"), "word")
-    return kept.select("chat_id", F.row_number().over(final).cast("int").alias("rank"), "word",
-                       "frequency_est")
+def approx_top_words(tokens: DataFrame, top: int = 25, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """Approximate top words per chat, counted exactly while a chat has fewer than ``tracked`` different words."""
+    found = tokens.groupBy("chat_id").agg(F.expr(f"approx_top_k(word, {int(top)}, {int(tracked)})").alias("_top"))
+    words = found.select("chat_id", F.inline("_top")).select("chat_id", F.col("item").alias("word"), F.col("count").alias("frequency_est"))
+    order = Window.partitionBy("chat_id").orderBy(F.desc("frequency_est"), "word")
+    return words.select("chat_id", F.row_number().over(order).cast("int").alias("rank"), "word", "frequency_est")

@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.functions.text import once
 from parley.operators import parse
 from parley.operators.rankings import rank_participants
 from parley.schema import MANIFEST_SCHEMA, PARSED_COLUMNS
@@ -40,36 +41,32 @@ def export_fingerprints(exports: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reasons(exports: DataFrame, parsed_export_ids: DataFrame) -> DataFrame:
-    """Exports that gave no message rows, with the reason.
+def _quarantine(empty: DataFrame) -> DataFrame:
+    """Quarantine rows of decoded exports without messages.
 
-    ``blank`` for empty or white-space text, ``no_stamp`` for a line-parsed
-    export in which no line opens a message, ``no_valid_rows`` otherwise.
+    ``reason`` is ``blank`` for empty or white-space text, ``no_stamp`` for a
+    line-parsed export in which no line opens a message, else ``no_valid_rows``.
     """
-    decoded = EX.decode_exports(exports.select("export_id", "chat_id", "content"))
-    meta = exports.select("export_id", "file_name")
-    return _quarantine(decoded.join(meta, "export_id"), parsed_export_ids)
-
-
-def _quarantine(decoded: DataFrame, parsed_export_ids: DataFrame) -> DataFrame:
-    """Quarantine rows from decoded exports that carry ``file_name``."""
-    empty = decoded.join(parsed_export_ids.select("export_id").distinct(), "export_id", "left_anti")
-    diag = empty.select(
-        "export_id", "chat_id", "file_name", "encoding", parse.layout_of("text").alias("layout"), "text"
-    ).withColumn(
-        "_opens", F.when(F.col("layout") == "fallback", F.size(parse.line_pieces(F.col("text")))))
+    opens = F.size(parse.line_pieces(F.col("text")))
     reason = (
         F.when(F.col("layout") == "blank", "blank")
-        .when((F.col("layout") == "fallback") & (F.col("_opens") == 0), "no_stamp")
+        .when((F.col("layout") == "fallback") & (opens == 0), "no_stamp")
         .otherwise("no_valid_rows")
     )
-    return diag.select("export_id", "chat_id", "file_name", "encoding", "layout", reason.alias("reason"))
+    return empty.select("export_id", "chat_id", "file_name", "encoding", "layout", reason.alias("reason"))
 
 
 def quarantine_exports(exports: DataFrame) -> DataFrame:
-    """Every received export that parses to no rows, with the reason."""
-    parsed = parse.parse_exports(EX.decode_exports(exports)).select("export_id")
-    return quarantine_reasons(exports, parsed)
+    """Every received export that parses to no rows, with the reason.
+
+    Decided within each export's own row, so no text is joined or shuffled.
+    """
+    encoding, text = EX.decode_content("content")
+    n_messages = once(text, lambda t: once(parse.layout_of(t), lambda layout: F.coalesce(
+        F.size(parse.messages_of(t, layout)), F.lit(0))))
+    empty = exports.where(n_messages <= 0).select(
+        "export_id", "chat_id", "file_name", encoding.alias("encoding"), text.alias("text"))
+    return _quarantine(empty.withColumn("layout", parse.layout_of("text")))
 
 
 def _manifest_rows(fingerprints: DataFrame, processed_at) -> DataFrame:
@@ -104,7 +101,8 @@ def ingest_exports(exports: DataFrame, table_root: str, manifest_root: str, quar
         table = read_message_table(spark, table_root, parsed.schema)
         prints = decoded.select("chat_id", "file_name", EX.content_hash("text").alias("content_hash"))
         sinks.commit_attempt(_manifest_rows(prints, processed_at), manifest_root, key="ingest")
-        sinks.commit_attempt(_quarantine(decoded, table), quarantine_root, key="ingest")
+        empty = decoded.join(table.select("export_id").distinct(), "export_id", "left_anti")
+        sinks.commit_attempt(_quarantine(empty.withColumn("layout", parse.layout_of("text"))), quarantine_root, key="ingest")
     finally:
         decoded.unpersist()
     return table

@@ -393,13 +393,12 @@ def quarantine_exports(spark: SparkSession, d: str, out: str | None = None) -> D
 
 def validate_messages(spark: SparkSession, d: str, out: str | None = None,
                       as_of_year: int = 2025) -> DataFrame:
-    """Commit the validated message table and its quarantine."""
+    """Commit the checked messages, in one folder per failed rule, and return the valid ones in order."""
     out = out or storage.run_folder(spark, "validate_messages")
-    valid, rejected = filters.validate_messages(_messages(spark, d), as_of_year)
-    sinks.commit_attempt(rejected, f"{out}/quarantine")
-    sinks.commit_attempt(valid, f"{out}/messages")
-    return sinks.read_committed(spark, f"{out}/messages").select(*MESSAGE_COLUMNS).orderBy(
-        "chat_id", "ts", "msg_seq")
+    checked = filters.check_messages(_messages(spark, d), as_of_year)
+    sinks.commit_attempt(checked, f"{out}/checked", partition_by=("failed_rule",))
+    valid = sinks.read_committed(spark, f"{out}/checked", checked.schema).where(F.col("failed_rule").isNull())
+    return valid.select(*MESSAGE_COLUMNS).orderBy("chat_id", "ts", "msg_seq")
 
 
 # ---------------------------------------------------------------- scoring --

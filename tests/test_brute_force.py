@@ -94,36 +94,29 @@ def test_approx_counts_within_bounds(spark, sf001):
         assert vest[chat] == n if n < 100 else abs(vest[chat] - n) <= 0.05 * n
 
 
-def test_approx_top_words_guarantee(spark, sf001):
+@pytest.mark.parametrize("tracked", [40, sketches.TRACKED_WORDS])
+def test_approx_top_words_guarantee(spark, sf001, tracked):
+    # With 40 words tracked the sketches really drop words.
     msgs = spark.read.parquet(f"{sf001}/chat_messages.parquet")
     toks = rankings.word_tokens_for_stats(msgs, jobs.build_stopwords(spark, sf001))
-    rows = toks.select("chat_id", "word").collect()
     exact = defaultdict(Counter)
-    for r in rows:
+    for r in toks.select("chat_id", "word").collect():
         exact[r.chat_id][r.word] += 1
     got = defaultdict(dict)
-    # Small summaries so the reduction really drops counters.
-    for r in sketches.approx_top_words(toks.repartition(4), k=40).collect():
+    for r in sketches.approx_top_words(toks.repartition(4), tracked=tracked).collect():
         got[r.chat_id][r.word] = r.frequency_est
+        assert 1 <= r.rank <= 25
     for chat, counts in exact.items():
-        total = sum(counts.values())
+        error = 3.5 / tracked * sum(counts.values())
         ordered = counts.most_common()
         f25 = ordered[min(24, len(ordered) - 1)][1]
         for w, est in got[chat].items():
-            assert counts[w] - total / 41 <= est <= counts[w]
+            assert abs(counts[w] - est) <= error
         for w, f in ordered:
-            if f > f25 + total / 41 + 0.01 * total:
+            if f > f25 + 2 * error:
                 assert w in got[chat]
 
 
-def test_mg_reduce_keeps_k():
-    import pandas as pd
-    frame = pd.DataFrame({"chat_id": ["a"] * 5 + ["b"], "word": list("vwxyz") + ["q"],
-                          "c": [5, 4, 3, 2, 1, 7]})
-    out = sketches._reduce(frame, 2)
-    assert dict(zip(out.word, out.c)) == {"v": 2, "w": 1, "q": 7}
-
-
 def test_repartitioning_changes_nothing(spark, sf001):
     msgs = spark.read.parquet(f"{sf001}/chat_messages.parquet")
     stop = jobs.build_stopwords(spark, sf001)

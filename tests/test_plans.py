@@ -6,9 +6,8 @@ import pytest
 
 from parley.plans import jobs
 
-# Jobs whose work needs Python workers: classifier inference and the
-# Arrow-batched heavy-hitter summary.
-PYTHON_JOBS = {"model_sentiment", "score_sentiment", "approx_top_words"}
+# Jobs whose work needs Python workers: classifier inference.
+PYTHON_JOBS = {"model_sentiment", "score_sentiment"}
 WRITING_JOBS = {"ingest_exports", "incremental_ingest", "merge_chat_messages", "quarantine_exports",
                 "validate_messages", "score_messages", "incremental_scoring", "export_messages_csv",
                 "write_reports", "analyze_exports", "combine_exports", "search_messages", "train_sentiment_model",
