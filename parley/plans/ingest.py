@@ -9,7 +9,7 @@ the same table with no chat missing or repeated.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.text import once
@@ -41,32 +41,32 @@ def export_fingerprints(exports: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine(empty: DataFrame) -> DataFrame:
-    """Quarantine rows of decoded exports without messages.
+def _diagnosis(text: Column, layout: Column) -> Column:
+    """struct<layout, reason> of an export without messages.
 
     ``reason`` is ``blank`` for empty or white-space text, ``no_stamp`` for a
     line-parsed export in which no line opens a message, else ``no_valid_rows``.
     """
-    opens = F.size(parse.line_pieces(F.col("text")))
     reason = (
-        F.when(F.col("layout") == "blank", "blank")
-        .when((F.col("layout") == "fallback") & (opens == 0), "no_stamp")
+        F.when(layout == "blank", "blank")
+        .when((layout == "fallback") & (F.size(parse.line_pieces(text)) == 0), "no_stamp")
         .otherwise("no_valid_rows")
     )
-    return empty.select("export_id", "chat_id", "file_name", "encoding", "layout", reason.alias("reason"))
+    return F.struct(layout.alias("layout"), reason.alias("reason"))
 
 
 def quarantine_exports(exports: DataFrame) -> DataFrame:
     """Every received export that parses to no rows, with the reason.
 
     Decided within each export's own row, so no text is joined or shuffled.
+    Exports with messages are dropped inside the exploded array: a plain
+    filter would move below the step that spreads the files over all cores.
     """
     encoding, text = EX.decode_content("content")
-    n_messages = once(text, lambda t: once(parse.layout_of(t), lambda layout: F.coalesce(
-        F.size(parse.messages_of(t, layout)), F.lit(0))))
-    empty = exports.where(n_messages <= 0).select(
-        "export_id", "chat_id", "file_name", encoding.alias("encoding"), text.alias("text"))
-    return _quarantine(empty.withColumn("layout", parse.layout_of("text")))
+    found = once(text, lambda t: once(parse.layout_of(t), lambda layout: F.when(
+        F.coalesce(F.size(parse.messages_of(t, layout)), F.lit(0)) <= 0, _diagnosis(t, layout))))
+    return exports.select("export_id", "chat_id", "file_name", encoding.alias("encoding"),
+                          F.inline(F.filter(F.array(found), lambda d: d.isNotNull())))
 
 
 def _manifest_rows(fingerprints: DataFrame, processed_at) -> DataFrame:
@@ -102,7 +102,9 @@ def ingest_exports(exports: DataFrame, table_root: str, manifest_root: str, quar
         prints = decoded.select("chat_id", "file_name", EX.content_hash("text").alias("content_hash"))
         sinks.commit_attempt(_manifest_rows(prints, processed_at), manifest_root, key="ingest")
         empty = decoded.join(table.select("export_id").distinct(), "export_id", "left_anti")
-        sinks.commit_attempt(_quarantine(empty.withColumn("layout", parse.layout_of("text"))), quarantine_root, key="ingest")
+        quarantined = empty.withColumn("_found", once(parse.layout_of("text"), lambda layout: _diagnosis(F.col("text"), layout)))
+        sinks.commit_attempt(quarantined.select("export_id", "chat_id", "file_name", "encoding", "_found.*"),
+                             quarantine_root, key="ingest")
     finally:
         decoded.unpersist()
     return table
