@@ -1,6 +1,7 @@
 """Learned sentiment and topics on planted words, and live scoring with the learned classifier."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +77,14 @@ def test_planted_topics_are_found(spark):
     share = {(r.chat_id, next(s for s, words in subjects.items() if set(r.words) == set(words))): r.share for r in found}
     assert share["a", "ball"] > 0.9 and share["b", "food"] > 0.9 and 0.4 < share["c", "ball"] < 0.6
     assert topics.chat_topics(messages.limit(0), stop).count() == 0
+
+
+def test_topics_share_all_words_of_a_document():
+    # Two made-up documents of known and two of unknown subjects.
+    ids, counts = [[0, 1], [2, 3], [0, 2], [1]], [[3.0, 1.0], [2.0, 2.0], [1.0, 1.0], [5.0]]
+    batch = pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.float64()))], ["places", "counts"])
+    chances = np.array([[0.49, 0.49, 0.01, 0.01], [0.01, 0.01, 0.49, 0.49]])
+    places, parts, starts = topics.deal(batch, chances)
+    assert places.tolist() == sum(ids, []) and starts.tolist() == [0, 2, 4, 6]
+    assert parts.sum(axis=0) == pytest.approx(sum(counts, []), rel=1e-5)
+    assert parts[0, :2].sum() > 3.9 and parts[1, 2:4].sum() > 3.9 and parts[0, 6] > 4.9
