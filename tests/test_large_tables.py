@@ -18,6 +18,16 @@ def test_many_reports_are_written_by_many_tasks(spark, scratch):
     assert len(files) == 60 and len({f.rsplit("/", 1)[1].split("-")[1] for f in files}) > 2
 
 
+def test_pairs_are_ordered_by_more_tasks_in_larger_tables(spark, monkeypatch):
+    # Made-up messages.
+    rows = [("a", i, dt.datetime(2024, 1, 1), "Ann", "green tea" if i % 2 else f"word{i} other{i}") for i in range(60)]
+    stop = spark.createDataFrame([("the",)], "word string")
+    monkeypatch.setattr(rankings, "ORDERED_MESSAGES", 1)
+    found = rankings.word_cloud_collocations(message_rows(spark, rows), stop, block=8)
+    assert "_block" in (plan := found._jdf.queryExecution().toString()) and ", 60)" in plan
+    assert [(r.bigram, r.frequency) for r in found.collect()] == [("green tea", 30)]
+
+
 def test_stored_clean_texts_are_used(spark):
     rows = message_rows(spark, [("a", 1, dt.datetime(2024, 1, 1), "Ann", "Hello")]).withColumn("clean_text", F.lit("already clean words"))
     assert activity.chat_stats(rows).first().n_words == 3
