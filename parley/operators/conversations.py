@@ -26,7 +26,7 @@ def with_preceding(messages: DataFrame) -> DataFrame:
     of the latest earlier message by anyone else; null where there is none.
     """
     rows = dedupe_messages(exclude_system(with_ts(messages)).where(F.col("author").isNotNull())).select(
-        "chat_id", "ts", "msg_seq", "author", F.to_date("ts").alias("_day"))
+        "chat_id", "ts", "msg_seq", "author", F.to_date("ts").alias("_day")).where("chat_id IS NOT NULL AND _day IS NOT NULL")
     order = F.struct("ts", "msg_seq", "author")
     in_day = Window.partitionBy("chat_id", "_day").orderBy("ts", "msg_seq", "author")
     near = rows.withColumns({"before": F.lag("author").over(in_day), "_before_ts": F.lag("ts").over(in_day)})

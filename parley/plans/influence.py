@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def influential_participants(replies: DataFrame, error: float = 0.001) -> DataFr
     ``answered_author``.  Influence flows from who answers to whom they answer;
     those who answer nobody share theirs among all.  All chats are worked out
     together, each step a join and a sum over pairs of participants.  Rounds of
-    steps are stored, and end when what is still missing is provably small.
+    steps are stored, and a chat leaves them when what it still misses is
+    provably small.
     """
     spark = replies.sparkSession
     folder = run_folder(spark, "influence")
@@ -39,16 +42,21 @@ def influential_participants(replies: DataFrame, error: float = 0.001) -> DataFr
     links = stored(links.union(people.select("chat_id", "author", "author", F.lit(None).cast("double"))), "links")
     # Weights are relative: 1 for everyone, and what answers pass on.  They become shares at the end.
     weights = stored(links.where("part IS NULL").select("chat_id", "author", F.lit(1 / (1 - PASSED_ON)).alias("weight"), F.lit(1.0).alias("before")), "round-0")
-    number = 0
+    found = []
     while True:
-        missing = F.sum(F.abs(F.col("weight") - F.col("before"))) / STEP / (1 - PASSED_ON)
-        if number and weights.groupBy("chat_id").agg(missing.alias("missing")).where(F.col("missing") > error / 2).isEmpty():
-            total = weights.groupBy("chat_id").agg(F.sum("weight").alias("total"))
-            return weights.join(total, "chat_id").select("chat_id", "author", (F.col("weight") / F.col("total")).alias("influence"))
         for _ in range(STEPS_STORED):
             weights = step(weights, links)
-        number += 1
+        number = len(found) + 1
         weights = stored(weights, f"round-{number}")
+        missing = F.sum(F.abs(F.col("weight") - F.col("before"))) / STEP / (1 - PASSED_ON)
+        chats = stored(weights.groupBy("chat_id").agg(F.sum("weight").alias("total"), (missing <= error / 2).alias("settled")), f"chats-{number}")
+        found.append(weights.join(chats.where("settled"), "chat_id").select("chat_id", "author", (F.col("weight") / F.col("total")).alias("influence")))
+        rest = chats.where("NOT settled").select("chat_id")
+        if rest.isEmpty():
+            return reduce(DataFrame.union, found)
+        # Only chats that still change take part in further steps.
+        links = stored(links.join(rest, "chat_id", "left_semi"), f"links-{number}")
+        weights = weights.join(rest, "chat_id", "left_semi")
 
 
 def step(weights: DataFrame, links: DataFrame) -> DataFrame:
